@@ -36,7 +36,7 @@ def is_number(text: Column) -> Column:
 def to_decimal(text: Column, data_type: DecimalType) -> Column:
     """A number rounded half away from zero to the type's scale; null if it does not fit."""
     exact = text.try_cast(data_type)
-    # An exponent can call for a billion digits, so the magnitude is judged as a double first.
+    # An exponent can call for a billion digits, so the magnitude is taken as a double first.
     magnitude = F.abs(text.try_cast("double"))
     with_exponent = F.when(magnitude < 1e-39, F.lit(0).cast(data_type)).when(
         magnitude < 1e39, exact

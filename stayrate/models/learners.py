@@ -1,6 +1,7 @@
 """The three kinds of classifier, each with its tuning settings.
 
 Settings of one kind sort from the simplest to the most complex, which is how ties are broken.
+``min_task_rows`` is how many training rows make one of a kind's passes worth a task of its own.
 """
 
 import math
@@ -27,6 +28,7 @@ class Logistic:
     """Unpenalised logistic regression. Its iterative solver tolerates redundant features."""
 
     name: ClassVar[str] = "Logistic"
+    min_task_rows: ClassVar[int] = 50_000
 
     @property
     def setting(self) -> str:
@@ -43,8 +45,10 @@ class Forest:
     """A random forest. Each level of depth is one more pass over the training rows."""
 
     name: ClassVar[str] = "RandomForest"
+    min_task_rows: ClassVar[int] = 1_000
+
     features_per_split: int
-    depth: int = 5
+    depth: int = 4
     trees: int = 500
 
     @classmethod
@@ -72,12 +76,14 @@ class Boosted:
     """Gradient-boosted trees with log loss."""
 
     name: ClassVar[str] = "GBM"
-    trees: int = 50
-    depth: int = 2
+    min_task_rows: ClassVar[int] = 20_000
     shrinkage: ClassVar[float] = 0.1
     min_leaf_rows: ClassVar[int] = 10
     rows_per_tree: ClassVar[float] = 0.5
 
+    trees: int = 50
+    depth: int = 2
+
     @property
     def setting(self) -> str:
         """The tuning setting as text."""
@@ -138,10 +144,9 @@ def cut_back(classifier: Classifier, learner: Learner) -> Classifier:
     if not isinstance(learner, Boosted) or classifier.getNumTrees == learner.trees:
         return classifier
     # MLlib's constructor from trees and weights is public, but has no Python wrapper.
-    jvm, model = SparkContext._jvm, classifier._java_obj
-    trees = jvm.java.util.Arrays.copyOf(model.trees(), learner.trees)
-    weights = jvm.java.util.Arrays.copyOf(model.treeWeights(), learner.trees)
-    java_class = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    model = classifier._java_obj
+    trees, weights = model.trees()[: learner.trees], model.treeWeights()[: learner.trees]
+    java_class = SparkContext._jvm.org.apache.spark.ml.classification.GBTClassificationModel
     return GBTClassificationModel(java_class(model.uid(), trees, weights))
 
 

@@ -1,8 +1,6 @@
 """The modelling rows, split and encoded once for every model that is fitted to them."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,17 +9,15 @@ from pyspark.sql import functions as F
 from stayrate.functions.labels import CLASSES, is_churned
 from stayrate.models.churn_model import ChurnModel
 from stayrate.models.encoder import Encoder
-from stayrate.models.learners import PRODUCTION_LEARNER, Classifier, Learner
+from stayrate.models.learners import PRODUCTION_LEARNER, Learner
 from stayrate.operators import features, sampling
 from stayrate.operators.lookup import Lookup
 from stayrate.schema import FEATURES
-from stayrate.sources.storage import cached, new_run_folder
+from stayrate.sources.storage import materialize, new_run_folder
 from stayrate.sources.tables import stored
 
-# Fitting makes hundreds of short passes, so a task must have enough rows to be worth starting,
-# and few enough to stay cached.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 200_000
+# A forest caches a count per tree with every row, and a task's rows should fit in memory.
+_MAX_TASK_ROWS = 200_000
 # Declaring two classes spares every fit a pass to count them.
 _BINARY_LABEL = {"ml_attr": {"type": "binary"}}
 
@@ -89,19 +85,18 @@ class Study:
         """The feature rows that no fit ever sees."""
         return self.rows.where(F.col("split") == sampling.HOLDOUT).select(*FEATURES.names)
 
-    @contextmanager
-    def training(self, concurrent_fits: int = 1) -> Iterator[DataFrame]:
-        """The training rows as ``features, label, churn, fold``, cached for the block.
+    def training(self, min_task_rows: int, concurrent_fits: int = 1) -> DataFrame:
+        """The training rows as ``features, label, churn, fold``, kept in the scratch folder.
 
-        Trees sample rows by their position in a partition. Placing and ordering the rows by a
-        hash makes fits repeatable, also when a lost executor's partitions are rebuilt.
+        Trees sample rows by their position in a partition. Placing and ordering the rows by
+        their draw makes fits repeatable, also when a lost executor's partitions are rebuilt.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(
-            math.ceil(self.train_rows / _MAX_ROWS_PER_TASK),
-            min(self.train_rows // _MIN_ROWS_PER_TASK, math.ceil(cores / concurrent_fits)),
+            math.ceil(self.train_rows / _MAX_TASK_ROWS),
+            min(self.train_rows // min_task_rows, math.ceil(cores / concurrent_fits)),
         )
-        encoded = (
+        return materialize(
             self.rows.where(F.col("split") == sampling.TRAIN)
             .repartition(tasks, "draw")
             .sortWithinPartitions("draw")
@@ -112,14 +107,8 @@ class Study:
                 "fold",
             )
         )
-        with cached(encoded):
-            yield encoded
 
     def fit(self, learner: Learner = PRODUCTION_LEARNER) -> ChurnModel:
-        """Fit one model to all training rows."""
-        with self.training() as training:
-            return self.package(learner, learner.estimator(self.rule.seed).fit(training))
-
-    def package(self, learner: Learner, classifier: Classifier) -> ChurnModel:
-        """Bundle a classifier fitted to these rows with what scoring needs."""
+        """Fit one model to all training rows, and bundle it with what scoring needs."""
+        classifier = learner.estimator(self.rule.seed).fit(self.training(learner.min_task_rows))
         return ChurnModel(learner.name, classifier, self.encoder, self.contract_means, self.anchor)

@@ -1,4 +1,4 @@
-"""Judging scores that come from elsewhere: delivered risk scores and logged cross-validation."""
+"""Evaluating scores that come from elsewhere: delivered risk scores and logged cross-validation."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -57,10 +57,10 @@ def land_index(
 def stage(lines: DataFrame, index_csv: str, namespace: str, location: str) -> None:
     """Replace the namespace's ``accounts``, ``rejected_lines`` and ``price_index`` tables."""
     spark = lines.sparkSession
-    judged = account_csv.judge_lines(lines)
+    checked = account_csv.check_lines(lines)
     tables = {
-        "accounts": account_csv.accepted(judged),
-        "rejected_lines": account_csv.rejected(judged),
+        "accounts": account_csv.accepted(checked),
+        "rejected_lines": account_csv.rejected(checked),
         "price_index": read_csv(spark, schema.PRICE_INDEX, index_csv),
     }
 
@@ -142,11 +142,11 @@ def stage_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that cannot be staged, with the reason, for the sender to fix."""
-    return account_csv.rejected(account_csv.judge_lines(load(spark, data_dir, "subscriber_csv")))
+    return account_csv.rejected(account_csv.check_lines(load(spark, data_dir, "subscriber_csv")))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each field of each landed file, judged from all of its lines."""
+    """The type of each field of each landed file, inferred from all of its lines."""
     lines = load(spark, data_dir, "subscriber_csv")
     return profiling.infer_field_types(account_csv.field_values(lines))
 

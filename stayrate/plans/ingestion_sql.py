@@ -18,7 +18,7 @@ FROM (
     FROM subscriber_csv)
 """
 
-JUDGED_LINES = f"""
+CHECKED_LINES = f"""
 SELECT *,
        CASE WHEN regexp_full_match(v[3], '[+-]?[0-9]+') THEN try_cast(v[3] AS INT) END
            AS senior_citizen,
@@ -41,12 +41,12 @@ _ACCOUNT_FIELDS = ", ".join(
     for place, name in enumerate(SUBSCRIBERS.names, start=1)
 )
 
-STAGED_ACCOUNTS = f"SELECT {_ACCOUNT_FIELDS} FROM ({JUDGED_LINES}) WHERE status = 'staged'"
+STAGED_ACCOUNTS = f"SELECT {_ACCOUNT_FIELDS} FROM ({CHECKED_LINES}) WHERE status = 'staged'"
 
 CSV_REJECTED_LINES = f"""
 SELECT line_id, file_name, line_no,
        CASE WHEN is_well_shaped THEN 'number' ELSE 'shape' END AS reason, bad_column, line_text
-FROM ({JUDGED_LINES}) WHERE status = 'rejected'
+FROM ({CHECKED_LINES}) WHERE status = 'rejected'
 """
 
 CSV_TYPE_INFERENCE = f"""

@@ -68,10 +68,10 @@ def score_lists(
 ) -> DataFrame:
     """Write delivered CSV lines as ``scored_lists`` and ``rejected_lines``; return the first."""
     model = ChurnModel.load(lines.sparkSession, model_location)
-    judged = account_csv.judge_lines(lines)
-    write_parquet(account_csv.rejected(judged), child(folder, "rejected_lines"))
+    checked = account_csv.check_lines(lines)
+    write_parquet(account_csv.rejected(checked), child(folder, "rejected_lines"))
     scores = model.score_accounts(
-        account_csv.accepted(judged, "line_id", "file_name", "line_no"), price_index
+        account_csv.accepted(checked, "line_id", "file_name", "line_no"), price_index
     ).select(
         *("line_id", "file_name", "line_no", "customer_id", "churn"),
         *("scored", "churn_risk_score", "predicted_churn"),

@@ -25,9 +25,14 @@ def load_study(spark: SparkSession, data_dir: str) -> Study:
     )
 
 
-def train(spark: SparkSession, data_dir: str, model_location: str) -> None:
-    """Fit the production model to the snapshot's training rows, and save it."""
-    load_study(spark, data_dir).fit().save(model_location)
+def train(
+    spark: SparkSession,
+    data_dir: str,
+    model_location: str,
+    learner: learners.Learner = learners.PRODUCTION_LEARNER,
+) -> None:
+    """Fit a model to the snapshot's training rows, and save it."""
+    load_study(spark, data_dir).fit(learner).save(model_location)
 
 
 def bake_off(

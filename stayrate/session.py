@@ -1,11 +1,8 @@
 """The Spark session of the command line."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,10 +12,10 @@ DEFAULTS = {
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; no result depends on any of them.
+    """The active session, or else a new one. No result depends on any of its settings.
 
     The master, the memory, the shuffle partitions and ``spark.checkpoint.dir`` are left to
     ``spark-submit`` or to ``settings``.
     """
-    conf = SparkConf().setAppName(app_name).setAll(list((DEFAULTS | (settings or {})).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()

@@ -48,7 +48,7 @@ class CsvIngest(StreamJob):
         return TotalsTable(self.spark, self.path("ledger"), columns, ["file_name"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return account_csv.judge_lines(stream)
+        return account_csv.check_lines(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         status = F.col("status")

@@ -1,13 +1,13 @@
 """What the staging streams hold once all rows have come, stated in DuckDB SQL."""
 
-from stayrate.plans.ingestion_sql import JUDGED_LINES, NEWEST_INDEX_VALUES
+from stayrate.plans.ingestion_sql import CHECKED_LINES, NEWEST_INDEX_VALUES
 
 FILE_LEDGER = f"""
 SELECT file_name, count(*) FILTER (status = 'skipped') AS skipped,
        count(*) FILTER (status = 'rejected') AS rejected,
        count(*) FILTER (status = 'staged') AS staged,
        coalesce(sum(monthly_charges) FILTER (status = 'staged'), 0)::DECIMAL(22,2) AS staged_mrr
-FROM ({JUDGED_LINES}) GROUP BY file_name
+FROM ({CHECKED_LINES}) GROUP BY file_name
 """
 
 CURRENT_INDEX_VALUES = NEWEST_INDEX_VALUES

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from stayrate.sources.tables import TABLE_SCHEMAS, table_location
 
-_SPARK_TYPES = {"varchar": "string", "integer": "int"}
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
