@@ -26,6 +26,7 @@ from stayrate.plans import (
 )
 from stayrate.session import build_session
 from stayrate.sources import csv_files, landing
+from stayrate.sources.storage import child
 from stayrate.sources.tables import load, write_parquet
 from stayrate.streaming import job, monitoring, retention, staging
 
@@ -73,7 +74,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a named query, and show its first rows or write all of them."""
     result = named_queries()[args.name](spark, args.tables)
-    return WRITERS[args.format](result, args.output) if args.output else result
+    if not args.output:
+        return result
+    WRITERS[args.format](result, child(args.output, args.name))
+    return None
 
 
 def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -133,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'stayrate list'")
-    query.add_argument("--output", help="location that the whole result replaces")
+    query.add_argument("--output", help="folder to write the whole result in, under its name")
     query.add_argument("--format", choices=WRITERS, default="parquet")
 
     command("inspect", _inspect).add_argument("files", help="a CSV file or a folder of them")

@@ -16,8 +16,8 @@ from stayrate.schema import FEATURES
 from stayrate.sources.storage import materialize, new_run_folder
 from stayrate.sources.tables import stored
 
-# A forest caches a count per tree with every row, and a task's rows should fit in memory.
-_MAX_TASK_ROWS = 200_000
+# A task may get this many times the fewest rows worth one, and still hold them in memory.
+_TASK_ROWS_RANGE = 100
 # Declaring two classes spares every fit a pass to count them.
 _BINARY_LABEL = {"ml_attr": {"type": "binary"}}
 
@@ -93,7 +93,7 @@ class Study:
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(
-            math.ceil(self.train_rows / _MAX_TASK_ROWS),
+            math.ceil(self.train_rows / (min_task_rows * _TASK_ROWS_RANGE)),
             min(self.train_rows // min_task_rows, math.ceil(cores / concurrent_fits)),
         )
         return materialize(

@@ -6,18 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrate.operators.ordering import running_totals
-from stayrate.operators.segments import by_attribute
+from stayrate.operators.segments import totals_by_attribute
 from stayrate.schema import NUMERIC_PREDICTORS, TEXT_PREDICTORS
 
 
 def count_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, level_name, accounts`` for every non-null value of the columns."""
-    return (
-        by_attribute(rows, columns, [], "column_name", "level_name")
-        .where(F.isnotnull("level_name"))
-        .groupBy("column_name", "level_name")
-        .agg(F.count("*").alias("accounts"))
-    )
+    counts = totals_by_attribute(rows, columns, {"accounts": F.count("*")})
+    return counts.where(F.isnotnull("segment")).toDF("column_name", "level_name", "accounts")
 
 
 def number_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

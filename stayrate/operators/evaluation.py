@@ -20,7 +20,7 @@ from stayrate.functions.labels import (
     is_probability,
     predicted_label,
 )
-from stayrate.functions.measures import mrr, percent, ratio
+from stayrate.functions.measures import churn_counts, mrr, percent, ratio
 from stayrate.operators import ordering
 from stayrate.operators.distributions import SKETCH_ACCURACY
 from stayrate.schema import MONEY_TOTAL
@@ -217,6 +217,27 @@ def strictest_cut(scored: DataFrame, recall: Fraction = Fraction(7, 10)) -> Data
     )
 
 
+def lift_by_band(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Equal bands of accounts from the riskiest down, with what was forecast and what happened.
+
+    ``lift`` is a band's churn rate over everyone's, and ``captured_pct`` the share of all
+    churners that a campaign reaches by going down through the band. Ties are ordered by id.
+    """
+    ranked = ordering.running_totals(
+        scored.where(is_evaluable()).select("customer_id", "churn", "score"),
+        [F.desc("score"), "customer_id"],
+        {"place": F.lit(1), "caught": is_churned().cast("int")},
+    )
+    band = F.call_function("div", (F.col("place") - 1) * bands, F.col("place_total")) + 1
+    rate = ratio(F.count_if(is_churned()), F.count("*"))
+    return ranked.groupBy(band.cast("int").alias("band")).agg(
+        *churn_counts(),
+        (F.avg("score") * 100).alias("forecast_pct"),
+        ratio(rate, ratio(F.max("caught_total"), F.max("place_total"))).alias("lift"),
+        percent(F.max("caught"), F.max("caught_total")).alias("captured_pct"),
+    )
+
+
 def quality_by_segment(
     scored: DataFrame, by: Sequence[str], cut: float = DECISION_CUT
 ) -> DataFrame:

@@ -119,13 +119,13 @@ def odds_ratios(accounts: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
     """
     names = ["intercept", *terms]
     cells = materialize(_cells(accounts, terms)).withColumn("intercept", F.lit(1.0))
-    count = cells.agg(F.sum(F.col("yes") + F.col("no"))).first()[0] or 0
-    estimate = maximize(_summed_curvature(cells, names), len(names)) if count else None
+    class_sizes = [size or 0 for size in cells.agg(F.sum("yes"), F.sum("no")).first()]
+    estimate = maximize(_summed_curvature(cells, names), len(names)) if all(class_sizes) else None
     coefficients = estimate.coefficients.tolist() if estimate else [None] * len(names)
     return from_rows(
         accounts.sparkSession,
         schema_of(term=TEXT, accounts=LONG, coefficient=DOUBLE),
-        [(name, count, value) for name, value in zip(names, coefficients)],
+        [(name, sum(class_sizes), value) for name, value in zip(names, coefficients)],
     ).withColumn("odds_ratio", F.exp("coefficient"))
 
 

@@ -14,15 +14,30 @@ from stayrate.functions.formatting import dollar_label, percent_label
 from stayrate.functions.labels import is_active, is_churned, is_labelled
 from stayrate.functions.measures import churn_counts, decimal_ratio, mrr, percent, ratio
 from stayrate.operators.lookup import Lookup
-from stayrate.operators.ordering import quantile, ranked_values
+from stayrate.operators.ordering import quantile, ranked_values, running_totals
+from stayrate.schema import MONEY_TOTAL
+from stayrate.sources.storage import materialize
 
 
-def by_attribute(
-    accounts: DataFrame, attributes: Sequence[str], keep: Sequence[str], name: str, value: str
+def totals_by_attribute(
+    accounts: DataFrame,
+    attributes: Sequence[str],
+    totals: Mapping[str, Column],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per account and attribute: the ``keep`` columns, its name, and its value as text."""
+    """Additive aggregates per ``attribute``, its value as the text ``segment``, and ``by``.
+
+    Accounts that agree in all attributes are totalled first, so it is their far fewer
+    combinations that fan out to one row per attribute.
+    """
     as_text = [F.col(attribute).cast("string").alias(attribute) for attribute in attributes]
-    return accounts.unpivot(list(keep), as_text, name, value)
+    return (
+        accounts.groupBy(*attributes, *by)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .unpivot([*by, *totals], as_text, "attribute", "segment")
+        .groupBy("attribute", "segment", *by)
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column], size: int, rank: str) -> DataFrame:
@@ -46,28 +61,28 @@ def churn_rates(
 
 def label_mix(accounts: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The share of every label, stray ones included, within each segment of each attribute."""
-    segment = ["segment_column", "segment"]
-    counts = (
-        by_attribute(accounts, attributes, ["churn"], *segment)
-        .groupBy(*segment, "churn")
-        .agg(F.count("*").alias("accounts"))
-    )
-    segment_size = F.sum("accounts").over(Window.partitionBy(*segment))
-    return counts.withColumn("share", ratio("accounts", segment_size))
+    counts = totals_by_attribute(accounts, attributes, {"accounts": F.count("*")}, ["churn"])
+    segment_size = F.sum("accounts").over(Window.partitionBy("attribute", "segment"))
+    shares = counts.withColumn("share", ratio("accounts", segment_size))
+    return shares.withColumnRenamed("attribute", "segment_column")
 
 
 def risk_against_baseline(accounts: DataFrame, baselines: Mapping[str, str]) -> DataFrame:
     """Each segment's churn rate over that of its attribute's baseline segment."""
-    segment = ["segment_column", "segment"]
-    rates = churn_rates(by_attribute(accounts, list(baselines), ["churn"], *segment), segment)
+    totals = {"accounts": F.count("*"), "churned": F.count_if(is_churned())}
+    counts = totals_by_attribute(accounts.where(is_labelled()), list(baselines), totals)
+    rates = materialize(counts).withColumn("churn_pct", percent("churned", "accounts"))
     baseline = F.create_map(*(F.lit(text) for pair in baselines.items() for text in pair))
-    is_baseline = F.col("segment") == baseline[F.col("segment_column")]
-    # One row per attribute named by the caller.
-    baseline_rates = rates.groupBy("segment_column").agg(
-        F.max(F.when(is_baseline, F.col("churn_pct"))).alias("baseline_pct")
+    # One row at most for each attribute named by the caller.
+    baseline_rates = rates.where(F.col("segment") == baseline[F.col("attribute")]).select(
+        "attribute", F.col("churn_pct").alias("baseline_pct")
     )
-    return rates.join(F.broadcast(baseline_rates), "segment_column").select(
-        *segment, "accounts", "churn_pct", ratio("churn_pct", "baseline_pct").alias("relative_risk")
+    return rates.join(F.broadcast(baseline_rates), "attribute", "left").select(
+        F.col("attribute").alias("segment_column"),
+        "segment",
+        "accounts",
+        "churn_pct",
+        ratio("churn_pct", "baseline_pct").alias("relative_risk"),
     )
 
 
@@ -105,6 +120,25 @@ def with_share_of_churn(rates: DataFrame) -> DataFrame:
     return rates.withColumn("share_of_churn_pct", percent("churned", totals[0]))
 
 
+def survival_curves(accounts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Kaplan-Meier retention by tenure within each segment.
+
+    ``at_risk`` counts the accounts that reached a tenure, ``hazard`` is the share of them that
+    cancelled at it, and ``survival`` the chance of lasting beyond it. Unlike a churn rate by
+    tenure, this does not take young active accounts for loyal ones.
+    """
+    months = churn_rates(accounts.where(F.col("tenure") >= 0), [*by, "tenure"]).drop("churn_pct")
+    hazard = F.col("hazard")
+    hazards = running_totals(months, [F.desc("tenure")], {"at_risk": F.col("accounts")}, by).select(
+        *by, "tenure", "at_risk", "churned", ratio("churned", "at_risk").alias("hazard")
+    )
+    # A hazard of 1 leaves nobody, so it can only stand in a curve's last row.
+    log_survival = F.when(hazard < 1, F.log1p(-hazard)).otherwise(0.0)
+    survival = F.when(hazard < 1, F.exp("log_survival")).otherwise(0.0)
+    curves = running_totals(hazards, ["tenure"], {"log_survival": log_survival}, by)
+    return curves.select(*hazards.columns, survival.alias("survival"))
+
+
 def overpayer_rates(accounts: DataFrame, peers: str = "contract") -> DataFrame:
     """Churn of the accounts that pay more than their peers' mean bill, and of the rest."""
     bill, peer_total, peer_count = map(F.col, ("monthly_charges", "peer_total", "peer_count"))
@@ -182,12 +216,19 @@ def revenue_split(accounts: DataFrame) -> DataFrame:
 
 def revenue_loss(accounts: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Revenue and lost revenue per segment of each attribute, with its share of all losses."""
-    segment = ["driver", "segment"]
-    labelled = accounts.where(is_labelled())
-    rows = by_attribute(labelled, attributes, ["churn", "monthly_charges"], *segment)
-    losses = churn_rates(rows, segment, [mrr().alias("mrr"), mrr(is_churned()).alias("lost_mrr")])
+    totals = {
+        "accounts": F.count("*"),
+        "churned": F.count_if(is_churned()),
+        "mrr": mrr(),
+        "lost_mrr": mrr(is_churned()),
+    }
     all_lost = accounts.where(is_churned()).agg(mrr()).scalar()
-    return losses.drop("churn_pct").withColumn("lost_share_pct", percent("lost_mrr", all_lost))
+    return (
+        totals_by_attribute(accounts.where(is_labelled()), attributes, totals)
+        .withColumnRenamed("attribute", "driver")
+        .withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in ("mrr", "lost_mrr")})
+        .withColumn("lost_share_pct", percent("lost_mrr", all_lost))
+    )
 
 
 def report_labels(accounts: DataFrame, by: str = "contract") -> DataFrame:

@@ -68,6 +68,11 @@ def segment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.quality_by_segment(scored, ["contract", "internet_service"])
 
 
+def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual churn in each tenth of the accounts by score, and the lift there."""
+    return evaluation.lift_by_band(load_scored(spark, data_dir))
+
+
 def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strictest cut that still catches 70% of the churners, and the call list it makes."""
     return evaluation.strictest_cut(load_scored(spark, data_dir))

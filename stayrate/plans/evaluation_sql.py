@@ -1,6 +1,6 @@
 """The evaluation queries stated in DuckDB SQL."""
 
-from stayrate.plans.exploration_sql import MRR
+from stayrate.plans.exploration_sql import CHURN_COUNTS, MRR
 
 SCORED_ACCOUNTS = """(
 FROM subscribers JOIN risk_scores USING (customer_id)
@@ -72,6 +72,17 @@ FROM (SELECT *, {_MID_RANK} FROM {SCORED_ACCOUNTS}
 GROUP BY 1, 2
 """
 
+RISK_DECILE_LIFT = f"""
+SELECT *, churned / accounts * sum(accounts) OVER () / nullif(sum(churned) OVER (), 0) AS lift,
+       100 * sum(churned) OVER (ORDER BY band) / nullif(sum(churned) OVER (), 0) AS captured_pct
+FROM (SELECT (10 * (place - 1) // size + 1)::INT AS band, {CHURN_COUNTS},
+             100 * avg(score) AS forecast_pct
+      FROM (SELECT *, rank() OVER (ORDER BY score DESC, customer_id) AS place,
+                   count(*) OVER () AS size
+            FROM {SCORED_ACCOUNTS})
+      GROUP BY 1)
+"""
+
 THRESHOLD_FOR_RECALL = f"""
 SELECT min_score, tp + fp AS flagged, tp AS caught, 100 * sensitivity AS recall_pct,
        100 * tp / (tp + fp) AS precision_pct

@@ -108,6 +108,11 @@ def tenure_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.with_share_of_churn(rates)
 
 
+def tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the risk of cancelling and the share still there, by contract type."""
+    return segments.survival_curves(_accounts(spark, data_dir), ["contract"])
+
+
 def inflation_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of the accounts won while prices were high, beside the rest and their tenures."""
     priced = with_signup_index(_accounts(spark, data_dir), load(spark, data_dir, "price_index"))

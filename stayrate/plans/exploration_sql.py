@@ -60,6 +60,15 @@ FROM (SELECT contract,
       FROM {_LABELLED} GROUP BY 1, 2)
 """
 
+TENURE_SURVIVAL = f"""
+SELECT *, churned / at_risk AS hazard,
+       product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure) AS survival
+FROM (SELECT DISTINCT contract, tenure,
+             count(*) OVER (PARTITION BY contract ORDER BY tenure DESC) AS at_risk,
+             count(*) FILTER (churn = 'Yes') OVER (PARTITION BY contract, tenure) AS churned
+      FROM {_LABELLED} WHERE tenure >= 0)
+"""
+
 INFLATION_COHORT_RATES = f"""
 SELECT CASE WHEN cpi_value > 300 THEN 'high' WHEN cpi_value <= 300 THEN 'normal'
             ELSE 'unknown' END AS cohort,

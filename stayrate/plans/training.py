@@ -35,13 +35,11 @@ def train(
     load_study(spark, data_dir).fit(learner).save(model_location)
 
 
-def bake_off(
-    study: Study, folder: str, candidates: Candidates = learners.short_search
-) -> dict[str, ChurnModel]:
-    """Cross-validate the candidates, and return each kind's best setting refitted, by name.
+def bake_off(study: Study, folder: str, candidates: Candidates = learners.short_search) -> None:
+    """Cross-validate the candidates, and save each kind's best setting as ``models/<name>``.
 
-    ``candidates`` lists the settings for a number of features. The folder gets the tuned models'
-    ``fold_metrics``, their ``summary``, and the ``ranking`` by median AUC.
+    ``candidates`` lists the settings for a number of features. The folder also gets the tuned
+    models' ``fold_metrics``, their ``summary``, and the ``ranking`` by median AUC.
     """
     search = validation.search(study, candidates(len(study.encoder.feature_names)))
     write_tables(
@@ -51,7 +49,7 @@ def bake_off(
         summary=lambda: selection.summarize_folds(search.chosen_folds),
         ranking=lambda: selection.rank_models(search.chosen_folds),
     )
-    return search.models
+    search.save_models(child(folder, "models"))
 
 
 def evaluate_holdout(study: Study, model: ChurnModel, folder: str) -> DataFrame:
@@ -98,8 +96,7 @@ def _tune(study: Study, grid: list[learners.Learner], **settings: str) -> DataFr
     """Search one kind's grid and save the refit; ``settings`` maps columns to learner fields."""
     spark = study.rows.sparkSession
     search = validation.search(study, grid)
-    for model in search.models.values():
-        model.save(new_run_folder(spark, "tuned-model"))
+    search.save_models(new_run_folder(spark, "tuned-models"))
     columns = schema_of(
         **dict.fromkeys(settings, INT), train_rows=LONG, mean_auc=DOUBLE, sd_auc=DOUBLE, chosen=FLAG
     )

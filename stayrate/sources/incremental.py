@@ -111,7 +111,7 @@ class KeyedTable:
     columns: StructType
     key: Sequence[str]
     order: Sequence[ColumnOrName]
-    rewrite_bytes: int = 64 * 1024**2
+    rewrite_bytes: int = 8 * 1024**2
     max_pending: int = 16
 
     def upsert(self, rows: DataFrame) -> None:

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
+_TABLE_FILES = "{part-,_,.}*"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -80,6 +81,15 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite anything but an earlier table, so that a mistyped path costs nothing."""
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path):
+        own_files = file_system.globStatus(path.suffix(f"/{_TABLE_FILES}"))
+        if len(own_files) < len(file_system.listStatus(path)):
+            raise FileExistsError(f"{folder} holds more than a table's files; it is not replaced")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a folder is fully written."""
     return exists(spark, child(folder, _COMMIT_MARKER))

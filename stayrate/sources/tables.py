@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stayrate import schema
 from stayrate.concurrency import side_by_side
-from stayrate.sources.storage import child
+from stayrate.sources.storage import child, require_replaceable
 
 TABLE_SCHEMAS = {
     "subscribers": schema.SUBSCRIBERS,
@@ -41,6 +41,7 @@ def read_parquet(spark: SparkSession, columns: StructType, *locations: str) -> D
 
 def write_parquet(frame: DataFrame, location: str) -> None:
     """Replace the table at a location, and mark it as fully written."""
+    require_replaceable(frame.sparkSession, location)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(location, mode="overwrite")
 

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stayrate.models.learners import Boosted
+from stayrate.models.learners import PRODUCTION_LEARNER, Boosted
+from stayrate.models.study import Study
 from stayrate.plans.training import train
 from stayrate.session import build_session
 from tests import tables
@@ -83,6 +84,26 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return tables.write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def fitted_models() -> dict:
+    """The models that ``shared_fits`` has fitted so far."""
+    return {}
+
+
+@pytest.fixture
+def shared_fits(monkeypatch: pytest.MonkeyPatch, fitted_models: dict) -> None:
+    """Lets queries that fit the same model to the same rows share one real fit."""
+    fit = Study.fit
+
+    def fit_once(study: Study, learner=PRODUCTION_LEARNER):
+        key = learner, study.rule, study.train_rows
+        if key not in fitted_models:
+            fitted_models[key] = fit(study, learner)
+        return fitted_models[key]
+
+    monkeypatch.setattr(Study, "fit", fit_once)
+
+
 @pytest.fixture(scope="session")
 def model_location(
     spark: SparkSession, small_dir: str, tmp_path_factory: pytest.TempPathFactory

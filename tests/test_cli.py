@@ -24,7 +24,7 @@ def test_the_list_describes_queries_and_omits_helpers(capsys):
 def test_a_query_is_shown_or_written(capsys, small_dir, tmp_path):
     assert "Retained MRR" in run(capsys, "query revenue_summary", tables=small_dir)
     run(capsys, "query revenue_summary", tables=small_dir, output=tmp_path, format="csv")
-    [written] = tmp_path.glob("*.csv")
+    [written] = tmp_path.glob("revenue_summary/*.csv")
     assert written.read_text().startswith("status,category,accounts,")
 
 

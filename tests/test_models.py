@@ -136,6 +136,7 @@ def test_a_search_measures_each_setting_on_folds_that_it_never_saw(study):
 @pytest.mark.parametrize(
     "query", [training.fit_logistic, training.fit_forest, training.fit_boosted]
 )
+@pytest.mark.usefixtures("shared_fits")
 def test_each_model_ranks_the_holdout_well(spark, medium_dir, medium_split, query):
     rows = query(spark, medium_dir).collect()
     assert len(rows) == len(medium_split) and {row[:3] for row in rows} == medium_split
@@ -154,6 +155,7 @@ def test_the_logistic_fit_converges_despite_redundant_features(spark, small_dir)
     assert loss == pytest.approx(brute_force.lowest_log_loss(design, churned), abs=0.002)
 
 
+@pytest.mark.usefixtures("shared_fits")
 def test_contract_and_tenure_are_among_the_top_features(spark, medium_dir):
     rows = training.feature_importance(spark, medium_dir).collect()
     columns = [row.feature.partition("=")[0] for row in rows]
@@ -165,6 +167,7 @@ def test_contract_and_tenure_are_among_the_top_features(spark, medium_dir):
     assert "gender" not in columns[:5]
 
 
+@pytest.mark.usefixtures("shared_fits")
 def test_the_roster_and_the_holdout_evaluation_agree(spark, medium_dir, medium_split):
     roster = training.scored_roster_export(spark, medium_dir).collect()
     holdout = {key for key, _, split in medium_split if split == "holdout"}

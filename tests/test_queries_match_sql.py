@@ -48,6 +48,7 @@ STATEMENTS = {
     exploration.relative_risk: exploration_sql.RELATIVE_RISK,
     exploration.riskiest_segments: exploration_sql.RISKIEST_SEGMENTS,
     exploration.tenure_cohort_rates: exploration_sql.TENURE_COHORT_RATES,
+    exploration.tenure_survival: exploration_sql.TENURE_SURVIVAL,
     exploration.inflation_cohort_rates: exploration_sql.INFLATION_COHORT_RATES,
     exploration.overpayer_churn: exploration_sql.OVERPAYER_CHURN,
     exploration.fiber_price_audit: exploration_sql.FIBER_PRICE_AUDIT,
@@ -69,6 +70,7 @@ STATEMENTS = {
     evaluation.roc_auc: evaluation_sql.ROC_AUC,
     evaluation.log_loss: evaluation_sql.LOG_LOSS,
     evaluation.segment_model_quality: evaluation_sql.SEGMENT_MODEL_QUALITY,
+    evaluation.risk_decile_lift: evaluation_sql.RISK_DECILE_LIFT,
     evaluation.threshold_for_recall: evaluation_sql.THRESHOLD_FOR_RECALL,
     evaluation.fold_metrics: evaluation_sql.FOLD_METRICS,
     evaluation.best_setting: evaluation_sql.BEST_SETTING,

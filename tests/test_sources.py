@@ -15,6 +15,7 @@ from stayrate.schema import FEATURES, PRICE_INDEX
 from stayrate.sources import account_csv, landing, storage
 from stayrate.sources.csv_files import read_csv, write_csv
 from stayrate.sources.database import Database
+from stayrate.sources.tables import write_parquet
 from tests import tables
 from tests.comparing import assert_rows
 from tests.tables import HEADER, account, body, csv_line, frame, response, table
@@ -32,6 +33,16 @@ def test_any_text_survives_a_csv_hand_off(spark, tmp_path):
     assert_rows(read_csv(spark, original.schema, str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_only_an_earlier_table_is_ever_overwritten(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for location in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(location))
+    assert notes.read_text() == "keep"
+
+
 def test_the_text_na_comes_back_as_null(spark, tmp_path):
     original = frame(spark, "key int, text string", [(1, "NA"), (2, " NA")])
     write_csv(original, str(tmp_path))
@@ -161,7 +172,7 @@ def test_a_cluster_never_falls_back_to_anything_local():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.scratch_root(stand_in_session("yarn"))
     with pytest.raises(RuntimeError, match="STAYRATE_JDBC_URL"):
-        Database.from_environment(stand_in_session("local-cluster[2,1,1024]"), {})
+        Database.from_environment(stand_in_session("local-cluster[2,1,1024]", "/shared"), {})
 
 
 def test_scratch_space_is_the_configured_folder_where_there_is_one():
