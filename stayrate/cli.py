@@ -5,12 +5,14 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrate.models import learners
 from stayrate.operators import profiling, sampling
+from stayrate.operators.features import DEFAULT_ANCHOR, Anchor
 from stayrate.plans import (
     campaigns,
     evaluation,
@@ -71,6 +73,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _anchor(args: Arguments) -> Anchor:
+    return Anchor(args.snapshot_date, args.index_level)
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a named query, and show its first rows or write all of them."""
     result = named_queries()[args.name](spark, args.tables)
@@ -89,12 +95,18 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run everything from landed files to the scored roster, or finish a stopped run."""
     rule = sampling.SplitRule(args.train_share, args.folds, args.seed)
     locations = args.accounts, args.responses, args.output
-    return full_run.RosterRun(spark, *locations, SEARCHES[args.search], rule).run()
+    return full_run.RosterRun(spark, *locations, SEARCHES[args.search], rule, _anchor(args)).run()
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit the boosted model to the snapshot and save it as a new version."""
-    training.train(spark, args.tables, args.model, learners.Boosted(args.trees, args.depth))
+    learner = learners.Boosted(args.trees, args.depth)
+    training.train(spark, args.tables, args.model, learner, _anchor(args))
+
+
+def _merge_updates(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring a stored copy of the snapshot up to date from the change feed."""
+    return ingestion.merge_updates(spark, args.tables, args.output, args.loads)
 
 
 def _rescore(spark: SparkSession, args: Arguments) -> None:
@@ -152,13 +164,22 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--trees", type=int, default=learners.PRODUCTION_LEARNER.trees)
     train.add_argument("--depth", type=int, default=learners.PRODUCTION_LEARNER.depth)
 
-    date = {"type": dt.date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
-    command("rescore", _rescore, "tables", "model", "output").add_argument("--run-date", **date)
+    date = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    for anchored in (run, train):
+        anchored.add_argument("--snapshot-date", default=DEFAULT_ANCHOR.month, **date)
+        anchored.add_argument("--index-level", type=Decimal, default=DEFAULT_ANCHOR.index_level)
+
+    merge = command("merge-updates", _merge_updates, "tables", "output")
+    merge.add_argument("--loads", type=int, default=1, help="spans of arrival time to merge in")
+
+    rescore = command("rescore", _rescore, "tables", "model", "output")
+    rescore.add_argument("--run-date", required=True, **date)
+
     command("score-lists", _score_lists, "accounts", "tables", "model", "output")
 
     hit_lists = command("hit-lists", _hit_lists, "tables", "output")
-    hit_lists.add_argument("--first", **date)
-    hit_lists.add_argument("--last", **date)
+    hit_lists.add_argument("--first", required=True, **date)
+    hit_lists.add_argument("--last", required=True, **date)
 
     stream = command("stream", _stream, "landing", "tables", "output")
     stream.add_argument("job", choices=STREAMS)

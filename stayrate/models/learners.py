@@ -1,7 +1,7 @@
 """The three kinds of classifier, each with its tuning settings.
 
 Settings of one kind sort from the simplest to the most complex, which is how ties are broken.
-``min_task_rows`` is how many training rows make one of a kind's passes worth a task of its own.
+Each fits training rows of ``features, label, draw``, given about how many there are and a seed.
 """
 
 import math
@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -19,8 +20,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-Classifier = LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
+from stayrate.concurrency import side_by_side
+
+Classifier = LogisticRegressionModel | PipelineModel | GBTClassificationModel
+
+_CHANCE = "probability"
 
 
 @dataclass(frozen=True, order=True)
@@ -28,28 +34,34 @@ class Logistic:
     """Unpenalised logistic regression. Its iterative solver tolerates redundant features."""
 
     name: ClassVar[str] = "Logistic"
-    min_task_rows: ClassVar[int] = 20_000
 
     @property
     def setting(self) -> str:
         """The tuning setting as text."""
         return "none"
 
-    def estimator(self, seed: int) -> LogisticRegression:
-        """The MLlib estimator, which draws no random numbers."""
-        return LogisticRegression(family="binomial", regParam=0.0, maxIter=200)
+    def fit(self, training: DataFrame, rows: int, seed: int) -> LogisticRegressionModel:
+        """Fit the regression."""
+        return LogisticRegression(family="binomial", regParam=0.0, maxIter=200).fit(training)
 
 
 @dataclass(frozen=True, order=True)
 class Forest:
-    """A random forest. Each level of depth is one more pass over the training rows."""
+    """A random forest, grown in groves.
+
+    MLlib walks every row through every tree, even one whose sample left the row out. So the rows
+    are dealt at random to equal groves of trees, and each tree draws its bootstrap sample from
+    its grove's rows. All rows are used, at a fraction of the work, and trees this shallow lose
+    nothing by it. With ``max_groves=1`` every tree samples from all rows.
+    """
 
     name: ClassVar[str] = "RandomForest"
-    min_task_rows: ClassVar[int] = 1_000
+    min_grove_rows: ClassVar[int] = 1_000
 
     features_per_split: int
     depth: int = 4
     trees: int = 500
+    max_groves: int = 10
 
     @classmethod
     def for_width(cls, features: int) -> "Forest":
@@ -61,14 +73,24 @@ class Forest:
         """The tuning setting as text."""
         return f"mtry={self.features_per_split},depth={self.depth},trees={self.trees}"
 
-    def estimator(self, seed: int) -> RandomForestClassifier:
-        """The MLlib estimator."""
-        return RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            featureSubsetStrategy=str(self.features_per_split),
-            seed=seed,
-        )
+    def fit(self, training: DataFrame, rows: int, seed: int) -> PipelineModel:
+        """Fit the groves side by side, as the stages of one model."""
+        most = max(min(self.max_groves, rows // self.min_grove_rows), 1)
+        groves = max(count for count in range(1, most + 1) if self.trees % count == 0)
+        dealt = training.withColumn("grove", F.pmod("draw", F.lit(groves)))
+
+        def grow(grove: int) -> RandomForestClassificationModel:
+            return RandomForestClassifier(
+                numTrees=self.trees // groves,
+                maxDepth=self.depth,
+                featureSubsetStrategy=str(self.features_per_split),
+                seed=seed + grove,
+                probabilityCol=f"{_CHANCE}_{grove}",
+                rawPredictionCol="",
+                predictionCol="",
+            ).fit(dealt.where(F.col("grove") == grove))
+
+        return PipelineModel(side_by_side(training.sparkSession, grow, range(groves), threads=5))
 
 
 @dataclass(frozen=True, order=True)
@@ -76,7 +98,6 @@ class Boosted:
     """Gradient-boosted trees with log loss."""
 
     name: ClassVar[str] = "GBM"
-    min_task_rows: ClassVar[int] = 20_000
     shrinkage: ClassVar[float] = 0.1
     min_leaf_rows: ClassVar[int] = 10
     rows_per_tree: ClassVar[float] = 0.5
@@ -89,8 +110,8 @@ class Boosted:
         """The tuning setting as text."""
         return f"depth={self.depth},trees={self.trees}"
 
-    def estimator(self, seed: int) -> GBTClassifier:
-        """The MLlib estimator."""
+    def fit(self, training: DataFrame, rows: int, seed: int) -> GBTClassificationModel:
+        """Fit the trees, one after another."""
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -98,7 +119,7 @@ class Boosted:
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.rows_per_tree,
             seed=seed,
-        )
+        ).fit(training)
 
 
 Learner = Logistic | Forest | Boosted
@@ -106,7 +127,7 @@ Learner = Logistic | Forest | Boosted
 PRODUCTION_LEARNER = Boosted()
 CLASSIFIERS = {
     Logistic.name: LogisticRegressionModel,
-    Forest.name: RandomForestClassificationModel,
+    Forest.name: PipelineModel,
     Boosted.name: GBTClassificationModel,
 }
 
@@ -152,5 +173,14 @@ def cut_back(classifier: Classifier, learner: Learner) -> Classifier:
 
 def predict(classifier: Classifier, encoded: DataFrame) -> DataFrame:
     """Replace the ``features`` vector by ``score``, the classifier's chance of churn."""
-    score = vector_to_array("probability")[1].alias("score")
-    return classifier.transform(encoded).select(*encoded.columns, score).drop("features")
+    output = classifier.transform(encoded)
+    added = [name for name in output.columns if name not in encoded.columns]
+    chances = [vector_to_array(name)[1] for name in added if name.startswith(_CHANCE)]
+    score = (sum(chances) / len(chances)).alias("score")
+    return output.select(*encoded.columns, score).drop("features")
+
+
+def importances(classifier: Classifier) -> list[float]:
+    """Each feature's share of a tree model's split gain."""
+    parts = classifier.stages if isinstance(classifier, PipelineModel) else [classifier]
+    return (sum(part.featureImportances.toArray() for part in parts) / len(parts)).tolist()

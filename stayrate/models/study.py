@@ -16,8 +16,9 @@ from stayrate.schema import FEATURES
 from stayrate.sources.storage import materialize, new_run_folder
 from stayrate.sources.tables import stored
 
-# A task may get this many times the fewest rows worth one, and still hold them in memory.
-_TASK_ROWS_RANGE = 100
+# Fitting makes many short passes, so a task needs enough rows to be worth starting, and few
+# enough to keep them in memory.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 1_000_000
 # Declaring two classes spares every fit a pass to count them.
 _BINARY_LABEL = {"ml_attr": {"type": "binary"}}
 
@@ -85,16 +86,16 @@ class Study:
         """The feature rows that no fit ever sees."""
         return self.rows.where(F.col("split") == sampling.HOLDOUT).select(*FEATURES.names)
 
-    def training(self, min_task_rows: int, concurrent_fits: int = 1) -> DataFrame:
-        """The training rows as ``features, label, churn, fold``, kept in the scratch folder.
+    def training(self, concurrent_fits: int = 1) -> DataFrame:
+        """The training rows as ``features, label, churn, fold, draw``, in the scratch folder.
 
         Trees sample rows by their position in a partition. Placing and ordering the rows by
         their draw makes fits repeatable, also when a lost executor's partitions are rebuilt.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(
-            math.ceil(self.train_rows / (min_task_rows * _TASK_ROWS_RANGE)),
-            min(self.train_rows // min_task_rows, math.ceil(cores / concurrent_fits)),
+            math.ceil(self.train_rows / _MAX_TASK_ROWS),
+            min(self.train_rows // _MIN_TASK_ROWS, math.ceil(cores / concurrent_fits)),
         )
         return materialize(
             self.rows.where(F.col("split") == sampling.TRAIN)
@@ -105,10 +106,11 @@ class Study:
                 is_churned().cast("double").alias("label", metadata=_BINARY_LABEL),
                 "churn",
                 "fold",
+                "draw",
             )
         )
 
     def fit(self, learner: Learner = PRODUCTION_LEARNER) -> ChurnModel:
         """Fit one model to all training rows, and bundle it with what scoring needs."""
-        classifier = learner.estimator(self.rule.seed).fit(self.training(learner.min_task_rows))
+        classifier = learner.fit(self.training(), self.train_rows, self.rule.seed)
         return ChurnModel(learner.name, classifier, self.encoder, self.contract_means, self.anchor)

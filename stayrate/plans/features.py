@@ -24,7 +24,12 @@ def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish(accounts: DataFrame, price_index: DataFrame, name: str = FEATURE_VIEW) -> DataFrame:
+def publish(
+    accounts: DataFrame,
+    price_index: DataFrame,
+    name: str = FEATURE_VIEW,
+    anchor: features.Anchor = features.DEFAULT_ANCHOR,
+) -> DataFrame:
     """Publish the feature table as a view, in place of any older one, and read it by name.
 
     Totals that are neither blank nor a number become null. They are counted in the log and
@@ -34,7 +39,7 @@ def publish(accounts: DataFrame, price_index: DataFrame, name: str = FEATURE_VIE
     malformed.createOrReplaceTempView(f"{name}_malformed_totals")
     if count := malformed.count():
         _log.warning("%d lifetime totals are not numbers; see %s_malformed_totals", count, name)
-    features.feature_table(accounts, price_index).createOrReplaceTempView(name)
+    features.feature_table(accounts, price_index, anchor).createOrReplaceTempView(name)
     return accounts.sparkSession.table(name)
 
 

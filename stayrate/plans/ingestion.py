@@ -105,7 +105,7 @@ class AccountStore:
         self.quarantine.upsert(updates.where(~usable))
         self.accounts.upsert(updates.where(usable))
 
-    def catch_up(self, updates: DataFrame, loads: int = 2) -> None:
+    def catch_up(self, updates: DataFrame, loads: int) -> None:
         """Apply a backlog in loads that cover equal spans of arrival time."""
         first, last = updates.agg(F.min("arrived_at"), F.max("arrived_at")).first()
         if first is None:
@@ -120,6 +120,14 @@ class AccountStore:
         return self.accounts.read().select(*schema.SUBSCRIBERS.names, "update_id")
 
 
+def merge_updates(spark: SparkSession, data_dir: str, location: str, loads: int) -> DataFrame:
+    """Merge the change feed into the accounts at a location, which start as the snapshot."""
+    store = AccountStore(spark, location)
+    store.accounts.seed(load(spark, data_dir, "subscribers"))
+    store.catch_up(load(spark, data_dir, "subscriber_updates"), loads)
+    return store.read()
+
+
 def land_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest good answer for the headline index, as read back from the landed CSV."""
     folder = new_run_folder(spark, "landed-index")
@@ -181,11 +189,8 @@ def price_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of the snapshot after merging the whole change feed."""
-    store = AccountStore(spark, new_run_folder(spark, "accounts"))
-    store.accounts.seed(load(spark, data_dir, "subscribers"))
-    store.catch_up(load(spark, data_dir, "subscriber_updates"))
-    return store.read()
+    """A stored copy of the snapshot after merging the whole change feed in two loads."""
+    return merge_updates(spark, data_dir, new_run_folder(spark, "accounts"), loads=2)
 
 
 def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

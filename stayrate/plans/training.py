@@ -9,6 +9,7 @@ from stayrate.models import learners, validation
 from stayrate.models.churn_model import ChurnModel
 from stayrate.models.study import Study
 from stayrate.operators import distributions, evaluation, selection
+from stayrate.operators.features import DEFAULT_ANCHOR, Anchor
 from stayrate.plans.features import freeze_feature_snapshot
 from stayrate.schema import DOUBLE, FLAG, INT, LONG, ROSTER, schema_of
 from stayrate.sources.csv_files import read_csv, write_csv
@@ -18,11 +19,10 @@ from stayrate.sources.tables import from_rows, load, write_tables
 Candidates = Callable[[int], list[learners.Learner]]
 
 
-def load_study(spark: SparkSession, data_dir: str) -> Study:
+def load_study(spark: SparkSession, data_dir: str, anchor: Anchor = DEFAULT_ANCHOR) -> Study:
     """The model rows of the snapshot in a folder, split and ready to fit."""
-    return Study.of_accounts(
-        load(spark, data_dir, "subscribers"), load(spark, data_dir, "price_index")
-    )
+    accounts, index = load(spark, data_dir, "subscribers"), load(spark, data_dir, "price_index")
+    return Study.of_accounts(accounts, index, anchor=anchor)
 
 
 def train(
@@ -30,9 +30,10 @@ def train(
     data_dir: str,
     model_location: str,
     learner: learners.Learner = learners.PRODUCTION_LEARNER,
+    anchor: Anchor = DEFAULT_ANCHOR,
 ) -> None:
     """Fit a model to the snapshot's training rows, and save it."""
-    load_study(spark, data_dir).fit(learner).save(model_location)
+    load_study(spark, data_dir, anchor).fit(learner).save(model_location)
 
 
 def bake_off(study: Study, folder: str, candidates: Candidates = learners.short_search) -> None:

@@ -3,8 +3,9 @@
 import pytest
 
 from stayrate.cli import main
+from stayrate.models.churn_model import ChurnModel
 from tests import tables
-from tests.tables import HEADER, csv_line, update
+from tests.tables import HEADER, account, csv_line, update
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -36,7 +37,8 @@ def test_any_csv_can_be_inspected(capsys, tmp_path):
 
 def test_training_then_scoring(spark, capsys, small_dir, tmp_path):
     shared = {"tables": small_dir, "model": tmp_path / "model"}
-    run(capsys, "train", trees=2, depth=1, **shared)
+    run(capsys, "train", trees=2, depth=1, index_level="310.5", **shared)
+    assert ChurnModel.load(spark, str(shared["model"])).anchor.index_level == 310.5
     run(capsys, "rescore", run_date="2024-01-20", output=tmp_path / "nightly", **shared)
     assert spark.read.parquet(str(tmp_path / "nightly/history/run_date=2024-01-20")).count() > 400
 
@@ -45,6 +47,13 @@ def test_training_then_scoring(spark, capsys, small_dir, tmp_path):
     assert "B-7" in run(capsys, "score-lists", **delivery, **shared)
 
 
+def test_updates_are_merged_into_the_snapshot(capsys, tmp_path):
+    rows = {"subscribers": [account("OLD-1")], "subscriber_updates": [update(1, "NEW-1", hour=1)]}
+    data_dir = tables.write(tmp_path / "tables", **rows)
+    shown = run(capsys, "merge-updates", tables=data_dir, output=tmp_path / "store")
+    assert "OLD-1" in shown and "NEW-1" in shown
+
+
 def test_hit_lists_of_one_date(capsys, small_dir, tmp_path):
     day = {"first": "2024-01-09", "last": "2024-01-09"}
     assert "2024-01-09" in run(capsys, "hit-lists", tables=small_dir, output=tmp_path, **day)

@@ -91,6 +91,18 @@ def test_a_boosted_model_cut_back_equals_one_fitted_short(study):
     assert scores_of(cut, study) == scores_of(short, study) != scores_of(long, study)
 
 
+def test_a_forest_in_groves_has_all_its_trees_and_averages_them(study):
+    rows = study.training()
+    forest = Forest(4, trees=6).fit(rows, rows=4 * Forest.min_grove_rows, seed=1)
+    trees = [tree for grove in forest.stages for tree in grove.trees]
+    assert (len(forest.stages), len(trees)) == (3, 6)
+    assert sum(learners.importances(forest)) == pytest.approx(1)
+
+    first = learners.predict(forest, rows.withColumn("vector", F.col("features"))).first()
+    votes = [tree.predictProbability(first.vector)[1] for tree in trees]
+    assert first.score == pytest.approx(statistics.mean(votes))
+
+
 def test_the_boosting_grid_needs_one_fit_per_depth():
     grid = learners.full_search(features=34)
     fits = {learners.fitted_through(learner, grid) for learner in grid}
@@ -114,11 +126,12 @@ def test_a_search_measures_each_setting_on_folds_that_it_never_saw(study):
     candidates = [Boosted(trees=4), Boosted(trees=2), Forest(2, trees=5), Forest(9, trees=5)]
     search = validation.search(study, candidates)
 
-    rows = study.training(Forest.min_task_rows)
+    rows = study.training()
     for trial in search.trials:
         aucs = []
         for fold in (1, 2):
-            fitted = trial.learner.estimator(study.rule.seed).fit(rows.where(F.col("fold") != fold))
+            others = rows.where(F.col("fold") != fold)
+            fitted = trial.learner.fit(others, study.train_rows, study.rule.seed)
             held_out = learners.predict(fitted, rows.where(F.col("fold") == fold))
             aucs.append(brute_force.auc(held_out.select("churn", "score").collect()))
         expected = statistics.mean(aucs), statistics.stdev(aucs)
