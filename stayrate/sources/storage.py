@@ -108,14 +108,20 @@ def committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int
     return sorted(int(name.removeprefix(prefix)) for name in names)
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small text file, such as a marker or a manifest."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> str:
+    """Write a small file, and return its full URI."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+    return file_system.makeQualified(path).toString()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file, such as a marker or a manifest."""
+    write_bytes(spark, location, text.encode())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
