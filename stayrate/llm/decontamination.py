@@ -20,7 +20,7 @@ from stayrate.llm import simhash
 from stayrate.llm.corpus import DOCUMENT_KEY, keyed_texts, saved, whole_text
 from stayrate.llm.expressions import bind, plain_words, shingles, total, window_starts
 
-WINDOW_SIZES = (3, 5, 7, 11, 15, 19, 23, 31, 39, 47, 55, 63)
+WINDOW_SIZES = (3, 7, 11, 15, 19, 23, 31, 39, 47, 55, 63)
 MAX_STRIDE = 4
 
 
@@ -122,7 +122,11 @@ def _windows(frame: DataFrame, words: Column, sizes: list[int], stride: int) ->
     carried = [name for name in frame.columns if name not in ("text", "words")]
     hashes = evaluated_once(F.transform(words, lambda word: F.xxhash64(word)))
     starts = F.explode(window_starts(F.col("hashes"), sizes[0], stride))
-    windows = frame.select(*carried, hashes.alias("hashes")).withColumn("start", starts)
+    windows = (
+        frame.select(*carried, hashes.alias("hashes"))
+        .withColumn("start", starts)
+        .select(*carried, "start", F.slice("hashes", F.col("start"), sizes[-1]).alias("window"))
+    )
     return simhash.with_fingerprints(windows, sizes).select(
         *carried, "start", F.posexplode("fingerprints").alias("rung", "fingerprint")
     )

@@ -1,12 +1,11 @@
 """64-bit SimHash fingerprints of word windows, and their blocks for a multi-index search.
 
 A fingerprint's bit is the majority of that bit over the hashes of the window's words. The 64 vote
-counters are packed, a byte each, into eight longs, so a word is counted with eight additions.
+counters are held as binary digits, one long for each digit, so a few bitwise operations count a
+word in all of them.
 """
 
 import itertools
-import operator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,51 +13,58 @@ from pyspark.sql import functions as F
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 
-_LOW_BITS = 0x0101010101010101
-_COUNTERS = [f"votes_{lane}" for lane in range(8)]
-_WORDS_PER_STEP = 8
+_DIGITS = [f"votes_{1 << digit}" for digit in range(6)]
 
 
 def with_fingerprints(windows: DataFrame, sizes: list[int]) -> DataFrame:
-    """Add ``fingerprints``: one for each of the ascending ``sizes`` (under 128) of window.
+    """Replace the array ``window`` of word hashes by the ``fingerprints`` of its first words.
 
-    The windows begin at ``start``, from 1, in the array ``hashes``. They are nested, so each word
-    is counted once for all sizes. Words past the end of the array count as zeros.
+    There is one for each of the ascending ``sizes``, which lie under 64 and 1 short of a multiple
+    of 4. Each word is counted once for all sizes, and words past the array's end vote 0.
     """
-    carried, votes = windows.columns, [F.lit(0).cast("long")] * len(_COUNTERS)
-    stops = set(sizes)
-    for smaller, larger in itertools.pairwise([0, *sizes]):
-        stops.update(range(smaller, larger, _WORDS_PER_STEP))
-
-    done = []
-    for first, stop in itertools.pairwise(sorted(stops)):
-        words = {
-            f"word_{place}": F.coalesce(F.get("hashes", F.col("start") + (place - 1)), F.lit(0))
-            for place in range(first, stop)
-        }
-        votes = [
-            sum((F.shiftright(word, lane).bitwiseAND(_LOW_BITS) for word in words), so_far)
-            for lane, so_far in enumerate(votes)
-        ]
-        counters = [count.alias(name) for count, name in zip(votes, _COUNTERS)]
-        # A generator of one row is compiled to a method of its own. All steps in one method
-        # would be too long for the JVM to optimise.
-        step = F.inline(F.array(F.struct(*carried, *done, *counters)))
-        windows, votes = windows.withColumns(words).select(step), list(map(F.col, _COUNTERS))
-        if stop in sizes:
-            done.append(f"fingerprint_{stop}")
-            windows = windows.withColumn(done[-1], _majority(votes, stop))
+    carried, done = [name for name in windows.columns if name != "window"], []
+    windows = windows.selectExpr("*", *[f"0L AS {digit}" for digit in _DIGITS])
+    for size in range(3, sizes[-1] + 1, 4):
+        kept = [*carried, *done, "window"]
+        windows = _count_four(windows, range(size - 4, size), kept)
+        if size in sizes:
+            done.append(f"fingerprint_{size}")
+            windows = windows.selectExpr("*", f"{_at_least(size // 2 + 1)} AS {done[-1]}")
+        # A generator of one row is compiled to a method of its own. All steps in one method would
+        # be too long for the JVM to optimise.
+        if size % 8 == 7 or size == sizes[-1]:
+            windows = windows.selectExpr("inline(array(struct(*)))")
     return windows.select(*carried, F.array(*done).alias("fingerprints"))
 
 
-def _majority(votes: list[Column], words: int) -> Column:
-    """Raises each counter so that it reaches 64 just on a majority, and gathers those bits."""
-    lift = (64 - (words // 2 + 1)) * _LOW_BITS
-    lanes = [
-        F.shiftleft(F.shiftright(count + lift, 6).bitwiseAND(_LOW_BITS), lane)
-        for lane, count in enumerate(votes)
-    ]
-    return reduce(lambda left, right: left.bitwiseOR(right), lanes)
+def _carry(a: str, b: str, c: str) -> str:
+    return f"(({a} & {b}) | ({c} & ({a} ^ {b})))"
+
+
+def _count_four(windows: DataFrame, places: range, kept: list[str]) -> DataFrame:
+    """Add four words' votes with carry-save adders."""
+    ones, twos, *higher = _DIGITS
+    words = [f"coalesce(get(window, {at}), 0L) AS {name}" for at, name in zip(places, "abcd")]
+    pairs = [f"{_carry('a', 'b', ones)} AS ab", f"{_carry('c', 'd', f'({ones} ^ a ^ b)')} AS cd"]
+    carries = itertools.accumulate(higher, "{} & {}".format, initial=_carry("ab", "cd", twos))
+    return (
+        windows.selectExpr("*", *words)
+        .selectExpr("*", *pairs)
+        .selectExpr(
+            *kept,
+            f"{ones} ^ a ^ b ^ c ^ d AS {ones}",
+            f"{twos} ^ ab ^ cd AS {twos}",
+            *[f"{digit} ^ ({carry}) AS {digit}" for digit, carry in zip(higher, carries)],
+        )
+    )
+
+
+def _at_least(votes: int) -> str:
+    """The bits whose counters have reached a number, compared from the lowest digit up."""
+    reached = "-1L"
+    for place, digit in enumerate(_DIGITS):
+        reached = f"({digit} {'&' if votes >> place & 1 else '|'} {reached})"
+    return reached
 
 
 def block_keys(fingerprint: Column, table: Column) -> Column:
@@ -76,7 +82,7 @@ def block_keys(fingerprint: Column, table: Column) -> Column:
 def block_errors(radius: int) -> list[int]:
     """Bit flips of a key. Fingerprints within ``radius`` differ by one of them in some block."""
     return [
-        reduce(operator.or_, (1 << bit for bit in bits), 0)
+        sum(1 << bit for bit in bits)
         for errors in range(radius // BLOCKS + 1)
         for bits in itertools.combinations(range(BLOCK_BITS), errors)
     ]
