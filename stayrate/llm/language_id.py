@@ -22,6 +22,8 @@ MIN_MARGIN = 0.02
 
 # Long texts are compressed in parts, or their own beginning would outdo every dictionary.
 _PART_BYTES = 8_192
+# A block that shrinks only a little is stored as it is, which would hide a short text's matches.
+_PADDING = bytes(40)
 _COMPRESSION_LEVEL = 6
 _VERDICT = "lang_pred string, score double, rejected boolean"
 
@@ -113,11 +115,15 @@ def _sizes(texts: list[bytes], content: bytes) -> list[int]:
     """The compressed size of each text, less the frame that every dictionary needs alike."""
     dictionary = None
     if content:
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(level=_COMPRESSION_LEVEL)
-    compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary, write_content_size=False).compress
-    frame = len(compress(b""))
+    compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary, write_content_size=False)
+
+    def size(part: bytes) -> int:
+        return len(compressor.compress(b" %b %b" % (part, _PADDING)))
+
+    frame = size(b"")
     return [
-        sum(len(compress(text[at : at + _PART_BYTES])) - frame for at in range(0, len(text), _PART_BYTES))
+        sum(size(text[at : at + _PART_BYTES]) - frame for at in range(0, len(text), _PART_BYTES))
         for text in texts
     ]
