@@ -44,14 +44,15 @@ class Training:
 
     It learns from a sample of at most ``max_examples`` labelled documents, and keeps at most
     ``max_features`` features: those whose association with the label has a G statistic of
-    ``min_evidence`` or more. Both bounds together bound the matrix that the solver holds.
+    ``min_evidence`` or more. Both bounds together bound the matrix that the solver holds. Among so
+    many words some reach ``chance_evidence`` by luck, so the L1 penalty rises steeply below it.
     """
 
     max_examples: int = 20_000
     max_features: int = 1_024
     min_evidence: float = 6.63
+    chance_evidence: float = 20.0
     counterfactual_penalty: float = 1.0
-    sparsity_penalty: float = 0.2
     steps: int = 600
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
 
@@ -76,12 +77,14 @@ class ToxicityModel:
         texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
         examples = saved(texts.join(F.broadcast(chosen), "doc_id").distinct(), "labelled-texts")
 
-        features = _select_features(examples, training)
+        evidence = _select_features(examples, training)
+        features = list(evidence)
         present = per_text(docs.sparkSession, partial(_feature_lists, features=features), "at array<int>")
         matrix = examples.select("doc_id", "toxic", present("text")["at"].alias("at")).toArrow()
         matrix = matrix.sort_by("doc_id").combine_chunks()
-        penalty = _counterfactual_moments(examples, features, training.identity_terms)
-        return cls(features, *_minimise(matrix, penalty, training))
+        moments = _counterfactual_moments(examples, features, training.identity_terms)
+        doubts = (training.chance_evidence / np.array(list(evidence.values()))) ** 3
+        return cls(features, *_minimise(matrix, moments, doubts, training))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, from 0 to 1, of each row, also a repeated one or one without id.
@@ -148,11 +151,11 @@ def _feature_counts(batches: Batches) -> Iterator[list]:
                 yield [kind.dictionary, np.bincount(at, None, size), np.bincount(at, toxic[holders], size)]
 
 
-def _select_features(examples: DataFrame, training: Training) -> list[str]:
+def _select_features(examples: DataFrame, training: Training) -> dict[str, float]:
     """The features that most surely go with toxic documents, by a likelihood-ratio test."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic in (0, total):
-        return []
+        return {}
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.ifnull(n * F.log(F.try_divide(n, trials)), F.lit(0.0)) for n in (hits, trials - hits))
@@ -171,7 +174,7 @@ def _select_features(examples: DataFrame, training: Training) -> list[str]:
         .orderBy(evidence.desc(), "feature")
         .limit(training.max_features)
     )
-    return [row["feature"] for row in best.collect()]
+    return dict(best.select("feature", evidence).collect())
 
 
 def counterfactuals(text: str, identity_terms: tuple[tuple[str, ...], ...]) -> Iterator[tuple[str, str]]:
@@ -208,7 +211,9 @@ def _counterfactual_moments(
     return matrix
 
 
-def _minimise(matrix: pa.Table, moments: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
+def _minimise(
+    matrix: pa.Table, moments: np.ndarray, doubts: np.ndarray, training: Training
+) -> tuple[np.ndarray, float]:
     """The weights and intercept of least penalised log loss, by Adam steps of falling size.
 
     Weights are kept at 0 or above, so that no amount of harmless text can hide an insult.
@@ -224,7 +229,7 @@ def _minimise(matrix: pa.Table, moments: np.ndarray, training: Training) -> tupl
         slopes = (
             np.bincount(at, errors[rows], len(weights))
             + 2 * training.counterfactual_penalty * (moments @ weights)
-            + training.sparsity_penalty
+            + doubts
         )
         gradient = np.append(slopes, errors.sum())
         mean += 0.1 * (gradient - mean)
