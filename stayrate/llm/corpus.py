@@ -27,6 +27,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``whole_text`` with any broken UTF-8 replaced, as Python needs it."""
+    return F.make_valid_utf8(whole_text())
+
+
 def text_version() -> Column:
     """A hash of the text, which tells apart different texts under one id."""
     return F.xxhash64(whole_text())

@@ -83,7 +83,7 @@ def drop_contaminated(
 def item_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """``doc_id``, ``item_id``, ``similarity`` and ``first_word`` (from 1) of each item's best match.
+    """``doc_id``, ``item_id``, ``similarity`` and ``first_word``, from 1, of each best match.
 
     An item with fewer words than a shingle, or than the smallest window, matches nothing. Items
     that share an id, null included, are all searched for and reported as one.
@@ -101,13 +101,15 @@ def item_matches(
         texts.join(candidates, DOCUMENT_KEY)
         .select("doc_id", "places", plain_words(F.col("text")).alias("words"))
         .select("doc_id", "words", F.inline("places"))
-        .select("doc_id", "item", "first_word", passage.alias("passage"))
+        .select("doc_id", "item", begin.alias("begin"), passage.alias("passage"))
     )
-    scored = passages.join(_weighted_shingles(items, matching.shingle_words), "item").select(
-        "doc_id",
-        "item_id",
-        F.greatest("first_word", F.lit(1)).alias("first_word"),
-        evaluated_once(_similarity(matching.shingle_words)).alias("similarity"),
+    present = evaluated_once(shingles(F.col("passage"), matching.shingle_words))
+    first_shared = F.get(F.array_intersect("present", F.map_keys("weights")), 0)
+    scored = (
+        passages.join(_weighted_shingles(items, matching.shingle_words), "item")
+        .withColumn("present", present)
+        .withColumn("similarity", evaluated_once(_similarity(F.array_distinct("present"))))
+        .withColumn("first_word", F.col("begin") + F.array_position("present", first_shared) - 1)
     )
     best = F.min(F.struct(-F.col("similarity"), "first_word"))
     return (
@@ -182,13 +184,8 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     return saved(weighted.agg(F.map_from_entries(entries).alias("weights")), "item-shingles")
 
 
-def _similarity(shingle_words: int) -> Column:
-    """The share of an item's ``weights`` that lies on the shingles of a ``passage``."""
-
-    def held_weight(present: Column) -> Column:
-        marks = F.map_from_arrays(present, F.array_repeat(F.lit(1.0), F.size(present)))
-        held = F.map_zip_with("weights", marks, lambda _, w, mark: F.ifnull(w * mark, F.lit(0.0)))
-        return total(F.map_values(held))
-
-    held = bind(F.array_distinct(shingles(F.col("passage"), shingle_words)), held_weight)
-    return F.round(held / total(F.map_values("weights")), 9)
+def _similarity(present: Column) -> Column:
+    """The share of an item's ``weights`` that lies on the distinct shingles of a passage."""
+    marks = F.map_from_arrays(present, F.array_repeat(F.lit(1.0), F.size(present)))
+    held = F.map_zip_with("weights", marks, lambda _, w, mark: F.ifnull(w * mark, F.lit(0.0)))
+    return F.round(total(F.map_values(held)) / total(F.map_values("weights")), 9)

@@ -114,7 +114,7 @@ class SuffixQueue:
 
 
 class _PrefixTracker:
-    """Induces shared prefixes: one more than the least one popped between two neighbours' pushes."""
+    """Induces shared prefixes: one more than the least popped between two neighbours' pushes."""
 
     def __init__(self, queue: SuffixQueue, depth: int, space: Workspace):
         self.queue, self.depth = queue, depth
@@ -212,7 +212,8 @@ class _Level:
 
     def induce_from(self, order, shared_names) -> tuple[np.ndarray, np.ndarray]:
         """Sort all suffixes, given the valleys' order and the stretches that neighbours share."""
-        valleys, falling_run, rising_run = self.valleys, self.longest_run[::2], self.longest_run[1::2]
+        valleys = self.valleys
+        falling_run, rising_run = self.longest_run[::2], self.longest_run[1::2]
         # A slot that holds no valley induces nothing and lowers no minimum.
         self.positions[:], self.prefixes[:] = 0, self.depth
         seeds = self._seed_queue()
@@ -295,7 +296,7 @@ class _Level:
 
 
 def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A stable order of the values, the distinct ones, and where and how often each stands in it."""
+    """A stable order of the values, the distinct ones, and their first places and counts in it."""
     order = values.argsort(kind="stable")
     values = values[order]
     is_edge = np.ones(len(values) + 1, bool)

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayrate.llm.corpus import may_be_drawn, whole_text
+from stayrate.llm.corpus import may_be_drawn, valid_text
 from stayrate.llm.tasks import per_text
 
 UNDETERMINED = "und"
@@ -25,6 +25,7 @@ _PART_BYTES = 8_192
 # A block that shrinks only a little is stored as it is, which would hide a short text's matches.
 _PADDING = bytes(40)
 _COMPRESSION_LEVEL = 6
+_MORE_THAN_A_SPACE = r"[^\pL\pM ][^\pL\pM]*| [^\pL\pM]+"
 _VERDICT = "lang_pred string, score double, rejected boolean"
 
 
@@ -48,7 +49,7 @@ class LanguageIdentifier:
         of ``excerpt_chars``, from anywhere in its texts; equal ones count once. Together the three
         numbers bound the model.
         """
-        labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8(whole_text()).alias("text"))
+        labelled = docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
         labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         parts = F.ceil(F.length("text") / excerpt_chars)
         sizes = labelled.groupBy("lang").agg(F.sum(parts).alias("population"))
@@ -90,13 +91,13 @@ class LanguageIdentifier:
     def verdict(self, spark: SparkSession, min_margin: float = MIN_MARGIN) -> Column:
         """``identify``'s three findings on the ``text`` column, as a struct."""
         classify = per_text(spark, lambda texts: self._classify(texts, min_margin), _VERDICT)
-        return classify(F.make_valid_utf8(whole_text()))
+        return classify(valid_text())
 
     def _classify(self, texts: pa.Array, min_margin: float) -> list:
         if not self.dictionaries:
             return [[UNDETERMINED] * len(texts), [0.0] * len(texts), [True] * len(texts)]
         letters = _letters(texts)
-        sizes = np.array([_sizes(letters, content) for content in [*self.dictionaries.values(), b""]])
+        sizes = np.array([_sizes(letters, each) for each in [*self.dictionaries.values(), b""]])
         best = sizes[:-1].argmin(axis=0)
         rival = np.where(np.arange(len(sizes))[:, None] == best, np.inf, sizes).min(axis=0)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -107,7 +108,7 @@ class LanguageIdentifier:
 
 def _letters(texts: pa.Array) -> list[bytes]:
     """Each text's words in lower case, with single spaces between them."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ][^\pL\pM]*| [^\pL\pM]+", " ")
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _MORE_THAN_A_SPACE, " ")
     return spaced.cast(pa.large_binary()).to_pylist()
 
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrate.llm.corpus import saved, whole_text
+from stayrate.llm.corpus import saved, valid_text
 from stayrate.llm.hmm import HiddenMarkovModel
 from stayrate.llm.tasks import Batches, byte_slices, map_batches, numbered_words, per_text
 
@@ -57,7 +57,9 @@ class Training:
             raise ValueError("own symbols and classes must fit 16 bits together")
 
 
-def score_documents(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, training: Training = Training()
+) -> DataFrame:
     """Train on the rows that are not ``held_out``, and score all rows.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
@@ -72,7 +74,7 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
     texts = docs.select(
         "doc_id",
         F.coalesce(held_out, F.lit(True)).alias("held_out"),
-        F.make_valid_utf8(whole_text()).alias("text"),
+        valid_text().alias("text"),
     )
     counts = _token_counts(texts.where("not held_out"), training.classes)
     vocabulary = Vocabulary.of(counts, training)
@@ -205,23 +207,27 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` tokens, commonest first. Only those that can be among them are sorted."""
     counts = counts.where(F.octet_length("token") <= MAX_LISTED_BYTES)
     magnitude = F.floor(4 * F.log2("count"))
+    by_magnitude = counts.groupBy(magnitude).agg(F.count("*")).collect()
     least, above = 0, 0
-    for least, tokens in sorted(counts.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True):
+    for least, tokens in sorted(by_magnitude, reverse=True):
         above += tokens
         if above >= limit:
             break
     return counts.where(magnitude >= least).orderBy(F.desc("count"), "token").limit(limit).toArrow()
 
 
-def _baum_welch(symbols: DataFrame, vocabulary: Vocabulary, training: Training) -> HiddenMarkovModel:
+def _baum_welch(
+    symbols: DataFrame, vocabulary: Vocabulary, training: Training
+) -> HiddenMarkovModel:
     frequencies = vocabulary.masses / vocabulary.masses.sum()
     model = HiddenMarkovModel.near(frequencies, training.states, training.seed)
     states = [f"state_{state}" for state in range(training.states)]
     fields = ", ".join(["entry long", *(f"{name} double" for name in states)])
     for _ in range(training.iterations):
         expect = partial(_expected_counts, model=model, segment_tokens=training.segment_tokens)
+        summed = map_batches(symbols, expect, fields).groupBy("entry").sum(*states)
         counts = model.no_counts()
-        for entry, *sums in map_batches(symbols, expect, fields).groupBy("entry").sum(*states).collect():
+        for entry, *sums in summed.collect():
             counts[entry] = sums
         model = HiddenMarkovModel.from_counts(counts, frequencies, training.back_off)
     return model

@@ -15,9 +15,9 @@ NAMES = {
     "AGPL": ["the GNU Affero General Public License", "the GNU AGPL"],
     "MPL": ["the Mozilla Public License", "the Mozilla Public License, v. 2.0"],
     "CC-BY": ["CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA", "a Creative Commons Attribution-ShareAlike License"],
-    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC", "a Creative Commons Attribution-NonCommercial License"],
-    "CC-BY-ND": ["CC BY-ND 4.0", "CC BY-ND", "a Creative Commons Attribution-NoDerivatives License"],
+    "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA", "Creative Commons Attribution-ShareAlike"],
+    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC", "Creative Commons Attribution-NonCommercial"],
+    "CC-BY-ND": ["CC BY-ND 4.0", "CC BY-ND", "Creative Commons Attribution-NoDerivatives"],
     "Public-Domain": ["CC0 1.0", "the Unlicense"],
 }
 

@@ -32,7 +32,8 @@ _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?][ \r]\n)|[ \t\r]*\n)"
 _VARIANTS = 12
 _HELD_OUT_VARIANTS = 3
 _BUCKETS = 256
-_CALIBRATIONS = list(itertools.product([0.25, 0.35, 0.5, 0.7, 1.0, 1.4], [-2.0, -1.0, 0.0, 1.0, 2.0]))
+_TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4)
+_UNKNOWN_SHIFTS = (-2.0, -1.0, 0.0, 1.0, 2.0)
 
 
 def paragraphs(text: Column) -> Column:
@@ -48,11 +49,10 @@ def _ngrams(words: Column, known_words: list[str] | None = None) -> Column:
     """The distinct words and word pairs; with ``known_words``, only those made of such words."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(
-            words,
-            lambda word, i: F.when(word.isNotNull(), F.concat(word, F.lit(" "), F.get(words, i + 1))),
-        )
-        return F.array_distinct(F.array_compact(F.concat(words, pairs)))
+        def pair(word: Column, i: Column) -> Column:
+            return F.when(word.isNotNull(), F.concat(word, F.lit(" "), F.get(words, i + 1)))
+
+        return F.array_distinct(F.array_compact(F.concat(words, F.transform(words, pair))))
 
     if known_words is not None:
         words = F.transform(words, lambda word: F.when(word.isin(known_words), word))
@@ -61,13 +61,14 @@ def _ngrams(words: Column, known_words: list[str] | None = None) -> Column:
 
 def _containment(ngrams: Column, templates: Column) -> Column:
     """The greatest share of a template's n-grams that are among ``ngrams``."""
-    shares = F.transform(templates, lambda one: F.size(F.array_intersect(one, ngrams)) / F.size(one))
-    return F.array_max(shares)
+    return F.array_max(
+        F.transform(templates, lambda one: F.size(F.array_intersect(one, ngrams)) / F.size(one))
+    )
 
 
 @dataclass(frozen=True)
 class LicenceClassifier:
-    """Weights and intercepts over ``families``, the first of which is unknown, and the templates."""
+    """Templates, weights and intercepts over ``families``, the first of which is unknown."""
 
     families: list[str]
     templates: list[list[list[str]]]
@@ -105,11 +106,11 @@ class LicenceClassifier:
 
     def _calibrated(self, examples: DataFrame) -> "LicenceClassifier":
         """With the temperature and the shift of least log loss on the examples."""
-        setting = F.col("setting")
+        setting, grid = F.col("setting"), list(itertools.product(_TEMPERATURES, _UNKNOWN_SHIFTS))
         chances = _softmax(F.col("logits"), setting[0], setting[1])
         temperature, shift = (
             examples.select("label", evaluated_once(self._logits(F.col("ngrams"))).alias("logits"))
-            .withColumn("setting", F.explode(constant(_CALIBRATIONS, "array<array<double>>")))
+            .withColumn("setting", F.explode(constant(grid, "array<array<double>>")))
             .groupBy("setting")
             .agg(F.sum(-F.log(chances[F.col("label")] + 1e-12)).alias("loss"))
             .orderBy(F.round("loss", 6), "setting")
@@ -131,7 +132,7 @@ class LicenceClassifier:
         )
 
     def classify(self, paragraph: Column) -> Column:
-        """A paragraph's likeliest ``family``, its ``probability``, and the template ``containment``."""
+        """A paragraph's likeliest ``family``, its ``probability`` and its ``containment``."""
         known_words = [gram for gram in self.weights if " " not in gram]
         templates = constant(self.templates, "array<array<array<string>>>")
 
@@ -144,8 +145,8 @@ class LicenceClassifier:
                     F.when(label > 0, _containment(ngrams, templates[label])).alias("containment"),
                 )
 
-            logits = self._logits(ngrams)
-            return bind(_softmax(logits, F.lit(self.temperature), F.lit(self.unknown_shift)), likeliest)
+            calibration = F.lit(self.temperature), F.lit(self.unknown_shift)
+            return bind(_softmax(self._logits(ngrams), *calibration), likeliest)
 
         return bind(_ngrams(_words(paragraph), known_words), finding)
 
@@ -177,7 +178,8 @@ class LicenceClassifier:
             )
 
         def confirmed(found: Column) -> Column:
-            return (found["probability"] >= min_probability) & (found["containment"] >= min_containment)
+            is_likely = found["probability"] >= min_probability
+            return is_likely & (found["containment"] >= min_containment)
 
         findings = F.transform(paragraphs(whole_text()), numbered)
         predicted = F.filter(findings, lambda found: found["family"] != UNKNOWN)
@@ -203,7 +205,9 @@ def _softmax(logits: Column, temperature: Column, unknown_shift: Column) -> Colu
     def shares(values: Column) -> Column:
         return bind(total(values), lambda whole: F.transform(values, lambda v: v / whole))
 
-    scaled = F.transform(logits, lambda v, i: v / temperature + F.when(i == 0, unknown_shift).otherwise(0))
+    scaled = F.transform(
+        logits, lambda logit, i: logit / temperature + F.when(i == 0, unknown_shift).otherwise(0)
+    )
     return bind(bind(scaled, exponentials), shares)
 
 
@@ -217,7 +221,7 @@ def _stated(spark: SparkSession, wording: list[list[str]]) -> DataFrame:
 def _background(docs: DataFrame, limit: int, templates: list[list[str]]) -> DataFrame:
     """The words, as ``context``, of one paragraph each of some documents, unless it is a notice."""
     texts = bounded_sample(docs.select(whole_text().alias("text")), limit).distinct()
-    one = bind(paragraphs(F.col("text")), lambda all: all[F.pmod(F.hash("text"), F.size(all))])
+    one = bind(paragraphs(F.col("text")), lambda each: each[F.pmod(F.hash("text"), F.size(each))])
     known = constant(templates, "array<array<string>>")
     closeness = bind(_ngrams(F.col("context")), lambda ngrams: _containment(ngrams, known))
     words = texts.select(evaluated_once(_words(one)).alias("context"))
@@ -249,5 +253,5 @@ def _examples(stated: DataFrame, background: DataFrame, limit: int) -> DataFrame
     held_out = F.pmod(F.xxhash64("context"), F.lit(_VARIANTS)) < _HELD_OUT_VARIANTS
     plain = background.select(F.lit(0), "context", held_out)
     # These few thousand rows are fitted in one fixed order, so that every cluster gets one model.
-    examples = varied.union(plain).select("label", _ngrams(F.col("words")).alias("ngrams"), "held_out")
+    examples = varied.union(plain).withColumn("ngrams", _ngrams(F.col("words"))).drop("words")
     return examples.repartition(1).sortWithinPartitions(*examples.columns)

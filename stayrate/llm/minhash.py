@@ -62,13 +62,12 @@ class MinHashScheme:
 
     def chunk_keys(self, signature: Column, chunk: Column) -> Column:
         """A chunk's join keys, one for each choice of the digits that may be in error."""
-        first = chunk * self.chunk_digits * DIGIT.itemsize + 1
-        keys = []
-        for number, errors in enumerate(
-            itertools.combinations(range(self.chunk_digits), CHUNK_ERRORS)
-        ):
+        width, keys = DIGIT.itemsize, []
+        first = chunk * self.chunk_digits * width + 1
+        choices = itertools.combinations(range(self.chunk_digits), CHUNK_ERRORS)
+        for number, errors in enumerate(choices):
             between = [
-                F.substring(signature, first + (a + 1) * DIGIT.itemsize, (b - a - 1) * DIGIT.itemsize)
+                F.substring(signature, first + (a + 1) * width, (b - a - 1) * width)
                 for a, b in itertools.pairwise([-1, *errors, self.chunk_digits])
             ]
             keys.append(F.xxhash64(chunk, F.lit(number), *between))
@@ -144,4 +143,5 @@ class _NumberedSets:
         self.marks[self.sets[one]] = 1
         hits = self.marks[np.concatenate([self.sets[other] for other in others])]
         self.marks[self.sets[one]] = 0
-        return np.add.reduceat(hits, self.sizes[others].cumsum() - self.sizes[others], dtype=np.int64)
+        sizes = self.sizes[others]
+        return np.add.reduceat(hits, sizes.cumsum() - sizes, dtype=np.int64)

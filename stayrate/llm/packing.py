@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayrate.llm.corpus import saved, whole_text
+from stayrate.llm.corpus import saved, valid_text
 from stayrate.llm.tasks import per_text
 from stayrate.llm.tokenizing import Tokenizer
 from stayrate.sources.tables import from_rows
@@ -45,7 +45,7 @@ def pack(
     """
     cut = partial(_cut_pieces, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
     pieces_of = per_text(docs.sparkSession, cut, _PIECES)
-    pieces = docs.select("doc_id", pieces_of(F.make_valid_utf8(whole_text())).alias("cut"))
+    pieces = docs.select("doc_id", pieces_of(valid_text()).alias("cut"))
     pieces = saved(pieces.select("doc_id", F.inline("cut.pieces")), "pieces")
 
     counts = dict(pieces.groupBy("length").count().collect())
@@ -53,7 +53,6 @@ def pack(
     following = F.lead("first_rank").over(Window.partitionBy("length").orderBy("first_rank"))
     slots = slots.withColumn("stop_rank", F.coalesce(following, F.lit(sum(counts.values()))))
 
-    place = F.col("rank") - F.col("first_rank")
     return (
         _ranked(pieces, counts, ranked_together)
         .join(F.broadcast(slots), "length")
@@ -61,12 +60,14 @@ def pack(
         .select(
             *pieces.columns,
             F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
+            F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
         )
     )
 
 
-def sequences(docs: DataFrame, placed: DataFrame, tokenizer: Tokenizer, end_id: int = 0) -> DataFrame:
+def sequences(
+    docs: DataFrame, placed: DataFrame, tokenizer: Tokenizer, end_id: int = 0
+) -> DataFrame:
     """``sequence_id`` and the token ``ids`` of each sequence that ``pack`` laid out.
 
     The documents' ids must be filled and unique.
@@ -77,7 +78,7 @@ def sequences(docs: DataFrame, placed: DataFrame, tokenizer: Tokenizer, end_id:
     piece = F.slice("encoded.ids", F.col("start") + 1, F.col("length"))
     in_order = F.sort_array(F.collect_list(F.struct("offset", piece.alias("ids"))))
     return (
-        docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+        docs.select("doc_id", valid_text().alias("text"))
         .join(placed.groupBy("doc_id").agg(F.collect_list(place).alias("places")), "doc_id")
         .select("places", ids_of("text").alias("encoded"))
         .select("encoded", F.inline("places"))
@@ -153,7 +154,7 @@ def _ranked(pieces: DataFrame, counts: dict[int, int], ranked_together: int) ->
         "part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.col("parts"))
     )
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    offsets = salted.groupBy("length", "part").count().select("length", "part", before.alias("base"))
+    offsets = salted.groupBy("length", "part").count().withColumn("base", before)
     in_part = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
     return (
         salted.withColumn("number", F.row_number().over(in_part))

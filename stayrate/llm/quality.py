@@ -51,8 +51,8 @@ class Rule:
     def vote(self) -> Column:
         """One of ``VOTES``."""
         value = F.expr(self.signal)
-        decided = F.when(value.between(*self.usual), GOOD).when(~value.between(*self.tolerated), BAD)
-        return decided.otherwise(ABSTAIN)
+        is_usual, is_tolerated = value.between(*self.usual), value.between(*self.tolerated)
+        return F.when(is_usual, GOOD).when(~is_tolerated, BAD).otherwise(ABSTAIN)
 
 
 RULES = (
@@ -206,9 +206,8 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(found: Column) -> Column:
-        return total(
-            F.transform(found, lambda at, i: F.least(F.get(found, i + 1) - at, F.lit(REPEAT_WINDOW)))
-        )
+        whole = F.lit(REPEAT_WINDOW)
+        return total(F.transform(found, lambda at, i: F.least(F.get(found, i + 1) - at, whole)))
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     exact = bind(bind(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)

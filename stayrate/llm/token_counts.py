@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayrate.llm.corpus import whole_text
+from stayrate.llm.corpus import valid_text
 from stayrate.llm.tasks import per_text
 from stayrate.llm.tokenizing import Tokenizer
 from stayrate.sources.storage import child, committed_numbers
@@ -27,7 +27,7 @@ _TOTALS = ", ".join([f"{name} string" for name in GROUP] + [f"{name} long" for n
 
 def _signed(docs: DataFrame, sign: int) -> DataFrame:
     groups = [F.col(name).cast("string") for name in ("source", "lang")]
-    return docs.select(F.lit(sign).alias("sign"), *groups, whole_text().alias("text"))
+    return docs.select(F.lit(sign).alias("sign"), *groups, valid_text().alias("text"))
 
 
 def inserts(docs: DataFrame) -> DataFrame:
@@ -55,9 +55,7 @@ def deltas(changes: DataFrame, tokenizers: list[Tokenizer]) -> DataFrame:
         "lang",
         F.lit(1).alias("n_documents"),
         F.octet_length("text").alias("n_bytes"),
-        per_text(changes.sparkSession, count, "tokens array<long>")(F.make_valid_utf8("text")).alias(
-            "counts"
-        ),
+        per_text(changes.sparkSession, count, "tokens array<long>")("text").alias("counts"),
     )
     each = F.explode(F.map_from_arrays(F.lit(list(by_version)), "counts.tokens"))
     return (

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrate.llm.corpus import bounded_sample, saved, whole_text
+from stayrate.llm.corpus import bounded_sample, saved, valid_text
 from stayrate.llm.tasks import Batches, byte_slices, map_batches, map_rows, numbered_words, per_text
 
 STEM_LENGTHS = (3, 4, 5, 6)
@@ -66,20 +66,23 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, training: Training = Training()
+    ) -> "ToxicityModel":
         """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-        Null ids and labels are ignored, and repeated rows count once. Without any example every
-        score is just under one half, and with one class only every text gets that class.
+        Null ids and labels are ignored, and repeated rows count once. Without any example no text
+        reaches one half, and with examples of one class only every text gets that class.
         """
         labelled = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         chosen = bounded_sample(labelled.select("doc_id", "toxic"), training.max_examples)
-        texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+        texts = docs.select("doc_id", valid_text().alias("text"))
         examples = saved(texts.join(F.broadcast(chosen), "doc_id").distinct(), "labelled-texts")
 
         evidence = _select_features(examples, training)
         features = list(evidence)
-        present = per_text(docs.sparkSession, partial(_feature_lists, features=features), "at array<int>")
+        listing = partial(_feature_lists, features=features)
+        present = per_text(docs.sparkSession, listing, "at array<int>")
         matrix = examples.select("doc_id", "toxic", present("text")["at"].alias("at")).toArrow()
         matrix = matrix.sort_by("doc_id").combine_chunks()
         moments = _counterfactual_moments(examples, features, training.identity_terms)
@@ -87,12 +90,12 @@ class ToxicityModel:
         return cls(features, *_minimise(matrix, moments, doubts, training))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, from 0 to 1, of each row, also a repeated one or one without id.
+        """``doc_id`` and ``score``, from 0 to 1, of each row, repeated or without an id too.
 
-        Texts are read whole. A null or empty text has no features and gets the base rate of such.
+        Texts are read whole. A null or empty text has no features, and so gets the lowest score.
         """
         score = per_text(docs.sparkSession, self._probabilities, "score double")
-        return docs.select("doc_id", score(F.make_valid_utf8(whole_text()))["score"].alias("score"))
+        return docs.select("doc_id", score(valid_text())["score"].alias("score"))
 
     def _probabilities(self, texts: pa.Array) -> list[np.ndarray]:
         rows, at = _present(texts, self.features)
@@ -148,7 +151,8 @@ def _feature_counts(batches: Batches) -> Iterator[list]:
                 size = len(kind.dictionary)
                 places = kind.indices.fill_null(-1).to_numpy()[numbers]
                 holders, at = _distinct_pairs(rows, places, size + 1)
-                yield [kind.dictionary, np.bincount(at, None, size), np.bincount(at, toxic[holders], size)]
+                hits = np.bincount(at, toxic[holders], size)
+                yield [kind.dictionary, np.bincount(at, minlength=size), hits]
 
 
 def _select_features(examples: DataFrame, training: Training) -> dict[str, float]:
@@ -158,7 +162,8 @@ def _select_features(examples: DataFrame, training: Training) -> dict[str, float
         return {}
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
-        return sum(F.ifnull(n * F.log(F.try_divide(n, trials)), F.lit(0.0)) for n in (hits, trials - hits))
+        terms = (n * F.log(F.try_divide(n, trials)) for n in (hits, trials - hits))
+        return sum(F.ifnull(term, F.lit(0.0)) for term in terms)
 
     holders, hits = F.col("holders"), F.col("hits")
     evidence = 2 * (
@@ -177,7 +182,9 @@ def _select_features(examples: DataFrame, training: Training) -> dict[str, float
     return dict(best.select("feature", evidence).collect())
 
 
-def counterfactuals(text: str, identity_terms: tuple[tuple[str, ...], ...]) -> Iterator[tuple[str, str]]:
+def counterfactuals(
+    text: str, identity_terms: tuple[tuple[str, ...], ...]
+) -> Iterator[tuple[str, str]]:
     """Each sentence that names a group, in lower case, beside each copy with that name swapped."""
     swaps = {term: group for group in identity_terms for term in group}
     for sentence in re.split(r"[.!?\n]+", text.lower()):
@@ -221,7 +228,8 @@ def _minimise(
     toxic = matrix["toxic"].to_numpy()
     rows = pc.list_parent_indices(matrix["at"]).to_numpy()
     at = pc.list_flatten(matrix["at"]).to_numpy()
-    values = np.append(np.zeros(len(moments)), np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 0.6)))
+    odds = (toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1)
+    values = np.append(np.zeros(len(moments)), np.log(odds))
     weights = values[:-1]
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1 if len(weights) else 0):
