@@ -6,11 +6,12 @@ use, every few words. A multi-index join finds all pairs of fingerprints within
 so a quoted item is always found, at distance 0, and an edited one if any window stays that close.
 The stretch of the document that lines up with the whole item is then compared with it exactly.
 
-Everything runs as DataFrame expressions. Documents are scanned where they lie, and only matches
-are shuffled, as long as the measured index is small enough to broadcast.
+Everything runs as DataFrame expressions. Documents are fingerprinted where they lie, against a
+broadcast of bounded size, and no window is shuffled unless it matches.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from stayrate.functions.columns import evaluated_once
 from stayrate.llm import simhash
 from stayrate.llm.corpus import DOCUMENT_KEY, keyed_texts, saved, whole_text
-from stayrate.llm.expressions import bind, plain_words, shingles, total, window_starts
+from stayrate.llm.expressions import plain_words, shingles, total, window_starts
 
 WINDOW_SIZES = (3, 7, 11, 15, 19, 23, 31, 39, 47, 55, 63)
 MAX_STRIDE = 4
@@ -30,7 +31,7 @@ class Matching:
 
     Its similarity is the share of the item's shingles that it holds, each weighted by its inverse
     frequency among the items, so that a question template proves little. An index of more than
-    ``broadcast_keys`` rows, of 40 bytes each, is joined by a shuffle instead.
+    ``broadcast_keys`` rows, of 40 bytes each, is searched in as many passes as it takes.
     """
 
     shingle_words: int = 5
@@ -160,18 +161,19 @@ def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
         )
     )
     index = saved(index, "item-index")
-    index = F.broadcast(index) if index.count() <= matching.broadcast_keys else index.hint("merge")
-
+    passes = 1 + index.count() // matching.broadcast_keys
+    probes = _windows(texts, plain_words(F.col("text")), sizes, stride).withColumn("key", keys)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     first_word = (F.col("start") - F.col("item_start") + 1).alias("first_word")
-    return (
-        _windows(texts, plain_words(F.col("text")), sizes, stride)
-        .withColumn("key", keys)
-        .join(index, "key")
-        .where(distance <= matching.radius)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set(F.struct("item", first_word, "length")).alias("places"))
-    )
+
+    def search(number: int) -> DataFrame:
+        part = index.where(F.pmod(F.xxhash64("item", "item_start"), F.lit(passes)) == number)
+        near = probes.join(F.broadcast(part), "key").where(distance <= matching.radius)
+        place = F.struct("item", first_word, "length").alias("place")
+        return saved(near.select(*DOCUMENT_KEY, place).distinct(), "near-windows")
+
+    found = reduce(DataFrame.union, map(search, range(passes)))
+    return found.groupBy(*DOCUMENT_KEY).agg(F.collect_set("place").alias("places"))
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:

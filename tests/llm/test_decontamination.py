@@ -45,7 +45,7 @@ def test_fingerprints_within_the_radius_meet_on_a_key(spark, radius):
         assert any(one ^ other in errors for one, other in zip(left, right))
 
 
-@pytest.mark.parametrize("broadcast_keys", [1_000_000, 0])
+@pytest.mark.parametrize("broadcast_keys", [1_000_000, 6_000])
 def test_every_quotation_is_found_wherever_it_stands(spark, broadcast_keys):
     items = [prose(words, words) for words in (12, 13, 14, 17, 18, 25, 41, 66, 150)]
     places = [(item, lead) for item in range(len(items)) for lead in range(5)]
