@@ -1,5 +1,7 @@
 """Counts, exact money sums and ratios that the reports share."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return ratio(as_column(part).cast("double") * 100, whole)
 
 
+def ceil_share(count: Column, share: Fraction) -> Column:
+    """``count * share`` rounded up, in whole numbers throughout."""
+    scaled = count * share.numerator + (share.denominator - 1)
+    return F.call_function("div", scaled, F.lit(share.denominator))
+
+
 def decimal_ratio(part: ColumnOrName, count: ColumnOrName) -> Column:
     """``part / count`` with enough decimals that later rounding sees true ties only."""
     return F.try_divide(as_column(part).cast(MONEY_TOTAL), as_column(count).cast("decimal(14,0)"))

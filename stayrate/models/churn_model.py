@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayrate.functions.labels import predicted_label
 from stayrate.models.encoder import Encoder
-from stayrate.models.learners import CLASSIFIERS, Classifier, importances, predict
+from stayrate.models.learners import CLASSIFIERS, Classifier, predict
 from stayrate.operators.features import Anchor, with_features
 from stayrate.operators.lookup import Lookup
 from stayrate.schema import DOUBLE, INT, TEXT, schema_of
@@ -41,9 +41,7 @@ class ChurnModel:
 
         A row with a null predictor or a level unseen in training stays, without a score.
         """
-        encoded = features.withColumns(
-            {"scored": self.encoder.accepts(), "features": self.encoder.vector()}
-        )
+        encoded = self.encoder.encode(features.withColumn("scored", self.encoder.accepts()))
         return (
             predict(self.classifier, encoded)
             .withColumn("churn_risk_score", F.when(F.col("scored"), F.col("score")))
@@ -58,7 +56,7 @@ class ChurnModel:
 
     def top_features(self, size: int = 10) -> DataFrame:
         """The features with the largest share of a tree model's split gain."""
-        shares = importances(self.classifier)
+        shares = self.classifier.featureImportances.toArray().tolist()
         ranked = sorted(zip(self.encoder.feature_names, shares), key=lambda f: (-f[1], f[0]))
         rows = [(rank, *feature) for rank, feature in enumerate(ranked[:size], start=1)]
         return from_rows(self.contract_means.table.sparkSession, _IMPORTANCE, rows)

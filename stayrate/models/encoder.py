@@ -1,7 +1,9 @@
 """Turning an account's predictors into the vector that the classifiers read."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,38 +11,29 @@ from pyspark.sql import functions as F
 from stayrate.operators.categories import count_levels
 from stayrate.schema import NUMERIC_PREDICTORS, TEXT_PREDICTORS
 
-MAX_LEVELS = 4_096
-
 
 @dataclass(frozen=True)
 class Encoder:
-    """The numeric predictors as they are, then a dummy for every level but a column's first."""
+    """The numeric predictors as they are, then a dummy for every level but a column's first.
+
+    Levels are looked up in a hash table and the dummies are sparse, so a row costs the same
+    however many levels there are.
+    """
 
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, max_levels: int = MAX_LEVELS) -> "Encoder":
-        """Learn the sorted levels of the text predictors. The label plays no part.
-
-        Every level becomes a model input, so free text in a category column stops the job.
-        """
-        found = count_levels(rows, TEXT_PREDICTORS).take(max_levels + 1)
-        if len(found) > max_levels:
-            raise ValueError(
-                f"the text predictors have over {max_levels} levels; "
-                "check the accounts against the data dictionary"
-            )
-        return cls(
-            {
-                name: sorted(row.level_name for row in found if row.column_name == name)
-                for name in TEXT_PREDICTORS
-            }
-        )
+    def fit(cls, rows: DataFrame) -> "Encoder":
+        """Learn all levels of the text predictors, sorted. The label plays no part."""
+        levels = {name: [] for name in TEXT_PREDICTORS}
+        for name, level, _ in sorted(count_levels(rows, TEXT_PREDICTORS).collect()):
+            levels[name].append(level)
+        return cls(levels)
 
     @property
     def feature_names(self) -> list[str]:
         """The name of each place in the vector: a column, or ``column=level`` for a dummy."""
-        return [*NUMERIC_PREDICTORS, *(f"{name}={level}" for name, level in self._dummies())]
+        return [*NUMERIC_PREDICTORS, *self._dummies]
 
     def accepts(self) -> Column:
         """No predictor is null, and every level is one that the encoder has seen."""
@@ -48,14 +41,31 @@ class Encoder:
         known = (F.col(name).isin(levels).eqNullSafe(True) for name, levels in self.levels.items())
         return F.least(*present, *known)
 
-    def vector(self) -> Column:
-        """The feature vector. It is meaningless, but harmless, for a row that is not accepted."""
-        values = [
-            *map(F.col, NUMERIC_PREDICTORS),
-            *(F.col(name) == level for name, level in self._dummies()),
-        ]
-        zero = F.lit(0.0)
-        return array_to_vector(F.array(*(F.coalesce(v.cast("double"), zero) for v in values)))
-
-    def _dummies(self) -> list[tuple[str, str]]:
-        return [(name, level) for name, levels in self.levels.items() for level in levels[1:]]
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``. A null number counts as 0, and an unseen level as the first one."""
+        numbers = (f"coalesce(double({name}), 0D)" for name in NUMERIC_PREDICTORS)
+        levels = (f"coalesce('{name}=' || {name}, '')" for name in TEXT_PREDICTORS)
+        encoded = rows.select(
+            "*",
+            array_to_vector(F.array(*map(F.expr, numbers))).alias("_numbers"),
+            F.array(*map(F.expr, levels)).alias("_levels"),
+        ).withMetadata("_numbers", _width(len(NUMERIC_PREDICTORS)))
+        parts = ["_numbers"]
+        if self._dummies:
+            encoded, parts = self._vectorizer.transform(encoded), [*parts, "_dummies"]
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
+        assembled = assembled.withMetadata("features", _width(len(self.feature_names)))
+        return assembled.drop("_levels", *parts)
+
+    @cached_property
+    def _dummies(self) -> list[str]:
+        return [f"{name}={level}" for name, levels in self.levels.items() for level in levels[1:]]
+
+    @cached_property
+    def _vectorizer(self) -> CountVectorizerModel:
+        return CountVectorizerModel.from_vocabulary(self._dummies, "_levels", "_dummies")
+
+
+def _width(size: int) -> dict:
+    """Tells MLlib a vector's size, and spares every task a description of each of its places."""
+    return {"ml_attr": {"num_attrs": size}}

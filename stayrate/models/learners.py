@@ -1,7 +1,7 @@
 """The three kinds of classifier, each with its tuning settings.
 
 Settings of one kind sort from the simplest to the most complex, which is how ties are broken.
-Each fits training rows of ``features, label, draw``, given about how many there are and a seed.
+Each fits training rows of ``features, label``, given a seed.
 """
 
 import math
@@ -9,7 +9,6 @@ from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark import SparkContext
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -20,13 +19,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stayrate.concurrency import side_by_side
-
-Classifier = LogisticRegressionModel | PipelineModel | GBTClassificationModel
-
-_CHANCE = "probability"
+Classifier = LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
 
 
 @dataclass(frozen=True, order=True)
@@ -40,28 +34,21 @@ class Logistic:
         """The tuning setting as text."""
         return "none"
 
-    def fit(self, training: DataFrame, rows: int, seed: int) -> LogisticRegressionModel:
+    def fit(self, training: DataFrame, seed: int) -> LogisticRegressionModel:
         """Fit the regression."""
         return LogisticRegression(family="binomial", regParam=0.0, maxIter=200).fit(training)
 
 
 @dataclass(frozen=True, order=True)
 class Forest:
-    """A random forest, grown in groves.
-
-    MLlib walks every row through every tree, even one whose sample left the row out. So the rows
-    are dealt at random to equal groves of trees, and each tree draws its bootstrap sample from
-    its grove's rows. All rows are used, at a fraction of the work, and trees this shallow lose
-    nothing by it. With ``max_groves=1`` every tree samples from all rows.
-    """
+    """A random forest. Every tree draws its bootstrap sample from all training rows."""
 
     name: ClassVar[str] = "RandomForest"
-    min_grove_rows: ClassVar[int] = 1_000
+    task_histogram_mb: ClassVar[int] = 64
 
     features_per_split: int
-    depth: int = 4
+    depth: int = 8
     trees: int = 500
-    max_groves: int = 10
 
     @classmethod
     def for_width(cls, features: int) -> "Forest":
@@ -73,24 +60,15 @@ class Forest:
         """The tuning setting as text."""
         return f"mtry={self.features_per_split},depth={self.depth},trees={self.trees}"
 
-    def fit(self, training: DataFrame, rows: int, seed: int) -> PipelineModel:
-        """Fit the groves side by side, as the stages of one model."""
-        most = max(min(self.max_groves, rows // self.min_grove_rows), 1)
-        groves = max(count for count in range(1, most + 1) if self.trees % count == 0)
-        dealt = training.withColumn("grove", F.pmod("draw", F.lit(groves)))
-
-        def grow(grove: int) -> RandomForestClassificationModel:
-            return RandomForestClassifier(
-                numTrees=self.trees // groves,
-                maxDepth=self.depth,
-                featureSubsetStrategy=str(self.features_per_split),
-                seed=seed + grove,
-                probabilityCol=f"{_CHANCE}_{grove}",
-                rawPredictionCol="",
-                predictionCol="",
-            ).fit(dealt.where(F.col("grove") == grove))
-
-        return PipelineModel(side_by_side(training.sparkSession, grow, range(groves), threads=5))
+    def fit(self, training: DataFrame, seed: int) -> RandomForestClassificationModel:
+        """Grow all trees together, level by level."""
+        return RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy=str(self.features_per_split),
+            maxMemoryInMB=self.task_histogram_mb,
+            seed=seed,
+        ).fit(training)
 
 
 @dataclass(frozen=True, order=True)
@@ -110,7 +88,7 @@ class Boosted:
         """The tuning setting as text."""
         return f"depth={self.depth},trees={self.trees}"
 
-    def fit(self, training: DataFrame, rows: int, seed: int) -> GBTClassificationModel:
+    def fit(self, training: DataFrame, seed: int) -> GBTClassificationModel:
         """Fit the trees, one after another."""
         return GBTClassifier(
             maxIter=self.trees,
@@ -127,7 +105,7 @@ Learner = Logistic | Forest | Boosted
 PRODUCTION_LEARNER = Boosted()
 CLASSIFIERS = {
     Logistic.name: LogisticRegressionModel,
-    Forest.name: PipelineModel,
+    Forest.name: RandomForestClassificationModel,
     Boosted.name: GBTClassificationModel,
 }
 
@@ -148,7 +126,7 @@ def full_search(features: int) -> list[Learner]:
 
 
 def short_search(features: int) -> list[Learner]:
-    """Two settings of each tree model, for routine runs."""
+    """Two settings of each tree model, for a quick look."""
     return [Logistic(), Forest(2), Forest.for_width(features), Boosted(50), Boosted(100)]
 
 
@@ -173,14 +151,7 @@ def cut_back(classifier: Classifier, learner: Learner) -> Classifier:
 
 def predict(classifier: Classifier, encoded: DataFrame) -> DataFrame:
     """Replace the ``features`` vector by ``score``, the classifier's chance of churn."""
-    output = classifier.transform(encoded)
-    added = [name for name in output.columns if name not in encoded.columns]
-    chances = [vector_to_array(name)[1] for name in added if name.startswith(_CHANCE)]
-    score = (sum(chances) / len(chances)).alias("score")
-    return output.select(*encoded.columns, score).drop("features")
-
-
-def importances(classifier: Classifier) -> list[float]:
-    """Each feature's share of a tree model's split gain."""
-    parts = classifier.stages if isinstance(classifier, PipelineModel) else [classifier]
-    return (sum(part.featureImportances.toArray() for part in parts) / len(parts)).tolist()
+    # With its other outputs switched off, the model is evaluated and sent to the tasks only once.
+    unused = {classifier.rawPredictionCol: "", classifier.predictionCol: ""}
+    score = vector_to_array("probability")[1].alias("score")
+    return classifier.transform(encoded, unused).select(*encoded.columns, score).drop("features")

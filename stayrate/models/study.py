@@ -1,6 +1,7 @@
 """The modelling rows, split and encoded once for every model that is fitted to them."""
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,16 +14,30 @@ from stayrate.models.learners import PRODUCTION_LEARNER, Learner
 from stayrate.operators import features, sampling
 from stayrate.operators.lookup import Lookup
 from stayrate.schema import FEATURES
-from stayrate.sources.storage import materialize, new_run_folder
+from stayrate.sources.storage import cached, materialize, new_run_folder
 from stayrate.sources.tables import stored
 
-# Fitting makes many short passes, so a task needs enough rows to be worth starting, and few
-# enough to keep them in memory.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 1_000_000
+# Fitting makes many short passes, each of which costs something per task and something per row of
+# a task. So both grow with the root of the rows, until a task holds as many as fit in memory.
+_FIRST_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 1_000_000
 # Declaring two classes spares every fit a pass to count them.
 _BINARY_LABEL = {"ml_attr": {"type": "binary"}}
 
 
+def training_set(rows: DataFrame, size: int, encoder: Encoder) -> AbstractContextManager[DataFrame]:
+    """``size`` rows as ``features, label, churn`` and any ``fold``, cached for a block.
+
+    Trees sample rows by their position in a partition. The partitions follow from the number of
+    rows and from each row's ``draw`` alone, so every cluster fits the same trees, also when a lost
+    executor's partitions are read again from the scratch folder.
+    """
+    tasks = math.ceil(max(math.sqrt(size / _FIRST_TASK_ROWS), size / _MAX_TASK_ROWS))
+    encoded = encoder.encode(rows.repartition(tasks, "draw").sortWithinPartitions("draw"))
+    label = is_churned().cast("double").alias("label", metadata=_BINARY_LABEL)
+    carried = [name for name in ("churn", "fold") if name in rows.columns]
+    return cached(materialize(encoded.select("features", label, *carried)))
+
+
 @dataclass(frozen=True)
 class Study:
     """Model rows with their ``split`` and ``fold``, and the encoding that all models share."""
@@ -42,10 +57,10 @@ class Study:
         rule: sampling.SplitRule = sampling.DEFAULT_SPLIT,
         anchor: features.Anchor = features.DEFAULT_ANCHOR,
     ) -> "Study":
-        """Start from a snapshot with one row per account."""
+        """Start from raw accounts, whose ids may repeat or be missing."""
         means = features.contract_means(accounts)
         table = features.with_features(accounts, price_index, means, anchor)
-        return cls._of(features.model_rows(table), ["customer_id"], means, rule, anchor)
+        return cls._of(table, means, rule, anchor)
 
     @classmethod
     def of_features(
@@ -55,25 +70,19 @@ class Study:
         anchor: features.Anchor = features.DEFAULT_ANCHOR,
     ) -> "Study":
         """Start from a whole feature table, in which ids may repeat or be missing."""
-        rows = sampling.number_copies(features.model_rows(table))
-        key = ["customer_id", sampling.COPY_NO]
-        return cls._of(rows, key, features.contract_means(table), rule, anchor)
+        return cls._of(table, features.contract_means(table), rule, anchor)
 
     @classmethod
     def _of(
-        cls,
-        rows: DataFrame,
-        key: list[str],
-        means: Lookup,
-        rule: sampling.SplitRule,
-        anchor: features.Anchor,
+        cls, table: DataFrame, means: Lookup, rule: sampling.SplitRule, anchor: features.Anchor
     ) -> "Study":
-        rows = stored(rows, new_run_folder(rows.sparkSession, "model-rows"))
+        rows = stored(features.model_rows(table), new_run_folder(table.sparkSession, "model-rows"))
         sizes = dict(rows.groupBy("churn").count().collect())
         if len(sizes) < len(CLASSES):
             raise ValueError(f"a model needs complete rows of both classes, but got {sizes}")
+        key = ["customer_id", sampling.COPY_NO]
         return cls(
-            sampling.assign_split(rows, rule, key),
+            sampling.assign_split(sampling.number_copies(rows), rule, key),
             sum(math.ceil(size * rule.train_share) for size in sizes.values()),
             Encoder.fit(rows),
             means,
@@ -86,31 +95,17 @@ class Study:
         """The feature rows that no fit ever sees."""
         return self.rows.where(F.col("split") == sampling.HOLDOUT).select(*FEATURES.names)
 
-    def training(self, concurrent_fits: int = 1) -> DataFrame:
-        """The training rows as ``features, label, churn, fold, draw``, in the scratch folder.
-
-        Trees sample rows by their position in a partition. Placing and ordering the rows by
-        their draw makes fits repeatable, also when a lost executor's partitions are rebuilt.
-        """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            math.ceil(self.train_rows / _MAX_TASK_ROWS),
-            min(self.train_rows // _MIN_TASK_ROWS, math.ceil(cores / concurrent_fits)),
-        )
-        return materialize(
-            self.rows.where(F.col("split") == sampling.TRAIN)
-            .repartition(tasks, "draw")
-            .sortWithinPartitions("draw")
-            .select(
-                self.encoder.vector().alias("features"),
-                is_churned().cast("double").alias("label", metadata=_BINARY_LABEL),
-                "churn",
-                "fold",
-                "draw",
-            )
-        )
+    def training(self) -> AbstractContextManager[DataFrame]:
+        """The encoded training rows, for all fits inside a block."""
+        rows = self.rows.where(F.col("split") == sampling.TRAIN)
+        return training_set(rows, self.train_rows, self.encoder)
 
     def fit(self, learner: Learner = PRODUCTION_LEARNER) -> ChurnModel:
         """Fit one model to all training rows, and bundle it with what scoring needs."""
-        classifier = learner.fit(self.training(), self.train_rows, self.rule.seed)
+        with self.training() as training:
+            return self.fit_to(training, learner)
+
+    def fit_to(self, training: DataFrame, learner: Learner) -> ChurnModel:
+        """``fit``, on training rows that are encoded already."""
+        classifier = learner.fit(training, self.rule.seed)
         return ChurnModel(learner.name, classifier, self.encoder, self.contract_means, self.anchor)

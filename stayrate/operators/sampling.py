@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stayrate.functions.labels import is_labelled
+from stayrate.functions.measures import ceil_share
 from stayrate.operators.ordering import running_totals
-from stayrate.sources.storage import materialize
+from stayrate.sources.storage import materialize, new_run_folder
+from stayrate.sources.tables import stored
 
 SEED = 42
 TRAIN, HOLDOUT = "train", "holdout"
@@ -39,11 +41,6 @@ def _draw(purpose: str, seed: int, key: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(purpose), F.lit(seed), *key)
 
 
-def _ceil_share(count: Column, share: Fraction) -> Column:
-    scaled = count * share.numerator + (share.denominator - 1)
-    return F.call_function("div", scaled, F.lit(share.denominator))
-
-
 def _cutoffs(rows: DataFrame, draw: Column, ranks: Callable[[Column], list[Column]]) -> list[Row]:
     """``churn, size, cutoff_no, draw``: the draw at each of ``ranks(size)`` in each class."""
     draws = rows.select("churn", draw.alias("draw")).withColumn(
@@ -91,8 +88,8 @@ def assign_split(
     rows, draw = rows.where(is_labelled()), _draw("split", rule.seed, key)
 
     def fold_ends(size: Column) -> list[Column]:
-        training = _ceil_share(size, rule.train_share)
-        return [_ceil_share(training, Fraction(n + 1, rule.folds)) for n in range(rule.folds)]
+        training = ceil_share(size, rule.train_share)
+        return [ceil_share(training, Fraction(n + 1, rule.folds)) for n in range(rule.folds)]
 
     cutoffs = _cutoffs(rows, draw, fold_ends)
     fold = _first_match(F.col("draw"), cutoffs, lambda cutoff: cutoff.cutoff_no + 1)
@@ -109,12 +106,20 @@ def number_copies(rows: DataFrame, key: str = "customer_id") -> DataFrame:
     Rows are numbered by their content, so only identical ones can trade numbers between runs.
     The first gets null, which hashes skip: an account that occurs once keeps its usual draw.
     """
-    tagged = rows.withColumns(
+    repeated = rows.groupBy(F.col(key).alias("_repeated")).count().where(F.col("count") > 1)
+    repeated = stored(repeated, new_run_folder(rows.sparkSession, "repeated-keys"))
+    is_repeated, first = F.col(key).eqNullSafe(F.col("_repeated")), F.lit(None).cast("long")
+    if repeated.isEmpty():
+        return rows.withColumn(COPY_NO, first)
+
+    tagged = rows.join(repeated, is_repeated, "left_semi").withColumns(
         {"_content": F.xxhash64(*rows.columns), "_row": F.monotonically_increasing_id()}
     )
     # Generated ids must be fixed before they steer a shuffle, or a retry could lose rows.
     numbered = running_totals(materialize(tagged), ["_content", "_row"], {COPY_NO: F.lit(1)}, [key])
-    return numbered.select(*rows.columns, F.nullif(F.col(COPY_NO), F.lit(1)).alias(COPY_NO))
+    copies = numbered.select(*rows.columns, F.nullif(F.col(COPY_NO), F.lit(1)).alias(COPY_NO))
+    singles = rows.join(repeated, is_repeated, "left_anti").withColumn(COPY_NO, first)
+    return stored(singles.union(copies), new_run_folder(rows.sparkSession, "numbered-rows"))
 
 
 def sample_per_class(

@@ -36,7 +36,7 @@ def train(
     load_study(spark, data_dir, anchor).fit(learner).save(model_location)
 
 
-def bake_off(study: Study, folder: str, candidates: Candidates = learners.short_search) -> None:
+def bake_off(study: Study, folder: str, candidates: Candidates = learners.full_search) -> None:
     """Cross-validate the candidates, and save each kind's best setting as ``models/<name>``.
 
     ``candidates`` lists the settings for a number of features. The folder also gets the tuned

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stayrate.models.learners import PRODUCTION_LEARNER, Boosted
+from stayrate.models import learners
+from stayrate.models.learners import PRODUCTION_LEARNER, Boosted, Forest
 from stayrate.models.study import Study
 from stayrate.plans.training import train
 from stayrate.session import build_session
@@ -104,6 +105,20 @@ def shared_fits(monkeypatch: pytest.MonkeyPatch, fitted_models: dict) -> None:
     monkeypatch.setattr(Study, "fit", fit_once)
 
 
+@pytest.fixture
+def small_learners(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Keeps every setting of the searches, but with a few small trees and few iterations."""
+    forests, logistic = learners.forest_grid, learners.LogisticRegression
+    boosted = [Boosted(each.trees // 50, each.depth) for each in learners.boosted_grid()]
+
+    def small_forests(features: int) -> list[Forest]:
+        return [Forest(each.features_per_split, depth=2, trees=3) for each in forests(features)]
+
+    monkeypatch.setattr(learners, "boosted_grid", lambda: boosted)
+    monkeypatch.setattr(learners, "forest_grid", small_forests)
+    monkeypatch.setattr(learners, "LogisticRegression", lambda **kw: logistic(**kw).setMaxIter(3))
+
+
 @pytest.fixture(scope="session")
 def model_location(
     spark: SparkSession, small_dir: str, tmp_path_factory: pytest.TempPathFactory

@@ -6,11 +6,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from stayrate.models import learners, validation
 from stayrate.models.churn_model import ChurnModel
-from stayrate.models.encoder import Encoder
 from stayrate.models.learners import Boosted, Forest, Logistic
 from stayrate.models.study import Study
 from stayrate.operators.categories import long_design_matrix
@@ -29,6 +30,12 @@ def study(spark, awkward_dir) -> Study:
     return Study.of_accounts(accounts, index, SplitRule(folds=2))
 
 
+@pytest.fixture
+def rows(study):
+    with study.training() as encoded:
+        yield encoded
+
+
 @pytest.fixture(scope="module")
 def medium_split(spark, medium_dir) -> set[tuple]:
     return set(preparation.stratified_split(spark, medium_dir).collect())
@@ -45,11 +52,11 @@ def is_good(auc: float) -> bool:
 
 
 def test_the_feature_vector_holds_the_design_matrix(study, awkward_dir):
-    names = study.encoder.feature_names
+    names, encoded = study.encoder.feature_names, study.encoder.encode(study.rows)
     cells = [
         (key, name, value)
-        for key, vector in study.rows.select("customer_id", study.encoder.vector()).collect()
-        for name, value in zip(names, vector.tolist(), strict=True)
+        for key, vector in encoded.select("customer_id", "features").collect()
+        for name, value in zip(names, vector.toArray().tolist(), strict=True)
         if value or "=" not in name
     ]
     assert_rows(cells, run_sql(DESIGN_MATRIX, awkward_dir)[1])
@@ -59,9 +66,17 @@ def test_one_hot_coding_keeps_the_baselines(study):
     assert long_design_matrix(study.rows, drop_baseline=False).count() == 23 * study.rows.count()
 
 
-def test_free_text_in_a_category_stops_training(study):
-    with pytest.raises(ValueError, match="over 20 levels"):
-        Encoder.fit(study.rows, max_levels=20)
+def test_thousands_of_rare_levels_do_not_stop_a_fit(spark, medium_dir):
+    accounts, index = (load(spark, medium_dir, name) for name in ("subscribers", "price_index"))
+    noted = Study.of_accounts(accounts.withColumn("gender", F.col("customer_id")), index)
+    vector = noted.encoder.encode(noted.rows).first().features
+    assert len(vector) > 5_000 and len(vector.values) <= 23
+
+    unseen = noted.holdout.limit(1).withColumn("gender", F.lit("never seen"))
+    for learner in (Logistic(), Boosted(trees=2)):
+        scored = noted.fit(learner).score_features(noted.holdout.union(unseen))
+        counts = scored.groupBy("scored", F.isnotnull("churn_risk_score")).count()
+        assert_rows(counts, [(True, True, noted.holdout.count()), (False, False, 1)])
 
 
 def test_training_needs_both_classes(spark, empty_dir):
@@ -85,22 +100,32 @@ def test_neither_the_holdout_nor_the_partitioning_changes_a_fit(study):
     assert first == second
 
 
+def test_the_number_of_cores_does_not_change_a_fit(spark, medium_dir, monkeypatch, settings):
+    def scores_on(cores: int) -> dict[str, float]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        settings("spark.sql.shuffle.partitions", str(cores))
+        larger = training.load_study(spark, medium_dir)
+        with larger.training() as rows:
+            assert rows.rdd.getNumPartitions() == 2
+            return scores_of(larger.fit_to(rows, Forest(6, trees=5)), larger)
+
+    assert scores_on(1) == scores_on(13)
+
+
 def test_a_boosted_model_cut_back_equals_one_fitted_short(study):
     long, short = study.fit(Boosted(trees=6)), study.fit(Boosted(trees=3))
     cut = replace(long, classifier=learners.cut_back(long.classifier, Boosted(trees=3)))
     assert scores_of(cut, study) == scores_of(short, study) != scores_of(long, study)
 
 
-def test_a_forest_in_groves_has_all_its_trees_and_averages_them(study):
-    rows = study.training()
-    forest = Forest(4, trees=6).fit(rows, rows=4 * Forest.min_grove_rows, seed=1)
-    trees = [tree for grove in forest.stages for tree in grove.trees]
-    assert (len(forest.stages), len(trees)) == (3, 6)
-    assert sum(learners.importances(forest)) == pytest.approx(1)
-
-    first = learners.predict(forest, rows.withColumn("vector", F.col("features"))).first()
-    votes = [tree.predictProbability(first.vector)[1] for tree in trees]
-    assert first.score == pytest.approx(statistics.mean(votes))
+@pytest.mark.usefixtures("shared_fits")
+def test_the_forest_has_500_trees_that_each_sample_all_training_rows(spark, medium_dir):
+    larger = training.load_study(spark, medium_dir)
+    forest = larger.fit(Forest.for_width(len(larger.encoder.feature_names))).classifier
+    assert isinstance(forest, RandomForestClassificationModel) and forest.getNumTrees == 500
+    samples = [tree.rootNode().impurityStats().count() for tree in forest._java_obj.trees()]
+    assert larger.train_rows > 2_000
+    assert samples == pytest.approx([larger.train_rows] * 500, rel=0.1)
 
 
 def test_the_boosting_grid_needs_one_fit_per_depth():
@@ -122,16 +147,15 @@ def test_each_saved_version_scores_as_before(spark, study, tmp_path):
         assert scores_of(loaded, study) == scores_of(model, study)
 
 
-def test_a_search_measures_each_setting_on_folds_that_it_never_saw(study):
+def test_a_search_measures_each_setting_on_folds_that_it_never_saw(study, rows):
     candidates = [Boosted(trees=4), Boosted(trees=2), Forest(2, trees=5), Forest(9, trees=5)]
     search = validation.search(study, candidates)
 
-    rows = study.training()
     for trial in search.trials:
         aucs = []
         for fold in (1, 2):
             others = rows.where(F.col("fold") != fold)
-            fitted = trial.learner.fit(others, study.train_rows, study.rule.seed)
+            fitted = trial.learner.fit(others, study.rule.seed)
             held_out = learners.predict(fitted, rows.where(F.col("fold") == fold))
             aucs.append(brute_force.auc(held_out.select("churn", "score").collect()))
         expected = statistics.mean(aucs), statistics.stdev(aucs)
