@@ -89,8 +89,9 @@ def best_setting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each tuned model's metrics spread over the folds."""
-    return selection.summarize_folds(selection.chosen_folds(fold_metrics(spark, data_dir)))
+    """How each tuned model's metrics spread over the folds, even if all its fits failed."""
+    folds = selection.chosen_folds(fold_metrics(spark, data_dir), keep_failed=True)
+    return selection.summarize_folds(folds)
 
 
 def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:

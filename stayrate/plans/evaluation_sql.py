@@ -116,13 +116,18 @@ _CHOSEN_FOLDS = f"""(
 FROM ({FOLD_METRICS}) JOIN ({BEST_SETTING}) USING (model_name, setting) WHERE chosen)
 """
 
+_LEADING_FOLDS = f"""(
+FROM ({FOLD_METRICS}) JOIN ({BEST_SETTING}) USING (model_name, setting)
+QUALIFY 1 = rank() OVER (PARTITION BY model_name ORDER BY chosen DESC, setting))
+"""
+
 MODEL_COMPARISON = f"""
 SELECT model_name, metric, setting, min(value) AS lowest, quantile_cont(value, 0.25) AS q1,
        median(value) AS middle, avg(value) AS average, quantile_cont(value, 0.75) AS q3,
        max(value) AS highest, (count(*) - count(value))::INT AS missing
 FROM (SELECT model_name, setting, unnest(['auc', 'sensitivity', 'specificity']) AS metric,
              unnest([auc, sensitivity, specificity]) AS value
-      FROM {_CHOSEN_FOLDS})
+      FROM {_LEADING_FOLDS})
 GROUP BY 1, 2, 3
 """
 
