@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayrate import schema
-from stayrate.concurrency import side_by_side
 from stayrate.operators import changes, price_index, profiling
 from stayrate.sources import account_csv, catalog, index_json
 from stayrate.sources.csv_files import read_csv, write_csv
 from stayrate.sources.database import Database
-from stayrate.sources.incremental import KeyedTable
-from stayrate.sources.storage import child, materialize, new_run_folder
-from stayrate.sources.tables import from_rows, load, write_parquet
+from stayrate.sources.incremental import FileLedger, KeyedTable
+from stayrate.sources.storage import child, exists, materialize, new_run_folder
+from stayrate.sources.tables import STAGED_ACCOUNTS, from_rows, load, table_location, write_parquet
 
 STAGING_NAMESPACE = "subscriber_staging"
 
@@ -54,21 +53,30 @@ def land_index(
     return True
 
 
-def stage(lines: DataFrame, index_csv: str, namespace: str, location: str) -> None:
-    """Replace the namespace's ``accounts``, ``rejected_lines`` and ``price_index`` tables."""
-    spark = lines.sparkSession
-    checked = account_csv.check_lines(lines)
+def stage(lines: DataFrame, index_csv: str, namespace: str, location: str) -> dict[str, str]:
+    """Replace the namespace's ``accounts``, ``rejected_lines`` and ``price_index`` tables.
+
+    Each line is parsed once and written under its status. Returns the location of each table. The
+    folder can afterwards stand in for a folder of input tables.
+    """
+    spark, status = lines.sparkSession, F.col("status")
     tables = {
-        "accounts": account_csv.accepted(checked),
-        "rejected_lines": account_csv.rejected(checked),
-        "price_index": read_csv(spark, schema.PRICE_INDEX, index_csv),
+        "accounts": (schema.SUBSCRIBERS, child(location, STAGED_ACCOUNTS)),
+        "rejected_lines": (account_csv.REJECTED_LINES, child(location, "lines", "status=rejected")),
+        "price_index": (schema.PRICE_INDEX, table_location(location, "price_index")),
     }
-
-    def replace(name: str) -> None:
-        catalog.replace_table(tables[name], f"{namespace}.{name}", child(location, name))
+    write_parquet(read_csv(spark, schema.PRICE_INDEX, index_csv), tables["price_index"][1])
+    checked = account_csv.check_lines(lines).where(status != account_csv.SKIPPED)
+    rejected_text = F.when(status == account_csv.REJECTED, F.col("line_text"))
+    checked = checked.withColumn("line_text", rejected_text)
+    write_parquet(checked, child(location, "lines"), partition_by="status")
 
     catalog.create_namespace(spark, namespace, location)
-    side_by_side(spark, replace, tables)
+    for name, (columns, folder) in tables.items():
+        if not exists(spark, folder):
+            write_parquet(from_rows(spark, columns), folder)
+        catalog.register_table(spark, f"{namespace}.{name}", columns, folder)
+    return {name: folder for name, (_, folder) in tables.items()}
 
 
 def stored_index(spark: SparkSession, location: str) -> KeyedTable:
@@ -99,21 +107,19 @@ class AccountStore:
             spark, child(location, "quarantine"), columns, ["update_id"], order=[]
         )
 
-    def merge(self, updates: DataFrame) -> None:
-        """Apply one load, setting aside unusable changes. Loads may repeat and overlap."""
-        usable = changes.is_usable()
-        self.quarantine.upsert(updates.where(~usable))
-        self.accounts.upsert(updates.where(usable))
-
     def catch_up(self, updates: DataFrame, loads: int) -> None:
-        """Apply a backlog in loads that cover equal spans of arrival time."""
+        """Apply changes in loads over equal spans of arrival time, setting unusable ones aside.
+
+        Changes that were applied before may come again.
+        """
         first, last = updates.agg(F.min("arrived_at"), F.max("arrived_at")).first()
         if first is None:
             return
+        self.quarantine.upsert(updates.where(~changes.is_usable()))
         span = (last - first) / loads + dt.timedelta(seconds=1)
         for start in (first + number * span for number in range(loads)):
             in_span = ~changes.arrived_before(start) & changes.arrived_before(start + span)
-            self.merge(updates.where(in_span))
+            self.accounts.upsert(updates.where(in_span & changes.is_usable()))
 
     def read(self) -> DataFrame:
         """Every account, with the ``update_id`` of the change that it last took."""
@@ -121,10 +127,12 @@ class AccountStore:
 
 
 def merge_updates(spark: SparkSession, data_dir: str, location: str, loads: int) -> DataFrame:
-    """Merge the change feed into the accounts at a location, which start as the snapshot."""
+    """Merge the feed's new files into the accounts at a location, which start as the snapshot."""
     store = AccountStore(spark, location)
     store.accounts.seed(load(spark, data_dir, "subscribers"))
-    store.catch_up(load(spark, data_dir, "subscriber_updates"), loads)
+    ledger = FileLedger(spark, child(location, "merged_files"), schema.SUBSCRIBER_UPDATES)
+    with ledger.new_rows(table_location(data_dir, "subscriber_updates")) as updates:
+        store.catch_up(updates, loads)
     return store.read()
 
 
@@ -193,9 +201,14 @@ def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_updates(spark, data_dir, new_run_folder(spark, "accounts"), loads=2)
 
 
+def fill_database(spark: SparkSession, data_dir: str, database: Database) -> None:
+    """Replace the database's ``subscribers`` and ``price_index`` tables."""
+    for table, key in (("subscribers", "customer_id"), ("price_index", "observation_date")):
+        database.replace_table(load(spark, data_dir, table), table, key)
+
+
 def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the accounts and the index in a relational database, and query the accounts back."""
     database = Database.from_environment(spark)
-    for table, key in (("subscribers", "customer_id"), ("price_index", "observation_date")):
-        database.replace_table(load(spark, data_dir, table), table, key)
+    fill_database(spark, data_dir, database)
     return database.query(spark, "SELECT * FROM subscribers")

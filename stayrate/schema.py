@@ -71,6 +71,7 @@ SUBSCRIBER_UPDATES = schema_of(
     total_charges=TEXT,
     churn=TEXT,
 )
+SUBSCRIBER_HISTORY = StructType([*schema_of(row_id=LONG, snapshot_date=DATE), *SUBSCRIBERS])
 CSV_LINES = schema_of(line_id=LONG, file_name=TEXT, line_no=LONG, line_text=TEXT)
 INDEX_RESPONSES = schema_of(
     fetch_id=LONG, series_id=TEXT, fetched_at=TIME, http_status=INT, body=TEXT

@@ -4,21 +4,27 @@ Every load goes to a folder of its own, and readers see only folders that Spark
 fully written. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayrate.functions.columns import ColumnOrName
 from stayrate.operators.changes import latest_per_key
-from stayrate.schema import LONG, schema_of
+from stayrate.schema import INT, LONG, TEXT, schema_of
 from stayrate.sources import storage
-from stayrate.sources.tables import read_parquet, write_parquet
+from stayrate.sources.tables import from_rows, read_parquet, write_parquet
 
-_BATCH, _FULL, _CHANGES = "batch-", "full-", "changes-"
-_LOAD = "load_no"
+KEY_BUCKETS = 4_096
+ID_RANGES = 32
+
+_BATCH, _FULL, _MERGED, _CHANGES = "batch-", "full-", "merged-", "changes-"
+_LOAD, _PART = "load_no", "part_no"
+_FILES = schema_of(path=TEXT, length=LONG, modified=LONG)
 
 
 @dataclass(frozen=True)
@@ -40,10 +46,19 @@ class BatchTable:
         earlier = self._batches(before=batch_id)
         if not earlier:
             return distinct
-        # Ids rise with time, so the batch's range lets Parquet skip most of the history.
+        # Ids rise with time, so the batch's ranges let Parquet skip most of the history. There are
+        # several, so that a few late rows do not draw in everything since their time.
         low, high = rows.agg(F.min(key), F.max(key)).first()
-        seen = self._read(earlier).select(key).where(F.col(key).between(low, high))
-        return distinct.join(seen, key, "left_anti")
+        cell = F.width_bucket(key, F.lit(low), F.lit(high), ID_RANGES)
+        ranges = rows.groupBy(cell).agg(F.min(key), F.max(key)).collect()
+        in_range = F.lit(False)
+        for _, first, last in ranges:
+            in_range |= F.col(key).between(first, last)
+        return distinct.join(self._read(earlier).select(key).where(in_range), key, "left_anti")
+
+    def next_id(self) -> int:
+        """The number after that of the newest batch."""
+        return max(self._batches(before=None), default=-1) + 1
 
     def read(self) -> DataFrame:
         """All stored batches."""
@@ -68,6 +83,25 @@ class BatchTable:
         return read_parquet(self.spark, self.columns, *map(self._folder, batch_ids))
 
 
+@dataclass(frozen=True)
+class FileLedger:
+    """Remembers which Parquet files of a growing table have been dealt with."""
+
+    spark: SparkSession
+    location: str
+    columns: StructType
+
+    @contextmanager
+    def new_rows(self, source: str) -> Iterator[DataFrame]:
+        """The rows of new and rewritten files, which count as dealt with once the block ends."""
+        ledger = BatchTable(self.spark, self.location, _FILES)
+        files = storage.list_files(self.spark, source).subtract(ledger.read()).collect()
+        literal_paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files)
+        yield read_parquet(self.spark, self.columns, *literal_paths)
+        if files:
+            ledger.append(from_rows(self.spark, _FILES, files), ledger.next_id())
+
+
 @dataclass(frozen=True)
 class TotalsTable:
     """Sums per key that each numbered batch moves exactly once."""
@@ -103,7 +137,11 @@ class KeyedTable:
     Taking a maximum does not care about repeats or arrival order, so a load can be replayed.
 
     A table under ``rewrite_bytes`` is rewritten by every load. A larger one gets only the load's
-    own rows, which readers merge in, until ``max_pending`` such loads are folded in together.
+    own rows, which readers merge in. ``max_pending`` such loads are folded into one, and into the
+    table only once they reach a quarter of its size, so rewriting keeps in step with what arrives.
+
+    Rows are stored in order of their part: their ``day`` if the key has one, or else a bucket of
+    the key. Looking up a batch's keys reads only the parts that it touches.
     """
 
     spark: SparkSession
@@ -113,17 +151,21 @@ class KeyedTable:
     order: Sequence[ColumnOrName]
     rewrite_bytes: int = 8 * 1024**2
     max_pending: int = 16
+    day: str | None = None
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows into the table. They may repeat keys."""
         folders, last_load = self._current()
         incoming = self._as_load(rows, last_load + 1)
-        stored_bytes = sum(storage.size_in_bytes(self.spark, folder) for folder in folders)
-        if stored_bytes <= self.rewrite_bytes or len(folders) > self.max_pending:
+        sizes = [storage.size_in_bytes(self.spark, folder) for folder in folders]
+        is_due = len(folders) > self.max_pending
+        if sum(sizes) <= self.rewrite_bytes or (is_due and 4 * sum(sizes[1:]) >= sizes[0]):
             incoming, prefix = self._scan(folders).unionByName(incoming), _FULL
+        elif is_due:
+            incoming, prefix = self._scan(folders[1:]).unionByName(incoming), _MERGED
         else:
             prefix = _CHANGES
-        write_parquet(self._winners(incoming), self._folder(prefix, last_load + 1))
+        self._write(self._winners(incoming), prefix, last_load + 1)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys, unless it has already been started.
@@ -132,7 +174,7 @@ class KeyedTable:
         """
         if not self._current()[0]:
             padded = read_parquet(self.spark, self.columns).unionByName(rows, True)
-            write_parquet(self._as_load(padded, 0), self._folder(_FULL, 0))
+            self._write(self._as_load(padded, 0), _FULL, 0)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -140,6 +182,10 @@ class KeyedTable:
         rows = self._scan(folders)
         return (self._winners(rows) if len(folders) > 1 else rows).drop(_LOAD)
 
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current row of each key that occurs in ``rows``."""
+        return self._winners(self._touched(self._current()[0], rows)).drop(_LOAD)
+
     def effect_of(self, rows: DataFrame) -> DataFrame:
         """What ``upsert(rows)`` would do to the keys it touches.
 
@@ -148,8 +194,7 @@ class KeyedTable:
         """
         folders, last_load = self._current()
         incoming = self._as_load(rows, last_load + 1)
-        keys = incoming.select(*self.key).distinct()
-        touched = self._scan(folders).join(keys, list(self.key), "left_semi")
+        touched = self._touched(folders, incoming)
         row, rank = F.struct(*self.columns.names), F.struct(*self.order, _LOAD)
         before = F.max_by(row, F.when(F.col(_LOAD) <= last_load, rank))
         return (
@@ -166,19 +211,19 @@ class KeyedTable:
         current, _ = self._current()
         folders = (
             self._folder(prefix, number)
-            for prefix in (_FULL, _CHANGES)
+            for prefix in (_FULL, _MERGED, _CHANGES)
             for number in self._loads(prefix)
         )
         return [folder for folder in folders if folder not in current]
 
     def _current(self) -> tuple[list[str], int]:
         """The folders that make up the table now, and the number of its last load."""
-        full = self._loads(_FULL)
-        if not full:
-            return [], 0
-        pending = [number for number in self._loads(_CHANGES) if number > full[-1]]
-        folders = [self._folder(_FULL, full[-1]), *(self._folder(_CHANGES, n) for n in pending)]
-        return folders, max(full + pending)
+        folders, last_load = [], -1
+        for prefix in (_FULL, _MERGED, _CHANGES):
+            newer = [number for number in self._loads(prefix) if number > last_load]
+            for last_load in newer if prefix == _CHANGES else newer[-1:]:
+                folders.append(self._folder(prefix, last_load))
+        return folders, max(last_load, 0)
 
     def _loads(self, prefix: str) -> list[int]:
         return storage.committed_numbers(self.spark, self.location, prefix)
@@ -189,9 +234,24 @@ class KeyedTable:
     def _as_load(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.to(self.columns).withColumn(_LOAD, F.lit(number).cast(LONG))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        columns = StructType([*self.columns, *schema_of(**{_LOAD: LONG})])
-        return read_parquet(self.spark, columns, *folders)
+    def _part(self) -> Column:
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(KEY_BUCKETS)).cast(INT)
+        return (F.unix_date(self.day) if self.day else bucket).alias(_PART)
+
+    def _write(self, rows: DataFrame, prefix: str, number: int) -> None:
+        in_parts = rows.select("*", self._part()).hint("rebalance", _PART)
+        write_parquet(in_parts.sortWithinPartitions(_PART), self._folder(prefix, number))
+
+    def _scan(self, folders: list[str], where: str = "true") -> DataFrame:
+        columns = StructType([*self.columns, *schema_of(**{_LOAD: LONG, _PART: INT})])
+        return read_parquet(self.spark, columns, *folders).where(where).drop(_PART)
+
+    def _touched(self, folders: list[str], rows: DataFrame) -> DataFrame:
+        """All stored versions of the rows' keys. Buckets and calendar days bound the parts."""
+        keys = rows.select(*self.key)
+        parts = keys.agg(F.collect_set(self._part())).first()[0]
+        in_parts = f"{_PART} IN ({', '.join(map(str, parts))})" if parts else "false"
+        return self._scan(folders, in_parts).join(keys.distinct(), list(self.key), "left_semi")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [*self.order, _LOAD])

@@ -11,9 +11,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMIT_MARKER = "_SUCCESS"
-_TABLE_FILES = "{part-,_,.}*"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -75,17 +75,43 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, path = _resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """``path, length, modified`` of the files that Spark would read there; none is opened."""
+    files = spark.read.format("binaryFile").load(location)
+    return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A short text that changes whenever a file at a location is added, changed or removed."""
+    return list_files(spark, location).agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0] or "none"
+
+
+def most_blocks(spark: SparkSession, location: str) -> int:
+    """An upper bound on the blocks that a scan of the location is split into."""
+    files, size = list_files(spark, location).agg(F.count("*"), F.sum("length")).first()
+    block_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return files + max((size or 0) // block_bytes, spark.sparkContext.defaultParallelism)
+
+
+def require_replaceable(spark: SparkSession, folder: str, partitioned_by: str = "") -> None:
     """Refuse to overwrite anything but an earlier table, so that a mistyped path costs nothing."""
     file_system, path = _resolve(spark, folder)
     if file_system.exists(path):
-        own_files = file_system.globStatus(path.suffix(f"/{_TABLE_FILES}"))
+        data = f"{partitioned_by}=" if partitioned_by else "part-"
+        own_files = file_system.globStatus(path.suffix(f"/{{{data},_,.}}*"))
         if len(own_files) < len(file_system.listStatus(path)):
             raise FileExistsError(f"{folder} holds more than a table's files; it is not replaced")
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stayrate import schema
 from stayrate.concurrency import side_by_side
-from stayrate.sources.storage import child, require_replaceable
+from stayrate.sources.storage import child, exists, require_replaceable
 
 TABLE_SCHEMAS = {
     "subscribers": schema.SUBSCRIBERS,
@@ -19,7 +19,10 @@ TABLE_SCHEMAS = {
     "price_index": schema.PRICE_INDEX,
     "risk_scores": schema.RISK_SCORES,
     "cv_scores": schema.CV_SCORES,
+    "subscriber_history": schema.SUBSCRIBER_HISTORY,
 }
+# Where staging leaves the accounts within its folder.
+STAGED_ACCOUNTS = "lines/status=staged"
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -27,9 +30,17 @@ def table_location(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table is read from. In a staging folder, the staged accounts are the subscribers."""
+    location, staged = table_location(data_dir, name), child(data_dir, STAGED_ACCOUNTS)
+    if name == "subscribers" and not exists(spark, location) and exists(spark, staged):
+        return staged
+    return location
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables in ``TABLE_SCHEMAS``."""
-    return read_parquet(spark, TABLE_SCHEMAS[name], table_location(data_dir, name))
+    return read_parquet(spark, TABLE_SCHEMAS[name], table_source(spark, data_dir, name))
 
 
 def read_parquet(spark: SparkSession, columns: StructType, *locations: str) -> DataFrame:
@@ -39,11 +50,11 @@ def read_parquet(spark: SparkSession, columns: StructType, *locations: str) -> D
     return spark.read.schema(columns).parquet(*locations)
 
 
-def write_parquet(frame: DataFrame, location: str) -> None:
+def write_parquet(frame: DataFrame, location: str, partition_by: str = "") -> None:
     """Replace the table at a location, and mark it as fully written."""
-    require_replaceable(frame.sparkSession, location)
+    require_replaceable(frame.sparkSession, location, partition_by)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(location, mode="overwrite")
+    writer.parquet(location, mode="overwrite", partitionBy=partition_by or None)
 
 
 def write_tables(spark: SparkSession, folder: str, **tables: Callable[[], DataFrame]) -> None:

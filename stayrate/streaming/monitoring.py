@@ -14,6 +14,7 @@ from stayrate.functions.measures import percent
 from stayrate.operators.changes import CHANGE_ORDER, is_usable
 from stayrate.schema import DATE, FLAG, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from stayrate.sources.incremental import BatchTable, KeyedTable, TotalsTable
+from stayrate.sources.storage import cached
 from stayrate.sources.tables import load
 from stayrate.streaming.job import StreamJob, replay
 
@@ -70,8 +71,9 @@ class ContractChurn(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The totals go first: they need the states as they were before this batch.
-        self._count(self.states.effect_of(batch), batch_id)
-        self.states.upsert(batch)
+        with cached(batch):
+            self._count(self.states.effect_of(batch), batch_id)
+            self.states.upsert(batch)
 
     def result(self) -> DataFrame:
         churn_pct = percent("churned", "accounts").alias("churn_pct")
@@ -107,7 +109,8 @@ class DailyCancellations(StreamJob):
     def day_ends(self) -> KeyedTable:
         """Each account's last change of each day."""
         columns, key = schema_of(change_date=DATE, **_STATE), ["change_date", "customer_id"]
-        return KeyedTable(self.spark, self.path("day_ends"), columns, key, CHANGE_ORDER)
+        location = self.path("day_ends")
+        return KeyedTable(self.spark, location, columns, key, CHANGE_ORDER, day="change_date")
 
     @cached_property
     def days(self) -> TotalsTable:
@@ -131,7 +134,8 @@ class DailyCancellations(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.counted.append(self.counted.unseen(batch, "update_id", batch_id), batch_id)
+        with cached(batch):
+            self.counted.append(self.counted.unseen(batch, "update_id", batch_id), batch_id)
         fresh = self.counted.read_batch(batch_id)
         updates = fresh.select(
             "change_date",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayrate.functions.labels import is_active
+from stayrate.functions.labels import is_active, is_flagged
 from stayrate.models.churn_model import ChurnModel
 from stayrate.operators import campaigns, features
 from stayrate.operators.changes import CHANGE_ORDER, is_usable, latest_per_key
@@ -19,13 +19,14 @@ from stayrate.schema import (
     FLAG,
     LONG,
     MONEY,
+    RISK_SCORES,
     TEXT,
     TIME,
     schema_of,
 )
 from stayrate.sources.incremental import BatchTable, KeyedTable
-from stayrate.sources.storage import new_run_folder
-from stayrate.sources.tables import load
+from stayrate.sources.storage import cached, fingerprint, new_run_folder
+from stayrate.sources.tables import load, table_location
 from stayrate.streaming.job import StreamJob, replay
 
 
@@ -47,8 +48,10 @@ class FeatureEnrichment(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         index = load(self.spark, self.data_dir, "price_index")
-        fresh = self.enriched.unseen(batch, "update_id", batch_id)
-        self.enriched.append(features.with_features(fresh, index, self.contract_means), batch_id)
+        with cached(batch):
+            fresh = self.enriched.unseen(batch, "update_id", batch_id)
+            enriched = features.with_features(fresh, index, self.contract_means)
+            self.enriched.append(enriched, batch_id)
 
     def result(self) -> DataFrame:
         return self.enriched.read().select("update_id", "customer_id", *DERIVED_FEATURES)
@@ -66,14 +69,24 @@ class CampaignOffers(StreamJob):
         earliest = [F.bitwise_not("update_id")]
         return KeyedTable(self.spark, self.path("offers"), columns, ["customer_id"], earliest)
 
+    @cached_property
+    def risky(self) -> KeyedTable:
+        """The scores high enough for an offer, as they had been delivered when the job started."""
+        delivery = fingerprint(self.spark, table_location(self.data_dir, "risk_scores"))
+        location = self.path(f"risky-{delivery}")
+        return KeyedTable(self.spark, location, RISK_SCORES, ["customer_id"], order=[])
+
+    def set_up(self) -> None:
+        scores = load(self.spark, self.data_dir, "risk_scores")
+        self.risky.seed(scores.where(is_flagged(cut=campaigns.DEFAULT_OFFER.min_score)))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return campaigns.worth_keeping(stream).select("customer_id", "update_id", "monthly_charges")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # One change per account goes into the join, however many a busy account sends.
-        first = latest_per_key(batch, self.offers.key, self.offers.order)
-        scores = load(self.spark, self.data_dir, "risk_scores")
-        self.offers.upsert(campaigns.price_offers(first, scores))
+        with cached(latest_per_key(batch, self.offers.key, self.offers.order)) as first:
+            self.offers.upsert(campaigns.price_offers(first, self.risky.look_up(first)))
 
     def result(self) -> DataFrame:
         return self.offers.read()

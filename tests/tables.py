@@ -145,6 +145,7 @@ def awkward() -> dict[str, list[dict]]:
             *({"customer_id": key, "score": _score(rng)} for key in [*ids[5:], "NEW-1", "nobody"]),
         ],
         "cv_scores": _awkward_predictions(rng, accounts),
+        "subscriber_history": _awkward_history(rng, oddities),
     }
 
 
@@ -180,6 +181,20 @@ def _awkward_updates(rng: random.Random, ids: list[str], oddities: list[dict]) -
     return updates
 
 
+def _awkward_history(rng: random.Random, oddities: list[dict]) -> list[dict]:
+    days = ["2021-03-01", "2021-06-04", "2021-09-01", "2021-12-01", "2022-01-01", "2023-01-01"]
+    rows = [
+        account(rng.choice([None, "HOT", *(f"H-{n}" for n in range(60))]), **_attributes(rng))
+        | {"snapshot_date": dt.date.fromisoformat(day), "tenure": rng.randrange(24)}
+        | rng.choice([{}, {}, {}, rng.choice(oddities)])
+        for day in [*days, "2023-03-01", "2023-09-01"]
+        for _ in range(110)
+    ]
+    rows.append(account(None, snapshot_date=dt.date(2023, 6, 1)))
+    rng.shuffle(rows)
+    return [row | {"row_id": number} for number, row in enumerate(rows)]
+
+
 def _awkward_lines() -> list[dict]:
     odd_fields = {
         "payment_method": ['"a, ""b"""', '""', '"NA"', " NA ", "na", "\tx", '" x "', '""""', '"x'],
@@ -188,7 +203,8 @@ def _awkward_lines() -> list[dict]:
         "monthly_charges": ["1.005", "-1.005", "1e2", "$5", '"5,5"', "9999999999.995", "."],
         "total_charges": ["n/a", " "],
         "customer_id": ["", "#1"],
-        "churn": ["", "No,extra"],
+        "churn": ["", "No,extra", f"No\uffff{csv_line()}", "No"],
+        "gender": ["a\uffffb", "plain", '"\uffff, \ufffe1\ufffe"', "\ufffe0"],
     }
     odd = [csv_line(**{name: text}) for name, texts in odd_fields.items() for text in texts]
     both_bad = csv_line(tenure="x", monthly_charges="y")
@@ -208,6 +224,7 @@ def _awkward_responses() -> list[dict]:
     )
     mixed = '{"observations": [null, 5, {"date": "2023-08-01", "value": 7.25}, {"value": "1"}]}'
     broken = [good[:-1], good[:40], good + good, f"[{good}]", good.replace('"', "'"), "", "null"]
+    broken += [f'{good},"x":1', f'{good},"seal":1}}', f'{good},"body":{good}']
     without_rows = ['{"observations": []}', '{"observations": {}}', '{"notice": "x"}', None]
     return [
         response(1, 1, json.dumps(json.loads(good), indent=2)),

@@ -1,6 +1,7 @@
 """Every stream ends with the batch answer, also when it is stopped in the middle of a batch."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -36,6 +37,15 @@ def land(folder, source: str, *batches: list[dict]) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["rewritten", "appended"])
+def small_and_large_tables(request, monkeypatch) -> None:
+    """Runs a test again with its keyed tables taking loads as those of a cluster would."""
+    if request.param == "appended":
+        large = partial(incremental.KeyedTable, rewrite_bytes=0, max_pending=2)
+        for module in (monitoring, retention, staging):
+            monkeypatch.setattr(module, "KeyedTable", large)
+
+
 def stop_after(monkeypatch, writes: int) -> None:
     """Makes the job fail once, right after it has completed this many writes."""
     write, done = incremental.write_parquet, []
@@ -79,6 +89,7 @@ def test_replaying_the_supplied_tables(spark, small_dir, query, sql):
     ],
     ids=lambda value: "" if isinstance(value, str) else None,
 )
+@pytest.mark.usefixtures("small_and_large_tables")
 def test_resuming_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch, job_type, sql, writes):
     rows = tables.awkward()[job_type.source]
     landing = land(tmp_path / "landing", job_type.source, rows[::2], rows[1::2])
