@@ -23,7 +23,8 @@ def backfill_hit_lists(
 ) -> DataFrame:
     """Write each morning's list under ``run_date=<date>``, and return the daily turnover.
 
-    The dates from ``first`` to ``last`` are replaced, and all others are left alone.
+    The dates from ``first`` to ``last`` are replaced, and all others are left alone. A stored list
+    is the same whatever range it was written in; the turnover starts from an empty list.
     """
     if first > last:
         raise ValueError(f"the first date, {first}, lies after the last, {last}")
@@ -31,12 +32,13 @@ def backfill_hit_lists(
         load(spark, data_dir, name) for name in ("subscribers", "subscriber_updates", "risk_scores")
     )
     lists = materialize(hit_lists.listed_accounts(*tables, first, last))
-    writer = lists.drop("leaves").write.option("partitionOverwriteMode", "dynamic")
+    listed = lists.drop("entered", "leaves")
+    writer = listed.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(location, mode="overwrite", partitionBy="run_date")
 
     # A dynamic overwrite skips dates without rows, where an older list would live on.
     summary = materialize(hit_lists.turnover(lists, first, last))
-    no_accounts = from_rows(spark, lists.drop("leaves", "run_date").schema)
+    no_accounts = from_rows(spark, listed.drop("run_date").schema)
     for day in summary.where(F.col("listed") == 0).collect():
         write_parquet(no_accounts, child(location, f"run_date={day.run_date}"))
     return summary

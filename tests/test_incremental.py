@@ -2,12 +2,13 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
 from stayrate.plans import campaigns, ingestion, ingestion_sql
-from stayrate.schema import INT, LONG, TEXT, schema_of
-from stayrate.sources.incremental import BatchTable, KeyedTable, TotalsTable
+from stayrate.schema import INT, LONG, SUBSCRIBERS, TEXT, schema_of
+from stayrate.sources.incremental import BatchTable, FileLedger, KeyedTable, TotalsTable
 from stayrate.sources.tables import from_rows, load
 from tests import tables
 from tests.comparing import assert_matches_sql, assert_rows
@@ -46,6 +47,37 @@ def test_a_large_table_is_rewritten_only_now_and_then(spark, tmp_path):
     assert set(table.superseded()) == {str(tmp_path / name) for name in older}
 
 
+def test_small_loads_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = keyed(spark, tmp_path, rewrite_bytes=0, max_pending=2)
+    table.seed(spark.range(20_000).selectExpr("md5(string(id)) AS key"))
+    for version in range(6):
+        table.upsert(from_rows(spark, VERSIONS, [("a", version, "x"), (f"b{version}", 0, "x")]))
+    current = set(map(str, tmp_path.iterdir())) - set(table.superseded())
+    assert current == {str(tmp_path / name) for name in ("full-0", "merged-5", "changes-6")}
+    changed = table.read().dropna().drop("value")
+    assert_rows(changed, [("a", 5), *((f"b{version}", 0) for version in range(6))])
+
+
+def test_a_small_batch_reads_only_its_parts_of_the_table(spark, tmp_path, capsys):
+    table = keyed(spark, tmp_path)
+    table.seed(spark.range(1_000).selectExpr("string(id) AS key"))
+    batch = from_rows(spark, VERSIONS, [("7", 1, "x"), ("unknown", 1, "x")])
+    table.effect_of(batch).explain()
+    assert re.search(r"PushedFilters: \[In\(part_no, \[\d+,\d+\]\)", capsys.readouterr().out)
+    assert_rows(table.look_up(batch), [("7", None, None)])
+
+
+def test_a_file_is_offered_until_it_has_been_dealt_with(spark, tmp_path):
+    ledger, feed = FileLedger(spark, str(tmp_path / "ledger"), SUBSCRIBERS), tmp_path / "feed"
+    tables.write_file(feed / "1.parquet", "subscribers", [account("A")])
+    with pytest.raises(InterruptedError), ledger.new_rows(str(feed)):
+        raise InterruptedError
+    for name, expected in [("2", "AB"), ("3", "B")]:
+        tables.write_file(feed / f"{name}.parquet", "subscribers", [account("B")])
+        with ledger.new_rows(str(feed)) as rows:
+            assert_rows(rows.select("customer_id"), zip(expected))
+
+
 def test_a_half_written_load_is_ignored_and_then_replaced(spark, tmp_path):
     table = keyed(spark, tmp_path)
     table.seed(from_rows(spark, VERSIONS, [("a", 1, "first")]).drop("version"))
@@ -118,3 +150,13 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
     backfill("after", 2, 3, [update(1, "A", hour=26, churn="Yes")])
     lists = spark.read.parquet(str(tmp_path / "lists"))
     assert sorted(row.run_date.day for row in lists.collect()) == [1, 2, 4]
+
+
+def test_a_partial_backfill_writes_the_same_rows_as_a_full_one(spark, small_dir, tmp_path):
+    def rows_after(first: int, last: int) -> list:
+        days = dt.date(2024, 1, first), dt.date(2024, 1, last)
+        campaigns.backfill_hit_lists(spark, small_dir, *days, str(tmp_path))
+        return spark.read.parquet(str(tmp_path)).collect()
+
+    full = rows_after(8, 13)
+    assert_rows(rows_after(10, 12), full)
