@@ -14,7 +14,7 @@ from stayrate.schema import MONEY
 _WHOLE = r"^[+-]?[0-9]++\z"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"^{_MANTISSA}\z"
-_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
+NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -30,7 +30,7 @@ def is_whole(text: Column) -> Column:
 
 def is_number(text: Column) -> Column:
     """ASCII digits with an optional sign, point and exponent."""
-    return text.rlike(_NUMBER)
+    return text.rlike(NUMBER)
 
 
 def to_decimal(text: Column, data_type: DecimalType) -> Column:

@@ -1,7 +1,7 @@
 """Engineered account features: the bill against its peers, and prices at signup."""
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -51,10 +51,14 @@ def classify_totals(accounts: DataFrame) -> DataFrame:
     )
 
 
-def contract_means(accounts: DataFrame) -> Lookup:
-    """The mean bill of every contract. Accounts without a contract form one group."""
-    mean = exact_mean("monthly_charges").alias("avg_contract_monthly")
-    return Lookup.of(accounts.groupBy("contract").agg(mean), "contract")
+def contract_means(accounts: DataFrame, peers: str = "contract", live: bool = False) -> Lookup:
+    """The mean bill of every group of peers. Accounts without a contract form one group.
+
+    The means are computed once, unless they are ``live`` and so follow the accounts.
+    """
+    means = accounts.groupBy(peers).agg(exact_mean("monthly_charges").alias("avg_contract_monthly"))
+    measured = Lookup.of(means, peers)
+    return replace(measured, table=means) if live else measured
 
 
 def with_peer_deviation(accounts: DataFrame, means: Lookup) -> DataFrame:
@@ -63,7 +67,7 @@ def with_peer_deviation(accounts: DataFrame, means: Lookup) -> DataFrame:
     return means.attach(accounts).withColumn("charge_diff_from_avg", deviation)
 
 
-def _index_by_tenure(price_index: DataFrame, anchor: Anchor) -> DataFrame:
+def index_by_tenure(price_index: DataFrame, anchor: Anchor) -> DataFrame:
     """The index keyed by tenure, so that accounts need no date arithmetic to find their month.
 
     It has one row per calendar month, at most 119,988 in all, and is safe to broadcast. A month
@@ -86,7 +90,7 @@ def with_signup_index(
 ) -> DataFrame:
     """Add the index of exactly the signup month, and its rise since in index points."""
     increase = (F.lit(anchor.index_level) - F.col("cpi_at_signup")).cast(INDEX_CHANGE)
-    return accounts.join(_index_by_tenure(price_index, anchor), "tenure", "left").select(
+    return accounts.join(index_by_tenure(price_index, anchor), "tenure", "left").select(
         *accounts.columns, "cpi_at_signup", increase.alias("inflation_point_increase")
     )
 
@@ -100,7 +104,7 @@ def index_gaps(
         F.count_if(is_churned()).alias("churned"),
         mrr().alias("mrr"),
     )
-    months = _index_by_tenure(price_index, anchor).withColumn("listed", F.lit(True))
+    months = index_by_tenure(price_index, anchor).withColumn("listed", F.lit(True))
     reason = (
         F.when(F.isnull("tenure"), "no_tenure")
         .when(F.isnull("listed"), "month_absent")
@@ -122,10 +126,10 @@ def with_features(
 
 
 def feature_table(
-    accounts: DataFrame, price_index: DataFrame, anchor: Anchor = DEFAULT_ANCHOR
+    accounts: DataFrame, price_index: DataFrame, anchor: Anchor = DEFAULT_ANCHOR, live: bool = False
 ) -> DataFrame:
     """The 25 columns that analysis and modelling start from, one row per account."""
-    enriched = with_features(accounts, price_index, contract_means(accounts), anchor)
+    enriched = with_features(accounts, price_index, contract_means(accounts, live=live), anchor)
     return enriched.select(*FEATURES.names)
 
 

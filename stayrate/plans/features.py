@@ -32,14 +32,15 @@ def publish(
 ) -> DataFrame:
     """Publish the feature table as a view, in place of any older one, and read it by name.
 
-    Totals that are neither blank nor a number become null. They are counted in the log and
-    listed in a second view, ``<name>_malformed_totals``.
+    The view lasts as long as the session, and its means always agree with its rows. Totals that
+    are neither blank nor a number become null. They are counted in the log and listed in a second
+    view, ``<name>_malformed_totals``.
     """
     malformed = features.classify_totals(accounts).where(F.col("status") == "malformed")
     malformed.createOrReplaceTempView(f"{name}_malformed_totals")
     if count := malformed.count():
         _log.warning("%d lifetime totals are not numbers; see %s_malformed_totals", count, name)
-    features.feature_table(accounts, price_index, anchor).createOrReplaceTempView(name)
+    features.feature_table(accounts, price_index, anchor, live=True).createOrReplaceTempView(name)
     return accounts.sparkSession.table(name)
 
 

@@ -11,8 +11,9 @@ import pytest
 from stayrate.operators import features, price_index
 from stayrate.plans import ingestion
 from stayrate.plans.features import publish
+from stayrate.plans.sharing import SharedFeatures
 from stayrate.schema import FEATURES, PRICE_INDEX
-from stayrate.sources import account_csv, landing, storage
+from stayrate.sources import account_csv, catalog, landing, storage
 from stayrate.sources.csv_files import read_csv, write_csv
 from stayrate.sources.database import Database
 from stayrate.sources.tables import write_parquet
@@ -58,7 +59,9 @@ def test_a_csv_that_breaks_its_schema_stops_the_job(spark, tmp_path, text):
         read_csv(spark, PRICE_INDEX, str(tmp_path)).collect()
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, settings, tmp_path):
+@pytest.mark.parametrize("max_broadcast_blocks", [1_000, 0])
+@pytest.mark.usefixtures("like_a_cluster")
+def test_lines_keep_their_numbers_in_a_split_file(spark, settings, tmp_path, max_broadcast_blocks):
     settings("spark.sql.files.maxPartitionBytes", "3000")
     settings("spark.sql.files.openCostInBytes", "0")
     files = {
@@ -68,7 +71,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, settings, tmp_path
     }
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
-    found = landing.account_lines(spark, str(tmp_path)).collect()
+    found = account_csv.read_lines(spark, str(tmp_path), max_broadcast_blocks).collect()
     assert len({row.line_id for row in found}) == len(found)
     assert_rows(
         [(os.path.basename(row.file_name), row.line_no, row.line_text) for row in found],
@@ -128,6 +131,22 @@ def test_publishing_replaces_an_older_view_and_reports_bad_totals(spark, caplog)
     assert "1 lifetime totals are not numbers" in caplog.text
 
 
+def test_the_means_of_both_kinds_of_view_follow_their_rows(spark, tmp_path):
+    def billed(amount: int):
+        return table(spark, "subscribers", [account(str(amount), monthly_charges=Decimal(amount))])
+
+    shared = SharedFeatures("followed", "features")
+    catalog.create_namespace(spark, "followed", str(tmp_path))
+    spark.sql("CREATE VIEW followed.features AS SELECT 1 AS older_column")
+    shared.publish(billed(10), table(spark, "price_index", []), str(tmp_path))
+    publish(spark.table("followed.subscribers"), spark.table("followed.price_index"), "own")
+
+    billed(90).write.insertInto("followed.subscribers")
+    for view in (shared.read(spark.newSession()), spark.table("own")):
+        means = view.select("customer_id", "avg_contract_monthly")
+        assert_rows(means, [("10", 50.0), ("90", 50.0)])
+
+
 def test_a_repeated_index_month_stops_the_job(spark):
     index = table(spark, "price_index", tables.index_months(2) + tables.index_months(1))
     with pytest.raises(ValueError, match="repeats the month 2024-01-01"):
