@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrate.functions.labels import DECISION_CUT, is_active, is_churned, is_flagged
-from stayrate.functions.measures import mrr
+from stayrate.functions.measures import ceil_share, mrr
 from stayrate.functions.parsing import lifetime_total
 from stayrate.operators.distributions import SKETCH_ACCURACY
 from stayrate.operators.evaluation import is_evaluable, join_scores, totals_at_every_cut
-from stayrate.operators.ordering import running_totals
+from stayrate.operators.ordering import ranked_values, running_totals
 from stayrate.schema import MONEY, MONEY_TOTAL
 from stayrate.sources.storage import materialize
 
@@ -96,16 +96,24 @@ def most_profitable_cut(scored: DataFrame, offer: Offer = DEFAULT_OFFER) -> Data
 
 
 def riskiest_share(scored: DataFrame, share: Fraction = QUARTER) -> DataFrame:
-    """The first ceil(n * share) accounts by score, then id, ranked and with running revenue."""
+    """The first ceil(n * share) accounts by score, then id, ranked and with running revenue.
+
+    The exact lowest score among them is found from tallies, and only rows that reach it are sorted.
+    """
+    rows = materialize(scored.select("customer_id", "score", "monthly_charges"))
+    wanted = ceil_share(F.col("position_total"), share)
+    size, min_score = (
+        ranked_values(rows, "score")
+        .where(F.col("position") > F.col("position_total") - wanted)
+        .agg(F.max(wanted), F.min("score"))
+        .first()
+    )
     ranked = running_totals(
-        scored.select("customer_id", "score", "monthly_charges"),
+        rows.where(F.col("score") >= min_score),
         [F.desc("score"), "customer_id"],
         {"risk_rank": F.lit(1), "running_mrr": F.coalesce("monthly_charges", F.lit(0))},
     )
-    ahead = F.col("risk_rank") - 1
-    return ranked.where(
-        ahead * share.denominator < F.col("risk_rank_total") * share.numerator
-    ).select(
+    return ranked.where(F.col("risk_rank") <= size).select(
         "customer_id",
         "risk_rank",
         "score",

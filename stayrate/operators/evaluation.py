@@ -165,11 +165,14 @@ def sketched_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def totals_at_every_cut(scored: DataFrame, also: Mapping[str, Column] | None = None) -> DataFrame:
+def totals_at_every_cut(
+    scored: DataFrame, also: Mapping[str, Column] | None = None, with_origin: bool = False
+) -> DataFrame:
     """One row per distinct ``min_score``, counting the accounts that score at least as much.
 
     ``tp`` and ``fp`` are the churned and the retained among them, ``point_no`` counts the cuts
     from the highest, and ``also`` names further aggregates to accumulate. Each has a ``_total``.
+    The origin is a point 0 without a score, at which nobody is flagged.
     """
     aggregates = {"tp": F.count_if(is_churned()), "fp": F.count_if(is_active())} | dict(also or {})
     tallies = (
@@ -177,19 +180,18 @@ def totals_at_every_cut(scored: DataFrame, also: Mapping[str, Column] | None = N
         .groupBy(F.col("score").alias("min_score"))
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    amounts = {"point_no": F.lit(1)} | {name: F.col(name) for name in aggregates}
-    return ordering.running_totals(tallies, [F.desc("min_score")], amounts)
+    if with_origin:
+        nobody = [F.lit(0).alias(name) for name in aggregates]
+        origin = scored.sparkSession.range(1, numPartitions=1).select(nobody)
+        tallies = tallies.unionByName(origin, allowMissingColumns=True)
+    amounts = {name: F.col(name) for name in aggregates}
+    amounts["point_no"] = F.isnotnull("min_score").cast("int")
+    return ordering.running_totals(tallies, [F.desc_nulls_first("min_score")], amounts)
 
 
 def roc_points(scored: DataFrame) -> DataFrame:
     """The whole ROC curve: the origin, then a point at every distinct score."""
-    cuts = totals_at_every_cut(scored)
-    zero = F.lit(0).cast("long")
-    origin = cuts.agg(
-        *(zero.alias(name) for name in ("point_no", "tp", "fp")),
-        *(F.max(name).alias(name) for name in ("tp_total", "fp_total")),
-    )
-    return cuts.unionByName(origin, allowMissingColumns=True).select(
+    return totals_at_every_cut(scored, with_origin=True).select(
         "point_no",
         "min_score",
         "tp",

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stayrate.operators import campaigns as campaign_operators
 from stayrate.plans import (
     campaigns,
     evaluation,
@@ -38,10 +39,11 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "LessThanOrEqual(score,1.0)" in plan
 
 
-def test_the_feature_view_shuffles_the_index_but_never_the_accounts(plan_of):
+def test_the_feature_view_shuffles_partial_sums_but_never_the_accounts(plan_of):
     plan = plan_of(features.feature_view)
     assert plan.count("BroadcastHashJoin") == 2
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_groupingexpression"]
+    shuffled = re.findall(r"Exchange hashpartitioning\((\w+).*\n.*functions=\[partial_", plan)
+    assert shuffled == ["contract", "_groupingexpression"] and plan.count("hashpartitioning") == 2
 
 
 @pytest.mark.parametrize(
@@ -71,6 +73,23 @@ def test_shares_of_a_total_scan_the_accounts_once(plan_of, query):
     assert plan_of(query).count("FileScan") == 1
 
 
+def test_the_roc_curve_runs_its_window_once(plan_of):
+    plan = plan_of(evaluation.roc_curve)
+    assert len(re.findall(r"Sort \[.*min_score", plan)) == 1 and "Union" not in plan
+
+
+def test_only_the_accounts_that_reach_the_cut_are_ranked(spark, small_dir, monkeypatch):
+    sorted_scores, running_totals = [], campaign_operators.running_totals
+
+    def recording(rows, *arguments):
+        sorted_scores.extend(row.score for row in rows.collect())
+        return running_totals(rows, *arguments)
+
+    monkeypatch.setattr(campaign_operators, "running_totals", recording)
+    quartile = campaigns.top_risk_quartile(spark, small_dir).collect()
+    assert min(sorted_scores) == min(row.score for row in quartile)
+
+
 def test_a_line_is_parsed_once_in_code_short_enough_to_compile(plan_of):
     assert plan_of(ingestion.csv_rejected_lines).count("from_csv") == 1
     code = plan_of(ingestion.csv_rejected_lines, "codegen")
