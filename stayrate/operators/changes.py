@@ -33,10 +33,3 @@ def is_usable() -> Column:
 def arrived_before(moment: dt.datetime) -> Column:
     """The change was known strictly before a moment on the feed's own clock."""
     return F.col("arrived_at") < F.lit(moment.isoformat()).cast(TIME)
-
-
-def accounts_as_of(accounts: DataFrame, updates: DataFrame, moment: dt.datetime) -> DataFrame:
-    """Every account as it was known at a moment, with the ``update_id`` that made it so."""
-    known = updates.where(is_usable() & arrived_before(moment)).drop("arrived_at")
-    versions = accounts.unionByName(known, allowMissingColumns=True)
-    return latest_per_key(versions, ["customer_id"], CHANGE_ORDER).drop("changed_at")

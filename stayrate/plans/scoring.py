@@ -1,19 +1,31 @@
 """Scoring with a saved model: every night, and whenever a list of accounts is delivered."""
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrate.functions.labels import is_active, is_flagged
 from stayrate.models.churn_model import ChurnModel
+from stayrate.models.offers import price_annual_offers
 from stayrate.operators import changes
+from stayrate.plans.ingestion import AccountStore
 from stayrate.plans.training import train
-from stayrate.schema import DATE, DOUBLE, FLAG, LONG, TEXT, schema_of
-from stayrate.sources import account_csv
-from stayrate.sources.incremental import KeyedTable
+from stayrate.schema import DATE, DOUBLE, FLAG, LONG, SUBSCRIBER_UPDATES, TEXT, schema_of
+from stayrate.sources import account_csv, storage
+from stayrate.sources.incremental import FileLedger, KeyedTable
 from stayrate.sources.storage import child, new_run_folder
-from stayrate.sources.tables import load, read_parquet, stored, write_parquet
+from stayrate.sources.tables import (
+    from_rows,
+    load,
+    read_parquet,
+    stored,
+    table_location,
+    table_source,
+    write_parquet,
+)
 
 RESCORE_DATES = (dt.date(2024, 1, 15), dt.date(2024, 1, 16))
 
@@ -33,10 +45,47 @@ def score_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.select(*NIGHTLY_SCORES.names)
 
 
-def newest_scores(spark: SparkSession, folder: str) -> KeyedTable:
+def _newest_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The row loaded last stands. One without a date says that the account's score is withdrawn."""
+    return KeyedTable(spark, child(folder, "newest"), NIGHTLY_SCORES, ["customer_id"], order=[])
+
+
+def newest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's score from the last night on which it was active."""
-    location = child(folder, "newest")
-    return KeyedTable(spark, location, NIGHTLY_SCORES, ["customer_id"], ["run_date"])
+    return _newest_table(spark, folder).read().where(F.isnotnull("run_date"))
+
+
+def accounts_at(spark: SparkSession, data_dir: str, moment: dt.datetime, folder: str) -> DataFrame:
+    """Every account as it was known at a moment, with the ``update_id`` that made it so.
+
+    The accounts are carried forward in ``folder``, and take only the changes that have arrived or
+    been stored since. They are built anew for a moment that is not later than the last, for a new
+    snapshot, and after a stop, so a rerun always sees the inputs as they are now.
+    """
+    snapshot = storage.fingerprint(spark, table_source(spark, data_dir, "subscribers"))
+    marker = child(folder, "carried.json")
+    noted = storage.read_text(spark, marker) if storage.exists(spark, marker) else ""
+    carried = json.loads(noted or "{}")
+    if carried.get("snapshot") != snapshot or carried["until"] >= moment.isoformat():
+        carried = {"snapshot": snapshot, "name": uuid.uuid4().hex}
+    storage.write_text(spark, marker, "")
+
+    location, feed = child(folder, carried["name"]), table_location(data_dir, "subscriber_updates")
+    store = AccountStore(spark, location)
+    store.accounts.seed(load(spark, data_dir, "subscribers").dropna(subset="customer_id"))
+    if storage.exists(spark, feed):
+        ledger = FileLedger(spark, child(location, "merged_files"), SUBSCRIBER_UPDATES)
+        with ledger.new_rows(feed) as updates:
+            if "until" in carried:
+                was_known = changes.arrived_before(dt.datetime.fromisoformat(carried["until"]))
+                waiting = load(spark, data_dir, "subscriber_updates").where(~was_known)
+                updates = updates.union(waiting)
+            is_known = changes.is_usable() & changes.arrived_before(moment)
+            store.accounts.upsert(updates.where(is_known))
+    else:
+        store.accounts.upsert(from_rows(spark, SUBSCRIBER_UPDATES))
+    storage.write_text(spark, marker, json.dumps(carried | {"until": moment.isoformat()}))
+    return store.read()
 
 
 def rescore(
@@ -44,23 +93,29 @@ def rescore(
 ) -> None:
     """Score the accounts known to be active at a date's nightly run.
 
-    Running a date again replaces only that date, and running an old date never displaces an
-    account's newer score.
+    Running a date again replaces only that date, and withdraws the scores that it no longer holds.
+    Running an old date never displaces an account's newer score.
     """
     model = ChurnModel.load(spark, model_location)
-    accounts = changes.accounts_as_of(
-        load(spark, data_dir, "subscribers"),
-        load(spark, data_dir, "subscriber_updates"),
-        dt.datetime.combine(run_date, changes.NIGHTLY_RUN),
-    )
+    moment = dt.datetime.combine(run_date, changes.NIGHTLY_RUN)
+    accounts = accounts_at(spark, data_dir, moment, child(folder, "accounts"))
     scores = model.score_accounts(accounts.where(is_active()), load(spark, data_dir, "price_index"))
     on_hit_list = is_flagged("churn_risk_score").eqNullSafe(True).alias("on_hit_list")
+
+    history, name = child(folder, "history"), f"run_date={run_date}"
+    is_new_night = all(earlier < name for earlier in storage.names_in(spark, history))
     night = stored(
         scores.select("customer_id", "update_id", "scored", "churn_risk_score", on_hit_list),
-        child(folder, "history", f"run_date={run_date}"),
+        child(history, name),
     )
-    dated = night.withColumn("run_date", F.lit(run_date.isoformat()).cast(DATE))
-    newest_scores(spark, folder).upsert(dated)
+    date, newest = F.lit(run_date.isoformat()).cast(DATE), _newest_table(spark, folder)
+    if is_new_night:
+        newest.upsert(night.withColumn("run_date", date))
+        return
+    key = ["customer_id"]
+    affected = newest.read().where(F.col("run_date") == date).select(key).union(night.select(key))
+    nights = affected.distinct().join(score_history(spark, folder), key, "left")
+    newest.upsert(changes.latest_per_key(nights, key, ["run_date"]))
 
 
 def score_lists(
@@ -68,7 +123,7 @@ def score_lists(
 ) -> DataFrame:
     """Write delivered CSV lines as ``scored_lists`` and ``rejected_lines``; return the first."""
     model = ChurnModel.load(lines.sparkSession, model_location)
-    checked = account_csv.check_lines(lines)
+    checked = stored(account_csv.check_lines(lines), new_run_folder(lines.sparkSession, "lines"))
     write_parquet(account_csv.rejected(checked), child(folder, "rejected_lines"))
     scores = model.score_accounts(
         account_csv.accepted(checked, "line_id", "file_name", "line_no"), price_index
@@ -96,3 +151,11 @@ def score_uploaded_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     train(spark, data_dir, model_location)
     lines, index = load(spark, data_dir, "subscriber_csv"), load(spark, data_dir, "price_index")
     return score_lists(lines, index, model_location, folder).drop("file_name", "line_no")
+
+
+def annual_contract_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a discounted yearly contract would gain on each active month-to-month account."""
+    model_location = new_run_folder(spark, "model")
+    train(spark, data_dir, model_location)
+    accounts, index = load(spark, data_dir, "subscribers"), load(spark, data_dir, "price_index")
+    return price_annual_offers(ChurnModel.load(spark, model_location), accounts, index)
