@@ -113,20 +113,30 @@ def _summed_curvature(cells: DataFrame, names: list[str]) -> Callable[[np.ndarra
 
 
 def odds_ratios(accounts: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-    """Coefficients and odds ratios of an intercept and the terms, in the terms' own units.
+    """Coefficients, odds ratios and Wald tests of an intercept and the terms, in their own units.
 
-    Both are null in every row if the likelihood has no unique finite maximum.
+    All are null in every row if the likelihood has no unique finite maximum.
     """
     names = ["intercept", *terms]
     cells = materialize(_cells(accounts, terms)).withColumn("intercept", F.lit(1.0))
     class_sizes = [size or 0 for size in cells.agg(F.sum("yes"), F.sum("no")).first()]
     estimate = maximize(_summed_curvature(cells, names), len(names)) if all(class_sizes) else None
-    coefficients = estimate.coefficients.tolist() if estimate else [None] * len(names)
-    return from_rows(
+    found = [(None, None)] * len(names)
+    if estimate:
+        found = zip(estimate.coefficients.tolist(), estimate.std_errors.tolist())
+    fitted = from_rows(
         accounts.sparkSession,
-        schema_of(term=TEXT, accounts=LONG, coefficient=DOUBLE),
-        [(name, sum(class_sizes), value) for name, value in zip(names, coefficients)],
-    ).withColumn("odds_ratio", F.exp("coefficient"))
+        schema_of(term=TEXT, accounts=LONG, coefficient=DOUBLE, std_error=DOUBLE),
+        [(name, sum(class_sizes), *values) for name, values in zip(names, found)],
+    )
+    return _with_wald_test(fitted)
+
+
+def _with_wald_test(fitted: DataFrame) -> DataFrame:
+    wald = F.pow(F.col("coefficient") / F.col("std_error"), 2)
+    return fitted.withColumns(
+        {"odds_ratio": F.exp("coefficient"), "p_value": chi_square_upper(wald, F.lit(1))}
+    )
 
 
 SIGNUP_TERMS = ("tenure", "cpi_at_signup", "inflation_point_increase")
@@ -216,7 +226,4 @@ def signup_effects(accounts: DataFrame) -> DataFrame:
     cohorts = {name: cells[name].to_numpy().astype(float) for name in cells.column_names}
     cohorts["log_tenure"] = np.log1p(np.maximum(cohorts["tenure"], 0))
     effects = from_rows(accounts.sparkSession, _EFFECT_COLUMNS, _signup_answers(cohorts))
-    wald = F.pow(F.col("coefficient") / F.col("std_error"), 2)
-    return effects.withColumns(
-        {"odds_ratio": F.exp("coefficient"), "p_value": chi_square_upper(wald, F.lit(1))}
-    )
+    return _with_wald_test(effects)

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayrate.functions.labels import is_labelled
 from stayrate.functions.measures import churn_pct, exact_mean
 from stayrate.functions.parsing import lifetime_total
 from stayrate.operators import distributions, inference, sampling, segments
 from stayrate.operators.features import with_signup_index
-from stayrate.plans.features import feature_view
-from stayrate.schema import CATEGORICAL_ATTRIBUTES
+from stayrate.plans.features import feature_view, freeze, publish
+from stayrate.plans.ingestion import fill_database
+from stayrate.schema import CATEGORICAL_ATTRIBUTES, PRICE_INDEX, SUBSCRIBERS
+from stayrate.sources.database import Database
 from stayrate.sources.storage import child, new_run_folder
-from stayrate.sources.tables import load, write_tables
+from stayrate.sources.tables import load, stored, write_tables
 
 TENURE_BIN_MONTHS = 5
 SCATTER_POINTS_PER_CLASS = 1_000
@@ -73,6 +76,40 @@ def churn_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(feature_view(spark, data_dir), new_run_folder(spark, "churn-report"))
 
 
+def report_from_database(
+    spark: SparkSession,
+    database: Database,
+    folder: str,
+    accounts_table: str = "subscribers",
+    index_table: str = "price_index",
+) -> DataFrame:
+    """Freeze the features of a database's tables and write the report; return the findings.
+
+    Each table is copied out once and as it is. That spares the database a scan for every chart,
+    and keeps its rules for comparing text and rounding money out of the results.
+    """
+
+    def copy_of(table: str, columns: StructType) -> DataFrame:
+        rows = database.query(spark, f"SELECT * FROM {table}").to(columns)
+        return stored(rows, new_run_folder(spark, "database-copy"))
+
+    view = publish(copy_of(accounts_table, SUBSCRIBERS), copy_of(index_table, PRICE_INDEX))
+    snapshot = freeze(view, child(folder, "snapshot"))
+    sizes = F.count("*").alias("frozen_rows"), F.count("cpi_at_signup").alias("indexed_rows")
+    test = inference.welch_tests(view, ["monthly_charges"]).select(F.struct("t_stat", "dof"))
+    findings = write_report(view, folder)
+    return findings.withColumns(
+        {"sizes": snapshot.agg(F.struct(*sizes)).scalar(), "test": test.scalar()}
+    ).select("sizes.*", *findings.drop("significant").columns, "test.*", "significant")
+
+
+def database_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline findings and the bill test, taken straight from a relational database."""
+    database = Database.from_environment(spark)
+    fill_database(spark, data_dir, database)
+    return report_from_database(spark, database, new_run_folder(spark, "database-report"))
+
+
 def churn_rate_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate of each contract type."""
     return segments.churn_rates(_accounts(spark, data_dir), ["contract"])

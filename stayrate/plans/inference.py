@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrate.operators import inference, regression
+from stayrate.operators import history, inference, regression
 from stayrate.operators.features import with_signup_index
 from stayrate.plans.features import load_features
 from stayrate.schema import CATEGORICAL_ATTRIBUTES, NUMERIC_PREDICTORS
@@ -36,11 +36,36 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
         "fiber_optic": F.col("internet_service") == "Fiber optic",
         "electronic_check": F.col("payment_method") == "Electronic check",
     }
-    return regression.odds_ratios(load(spark, data_dir, "subscribers"), terms)
+    fitted = regression.odds_ratios(load(spark, data_dir, "subscribers"), terms)
+    return fitted.drop("std_error", "p_value")
 
 
 def signup_inflation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effects of signup prices, later inflation and tenure, and which can be told apart."""
+    """The separate effects of signup prices, later inflation and tenure, over many snapshots."""
+    snapshots = load(spark, data_dir, "subscriber_history").select(
+        "row_id", "snapshot_date", "customer_id", "tenure", "contract", "churn"
+    )
+    tenure = F.col("tenure")
+    kept = history.corrected(snapshots).where(tenure >= 0)
+    terms = {
+        "cpi_at_signup": F.col("cpi_at_signup"),
+        "inflation_point_increase": F.col("inflation_point_increase"),
+        "tenure": tenure,
+        "early": tenure <= 6,
+        "loyal": tenure > 24,
+        "month_to_month": F.col("contract") == "Month-to-month",
+    }
+    priced = history.with_snapshot_index(kept, load(spark, data_dir, "price_index"))
+    return regression.odds_ratios(priced, terms).select(
+        "term",
+        F.col("accounts").alias("n_rows"),
+        *("coefficient", "odds_ratio", "std_error"),
+        (F.col("p_value") < inference.ALPHA).alias("significant"),
+    )
+
+
+def single_snapshot_signup_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which effects of signup prices, later inflation and tenure one snapshot can tell apart."""
     priced = with_signup_index(
         load(spark, data_dir, "subscribers"), load(spark, data_dir, "price_index")
     )

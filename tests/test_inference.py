@@ -1,5 +1,6 @@
 """Significance tests and explanatory regressions, against known answers and brute force."""
 
+import datetime as dt
 import random
 from collections import Counter
 from decimal import Decimal
@@ -13,6 +14,7 @@ from stayrate.operators.inference import chi_square_tests, welch_tests
 from stayrate.plans import exploration, exploration_sql, inference
 from stayrate.plans.features import load_features
 from stayrate.plans.features_sql import FEATURE_VIEW
+from stayrate.plans.history_sql import PRICED_HISTORY
 from stayrate.schema import CATEGORICAL_ATTRIBUTES, NUMERIC_PREDICTORS
 from tests import brute_force, tables
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
@@ -159,6 +161,50 @@ def test_odds_ratios_of_the_supplied_accounts(spark, medium_dir, empty_dir):
     assert_rows(nothing, [(row.term, 0, None, None) for row in fit])
 
 
+def test_many_snapshots_separate_prices_inflation_and_tenure(spark, medium_dir):
+    _, rows = run_sql(
+        f"""
+        FROM (SELECT churn, cpi_at_signup, inflation_point_increase, tenure, tenure <= 6,
+                     tenure > 24, contract = 'Month-to-month'
+              FROM ({PRICED_HISTORY}) WHERE churn IN ('Yes', 'No') AND tenure >= 0)
+        WHERE COLUMNS(*) IS NOT NULL
+        """,
+        medium_dir,
+    )
+    fit = inference.signup_inflation_effect(spark, medium_dir).collect()
+    estimates = [row.coefficient for row in fit]
+    assert {row.n_rows for row in fit} == {len(rows)}
+    assert_is_the_maximum(estimates, rows)
+
+    design = np.array([(1, *row[1:]) for row in rows], float)
+    chance = 1 / (1 + np.exp(-design @ estimates))
+    errors = np.sqrt(np.diag(np.linalg.inv(design.T * (chance * (1 - chance)) @ design)))
+    assert [row.std_error for row in fit] == pytest.approx(errors)
+    assert [row.significant for row in fit] == list(np.abs(estimates) > 1.959964 * errors)
+
+
+def test_one_snapshot_of_the_history_separates_nothing(spark, tmp_path):
+    rng, day = random.Random(1), dt.date(2024, 1, 1)
+    levels = {"contract": ["Month-to-month", "One year"], "churn": ["Yes", "No"]}
+    rows = [
+        tables.account(f"A-{n}", row_id=n, snapshot_date=day, tenure=n % 40)
+        | {name: rng.choice(choices) for name, choices in levels.items()}
+        for n in range(200)
+    ]
+    index = [row | {"cpi_value": Decimal(rng.randrange(300))} for row in tables.index_months(40)]
+    data_dir = tables.write(tmp_path, subscriber_history=rows, price_index=index)
+    fit = inference.signup_inflation_effect(spark, data_dir).drop("term")
+    assert_rows(fit, [(200, None, None, None, None)] * 7)
+
+
+def test_a_database_gives_the_findings_of_the_tables_in_it(spark, awkward_dir):
+    *findings, significant = exploration.churn_driver_report(spark, awkward_dir).first()
+    test = inference.welch_t_test(spark, awkward_dir).first()
+    _, [sizes] = run_sql(f"SELECT count(), count(cpi_at_signup) FROM ({FEATURE_VIEW})", awkward_dir)
+    expected = (*sizes, *findings, test.t_stat, test.dof, significant)
+    assert_rows(exploration.database_churn_report(spark, awkward_dir), [expected])
+
+
 def test_a_planted_price_effect_is_found_and_impossible_questions_are_refused(spark, tmp_path):
     index = tables.index_months(24)
     for month in index[::2]:
@@ -169,7 +215,7 @@ def test_a_planted_price_effect_is_found_and_impossible_questions_are_refused(sp
         for n in range(10)
     ]
     data_dir = tables.write(tmp_path, subscribers=accounts, price_index=index)
-    effects = inference.signup_inflation_effect(spark, data_dir).collect()
+    effects = inference.single_snapshot_signup_effects(spark, data_dir).collect()
     found = {(row.term, row.held_fixed): row for row in effects}
 
     # Ten index points take the odds from 2:8 to 5:5.
@@ -185,7 +231,7 @@ def test_a_planted_price_effect_is_found_and_impossible_questions_are_refused(sp
 
 
 def test_no_effect_is_identified_without_accounts(spark, empty_dir):
-    effects = inference.signup_inflation_effect(spark, empty_dir).collect()
+    effects = inference.single_snapshot_signup_effects(spark, empty_dir).collect()
     assert {(row.accounts, row.identified) for row in effects} == {(0, False)}
 
 

@@ -11,12 +11,16 @@ from stayrate.plans import (
     exploration_sql,
     features,
     features_sql,
+    history,
+    history_sql,
     ingestion,
     ingestion_sql,
     preparation,
     preparation_sql,
     quality,
     quality_sql,
+    sharing,
+    sharing_sql,
 )
 from tests.comparing import assert_matches_sql
 
@@ -82,6 +86,9 @@ STATEMENTS = {
     campaigns.best_threshold: campaigns_sql.BEST_THRESHOLD,
     campaigns.dashboard_totals: campaigns_sql.DASHBOARD_TOTALS,
     campaigns.morning_hit_lists: campaigns_sql.HIT_LIST_TURNOVER,
+    history.revenue_bridge: history_sql.REVENUE_BRIDGE,
+    history.predictor_drift: history_sql.PREDICTOR_DRIFT,
+    sharing.shared_feature_view: sharing_sql.FEATURES_BEFORE_AND_AFTER,
 }
 
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
