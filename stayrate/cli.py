@@ -19,15 +19,19 @@ from stayrate.plans import (
     exploration,
     features,
     full_run,
+    history,
     inference,
     ingestion,
     preparation,
     quality,
     scoring,
+    sharing,
+    stages,
     training,
 )
 from stayrate.session import build_session
 from stayrate.sources import csv_files, landing
+from stayrate.sources.database import Database
 from stayrate.sources.storage import child
 from stayrate.sources.tables import load, write_parquet
 from stayrate.streaming import job, monitoring, retention, staging
@@ -36,7 +40,7 @@ Arguments = argparse.Namespace
 
 QUERY_MODULES = (
     *(ingestion, quality, features, exploration, inference, preparation, training, evaluation),
-    *(campaigns, scoring, full_run, staging, monitoring, retention),
+    *(campaigns, scoring, history, sharing, stages, full_run, staging, monitoring, retention),
 )
 STREAMS = {
     "csv-ingest": staging.CsvIngest,
@@ -48,13 +52,24 @@ STREAMS = {
     "risk-scoring": retention.RiskScoring,
 }
 SEARCHES = {"short": learners.short_search, "full": learners.full_search}
+# Each stage that runs alone, and the locations that it takes.
+STAGES = {
+    "land": (stages.land, "responses", "output"),
+    "stage": (stages.stage, "accounts", "index", "output"),
+    "freeze": (stages.freeze, "tables", "output"),
+    "report": (stages.report, "tables", "output"),
+    "model": (stages.model, "snapshot", "output"),
+    "score-active": (stages.rescore, "tables", "model", "output"),
+}
 WRITERS = {"parquet": write_parquet, "csv": csv_files.write_csv}
 
 _SHOWN_ROWS = 50
 _LOCATIONS = {
-    "tables": "folder that holds the input tables as NAME.parquet",
+    "tables": "folder that holds the input tables as NAME.parquet, or the output of 'stage'",
     "accounts": "landed account CSV files, or a *.parquet table of their lines",
     "responses": "landed index JSON files, or a *.parquet table of the requests",
+    "index": "the index CSV that 'land' wrote",
+    "snapshot": "the feature snapshot that 'freeze' wrote",
     "model": "location of the saved model",
     "landing": "folder in which the stream's Parquet files land",
     "output": "folder for everything that the command writes",
@@ -98,6 +113,32 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return full_run.RosterRun(spark, *locations, SEARCHES[args.search], rule, _anchor(args)).run()
 
 
+def _stage(spark: SparkSession, args: Arguments) -> None:
+    stage, *locations = STAGES[args.command]
+    options = {"anchor": _anchor(args)} if "snapshot_date" in args else {}
+    outputs = stage(spark, *(getattr(args, location) for location in locations), **options)
+    for name, location in outputs.items():
+        print(f"{name:14}{location}")
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Store the accounts and the index in the catalog, with a lasting feature view over them."""
+    tables = (load(spark, args.tables, name) for name in ("subscribers", "price_index"))
+    sharing.SharedFeatures(args.namespace, args.view).publish(*tables, args.output, _anchor(args))
+
+
+def _database_report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Freeze the features and write the report straight from a relational database."""
+    database, tables = Database.from_environment(spark), (args.accounts_table, args.index_table)
+    return exploration.report_from_database(spark, database, args.output, *tables)
+
+
+def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train on the earlier snapshots, and write and measure the forecasts for the later ones."""
+    tables = (load(spark, args.tables, name) for name in ("subscriber_history", "price_index"))
+    return history.backtest(*tables, args.output, args.test_from)
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit the boosted model to the snapshot and save it as a new version."""
     learner = learners.Boosted(args.trees, args.depth)
@@ -142,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, *locations: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
+        sub.set_defaults(action=_stage if name in STAGES else action)
         for location in locations:
             sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return sub
@@ -155,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("inspect", _inspect).add_argument("files", help="a CSV file or a folder of them")
 
     run, split = command("run", _run, "accounts", "responses", "output"), sampling.DEFAULT_SPLIT
-    run.add_argument("--search", choices=SEARCHES, default="short", help="settings to compare")
+    run.add_argument("--search", choices=SEARCHES, default="full", help="settings to compare")
     run.add_argument("--train-share", type=Fraction, default=split.train_share)
     run.add_argument("--folds", type=int, default=split.folds)
     run.add_argument("--seed", type=int, default=split.seed)
@@ -164,8 +205,21 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--trees", type=int, default=learners.PRODUCTION_LEARNER.trees)
     train.add_argument("--depth", type=int, default=learners.PRODUCTION_LEARNER.depth)
 
+    alone = {name: command(name, *stage) for name, stage in STAGES.items()}
+
+    publish = command("publish", _publish, "tables", "output")
+    publish.add_argument("--namespace", default=sharing.SHARED_NAMESPACE)
+    publish.add_argument("--view", default=features.FEATURE_VIEW)
+
+    from_database = command("database-report", _database_report, "output")
+    from_database.add_argument("--accounts-table", default="subscribers")
+    from_database.add_argument("--index-table", default="price_index")
+
     date = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    for anchored in (run, train):
+    backtest = command("backtest", _backtest, "tables", "output")
+    backtest.add_argument("--test-from", default=history.BACKTEST_FROM, **date)
+
+    for anchored in (run, train, publish, alone["freeze"], alone["report"], alone["model"]):
         anchored.add_argument("--snapshot-date", default=DEFAULT_ANCHOR.month, **date)
         anchored.add_argument("--index-level", type=Decimal, default=DEFAULT_ANCHOR.index_level)
 
@@ -195,7 +249,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, function in named_queries().items():
-            print(f"{name:28}{function.__doc__}")
+            print(f"{name:32}{function.__doc__}")
         return
     if args.command == "stream" and bool(args.model) != (args.job == "risk-scoring"):
         parser.error("--model goes with the risk-scoring stream, and with no other")

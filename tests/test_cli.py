@@ -2,7 +2,7 @@
 
 import pytest
 
-from stayrate.cli import main
+from stayrate.cli import STAGES, main
 from stayrate.models.churn_model import ChurnModel
 from tests import tables
 from tests.tables import HEADER, account, csv_line, update
@@ -47,6 +47,28 @@ def test_training_then_scoring(spark, capsys, small_dir, tmp_path):
     assert "B-7" in run(capsys, "score-lists", **delivery, **shared)
 
 
+def test_staged_tables_feed_the_other_commands(spark, capsys, small_dir, tmp_path):
+    def outputs(command: str, **options) -> dict[str, str]:
+        printed = run(capsys, command, output=tmp_path / command, **options)
+        return dict(line.split() for line in printed.splitlines())
+
+    index = outputs("land", responses=f"{small_dir}/index_responses.parquet")["index"]
+    outputs("stage", accounts=f"{small_dir}/subscriber_csv.parquet", index=index)
+    staged, model = tmp_path / "stage", tmp_path / "model"
+    assert "Two year" in run(capsys, "query churn_rate_by_contract", tables=staged)
+    assert spark.read.parquet(outputs("report", tables=staged)["box_stats"]).count() == 2
+    run(capsys, "train", tables=staged, model=model, trees=2)
+    outputs("rescore", tables=staged, model=model, run_date="2024-01-20")
+    assert spark.read.parquet(str(tmp_path / "rescore" / "history")).count() > 100
+
+
+@pytest.mark.parametrize("command", STAGES)
+def test_a_stage_without_its_input_says_so_and_writes_nothing(capsys, tmp_path, command):
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        run(capsys, command, **{name: tmp_path / name for name in STAGES[command][1:]})
+    assert not list(tmp_path.iterdir())
+
+
 def test_updates_are_merged_into_the_snapshot(capsys, tmp_path):
     rows = {"subscribers": [account("OLD-1")], "subscriber_updates": [update(1, "NEW-1", hour=1)]}
     data_dir = tables.write(tmp_path / "tables", **rows)

@@ -2,15 +2,17 @@
 
 import math
 from fractions import Fraction
+from functools import partial
 
 import pytest
 
-from stayrate.models.learners import Boosted, Forest
+from stayrate.models.learners import Boosted, Forest, short_search
 from stayrate.operators.sampling import SplitRule
-from stayrate.plans import full_run, ingestion_sql
+from stayrate.plans import full_run, ingestion_sql, stages
 from stayrate.plans.features_sql import CLEAN_TOTAL, SIGNUP_MONTH
 from stayrate.schema import ROSTER
 from stayrate.sources.csv_files import read_csv
+from stayrate.sources.tables import table_location
 from tests import brute_force, tables
 from tests.comparing import run_sql
 
@@ -52,9 +54,8 @@ def land_as_files(data_dir: str, folder) -> tuple[str, str]:
 def test_a_stopped_run_is_finished_without_redoing_stages(spark, small_dir, tmp_path):
     inputs, output = land_as_files(small_dir, tmp_path), tmp_path / "output"
 
-    def new_run(seed: int = 42) -> full_run.RosterRun:
-        candidates = [Boosted(trees=3), Forest(3, trees=5)]
-        rule = SplitRule(folds=2, seed=seed)
+    def new_run() -> full_run.RosterRun:
+        candidates, rule = [Boosted(trees=3), Forest(3, trees=5)], SplitRule(folds=2)
         return full_run.RosterRun(spark, *inputs, str(output), lambda _: candidates, rule)
 
     def stop_while_exporting() -> None:
@@ -67,8 +68,6 @@ def test_a_stopped_run_is_finished_without_redoing_stages(spark, small_dir, tmp_
     stopped.export = stop_while_exporting
     with pytest.raises(InterruptedError):
         stopped.run()
-    with pytest.raises(ValueError, match="other inputs"):
-        new_run(seed=1).run()
 
     finished = {path for path in output.rglob("part-*") if "roster" not in path.parts}
     summary = new_run().run().first()
@@ -89,6 +88,52 @@ def test_a_stopped_run_is_finished_without_redoing_stages(spark, small_dir, tmp_
     }
     assert {name: spark.read.parquet(str(output / name)).count() for name in rows} == rows
 
+    late = [tables.csv_line(customer_id=f"LATE-{n}") for n in range(30)]
+    (tmp_path / "accounts" / "late.csv").write_text("\n".join([tables.HEADER, *late]))
+    assert new_run().run().first().roster_rows == summary.roster_rows + 9
+
+
+@pytest.mark.parametrize(
+    "change", [{}, {"rule": SplitRule(seed=1)}, {"candidates": short_search}], ids="".join
+)
+def test_other_settings_start_the_run_afresh(spark, small_dir, tmp_path, change):
+    def stages_run(**options) -> list[str]:
+        inputs = (table_location(small_dir, name) for name in ("subscriber_csv", "index_responses"))
+        run, started = full_run.RosterRun(spark, *inputs, str(tmp_path), **options), []
+        for stage in [*run.STAGES, "summary"]:
+            setattr(run, stage, partial(started.append, stage))
+        run.run()
+        return started
+
+    everything = stages_run()
+    assert stages_run(**change) == (everything if change else ["summary"])
+
+
+@pytest.mark.usefixtures("small_learners")
+def test_the_whole_run_with_small_models(spark, small_dir):
+    summary = full_run.raw_to_roster_run(spark, small_dir).first()
+    assert summary[:7] == expected_counts(small_dir)
+    assert summary.champion in ("Logistic", "RandomForest", "GBM") and summary.holdout_auc > 0.6
+
+
+def test_stages_that_run_alone_give_the_same_counts(spark, small_dir):
+    index, staged, rejected, frozen, _, _, roster = expected_counts(small_dir)
+    active = f"FROM ({ingestion_sql.STAGED_ACCOUNTS}) WHERE churn = 'No'"
+    found = {row[:2]: row[2] for row in stages.stage_by_stage_run(spark, small_dir).collect()}
+    charts = ["contract_mix", "internet_mix", "box_stats", "histogram", "grid"]
+    assert all(found.pop(("report", chart)) >= 2 for chart in charts)
+    assert found == {
+        ("land", "index"): index,
+        ("stage", "accounts"): staged,
+        ("stage", "index"): index,
+        ("stage", "rejected"): rejected,
+        ("freeze", "snapshot"): frozen,
+        ("model", "confusion"): 4,
+        ("model", "importance"): 10,
+        ("model", "roster"): roster,
+        ("rescore", "scores"): len(run_sql(active, small_dir)[1]),
+    }
+
 
 def test_a_run_without_a_usable_index_says_so(spark, empty_dir):
     with pytest.raises(ValueError, match="no usable answer"):
