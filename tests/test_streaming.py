@@ -85,7 +85,7 @@ def test_replaying_the_supplied_tables(spark, small_dir, query, sql):
         (monitoring.DailyCancellations, monitoring_sql.DAILY_CANCELLATIONS, 3),
         (monitoring.DailyCancellations, monitoring_sql.DAILY_CANCELLATIONS, 4),
         (retention.FeatureEnrichment, retention_sql.ENRICHED_CHANGES, 2),
-        (retention.CampaignOffers, retention_sql.CAMPAIGN_OFFERS, 1),
+        (retention.CampaignOffers, retention_sql.CAMPAIGN_OFFERS, 2),
     ],
     ids=lambda value: "" if isinstance(value, str) else None,
 )
