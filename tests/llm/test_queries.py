@@ -1,5 +1,6 @@
 """The named queries and the pipeline, on the supplied corpus and on tables built here."""
 
+import hashlib
 import re
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stayrate.llm import corpus, queries
+from stayrate.llm.__main__ import main
 from stayrate.llm.corpus import DOCUMENT_COLUMNS, TABLE_SCHEMAS, load, saved
 from stayrate.llm.packing import pack
 from stayrate.llm.tokenizing import Tokenizer
@@ -79,10 +81,13 @@ def test_supplied_near_duplicates(spark, small_dir, supplied_texts):
 def test_supplied_repeats(spark, small_dir, supplied_texts):
     all_spans = brute_force.repeated_spans(list(supplied_texts.values()), 400)
     expected = [
-        (doc_id, len(text.encode()), sum(stop - start for start, stop in spans), len(spans))
+        (
+            *(doc_id, len(text.encode()), sum(stop - start for start, stop in spans), len(spans)),
+            hashlib.sha256(b"".join(brute_force.without(text, spans))).hexdigest(),
+        )
         for (doc_id, text), spans in zip(supplied_texts.items(), all_spans)
     ]
-    assert_rows(queries.repeated_passage_removal(spark, small_dir).drop("kept_sha256"), expected)
+    assert_rows(queries.repeated_passage_removal(spark, small_dir), expected)
 
 
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, medium_dir):
@@ -106,6 +111,12 @@ def test_held_out_languages(spark, medium_dir):
     assert sum(row.lang_pred == row.lang and not row.rejected for row in rows) > 0.98 * len(rows)
 
 
+def test_the_command_line_writes_a_whole_result(spark, small_dir, supplied_texts, tmp_path):
+    main(["packed_pieces", f"--tables={small_dir}", f"--output={tmp_path}"])
+    first_pieces = spark.read.parquet(str(tmp_path)).where("piece = 0")
+    assert_rows(first_pieces.select("doc_id"), zip(supplied_texts))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean, passage = [prose(n, 200) for n in range(4)], prose(10, 60)
     texts = [*clean, "1234 5678", edited(clean[0], 1, 1), clean[1], f"{prose(11, 200)} {ITEM}"]
