@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,7 +19,7 @@ import tokenizers
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
 
 # Latin, Greek, Cyrillic, punctuation, symbols, kana, ideographs and Hangul: blocks whose letters
 # and digits are the same in every recent version of Unicode, and so in every regex engine.
@@ -26,6 +27,8 @@ _SETTLED_CHARACTERS = (
     r"\x00-\x{052F}\x{1E00}-\x{27BF}\x{3000}-\x{30FF}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}"
 )
 _LONGEST_FAST_RUN = 2_000
+# The pattern splits before the last of several spaces too, but only after backtracking over all.
+_BEFORE_LAST_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 
 Encoder = Callable[[str], np.ndarray]
 
@@ -68,10 +71,11 @@ def _has_long_run(text: str) -> bool:
 
 @lru_cache(maxsize=4)
 def _encoders(tokenizer: Tokenizer) -> tuple[Encoder, Encoder | None]:
-    """The file's own library, and for plain byte-level BPE one that gives the same ids faster."""
+    """An encoder of any text, and for byte-level BPE a faster one that gives the same ids."""
     if tokenizer.name.endswith(".tiktoken"):
         lines = map(bytes.split, tokenizer.content.splitlines())
-        return _ranked({base64.b64decode(token): int(rank) for token, rank in lines}, {}), None
+        fast = _ranked({base64.b64decode(token): int(rank) for token, rank in lines}, {})
+        return lambda text: np.concatenate(list(map(fast, _BEFORE_LAST_SPACE.split(text)))), fast
 
     library = tokenizers.Tokenizer.from_buffer(tokenizer.content)
     library.no_truncation()

@@ -204,7 +204,7 @@ def _counterfactual_moments(
         sums = Counter()
         for row in rows:
             pairs = counterfactuals(row["text"], identity_terms)
-            while some := [text for _, pair in zip(range(256), pairs) for text in pair]:
+            while some := [text for _, pair in zip(range(32), pairs) for text in pair]:
                 held = map(set, _feature_lists(pa.array(some), features)[0].to_pylist())
                 for before, after in zip(held, held):
                     change = dict.fromkeys(before - after, 1) | dict.fromkeys(after - before, -1)
