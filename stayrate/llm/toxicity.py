@@ -45,13 +45,13 @@ class Training:
     It learns from a sample of at most ``max_examples`` labelled documents, and keeps at most
     ``max_features`` features: those whose association with the label has a G statistic of
     ``min_evidence`` or more. Both bounds together bound the matrix that the solver holds. Among so
-    many words some reach ``chance_evidence`` by luck, so the L1 penalty rises steeply below it.
+    many words some reach ``chance_evidence`` by luck, so the ridge penalty rises steeply below it.
     """
 
     max_examples: int = 20_000
     max_features: int = 1_024
     min_evidence: float = 6.63
-    chance_evidence: float = 20.0
+    chance_evidence: float = 14.0
     counterfactual_penalty: float = 1.0
     steps: int = 600
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
@@ -87,7 +87,8 @@ class ToxicityModel:
         matrix = matrix.sort_by("doc_id").combine_chunks()
         moments = _counterfactual_moments(examples, features, training.identity_terms)
         doubts = (training.chance_evidence / np.array(list(evidence.values()))) ** 3
-        return cls(features, *_minimise(matrix, moments, doubts, training))
+        penalty = training.counterfactual_penalty * moments + np.diag(doubts)
+        return cls(features, *_minimise(matrix, penalty, training.steps))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, from 0 to 1, of each row, repeated or without an id too.
@@ -218,10 +219,8 @@ def _counterfactual_moments(
     return matrix
 
 
-def _minimise(
-    matrix: pa.Table, moments: np.ndarray, doubts: np.ndarray, training: Training
-) -> tuple[np.ndarray, float]:
-    """The weights and intercept of least penalised log loss, by Adam steps of falling size.
+def _minimise(matrix: pa.Table, penalty: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
+    """The weights w and intercept of least log loss plus w'Pw, by Adam steps of falling size.
 
     Weights are kept at 0 or above, so that no amount of harmless text can hide an insult.
     """
@@ -229,20 +228,16 @@ def _minimise(
     rows = pc.list_parent_indices(matrix["at"]).to_numpy()
     at = pc.list_flatten(matrix["at"]).to_numpy()
     odds = (toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1)
-    values = np.append(np.zeros(len(moments)), np.log(odds))
+    values = np.append(np.zeros(len(penalty)), np.log(odds))
     weights = values[:-1]
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, training.steps + 1 if len(weights) else 0):
+    for step in range(1, steps + 1 if len(weights) else 0):
         errors = _logistic(values[-1] + np.bincount(rows, weights[at], len(toxic))) - toxic
-        slopes = (
-            np.bincount(at, errors[rows], len(weights))
-            + 2 * training.counterfactual_penalty * (moments @ weights)
-            + doubts
-        )
+        slopes = np.bincount(at, errors[rows], len(weights)) + 2 * (penalty @ weights)
         gradient = np.append(slopes, errors.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
-        rate = 0.2 * (1 - step / training.steps)
+        rate = 0.2 * (1 - step / steps)
         values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         np.maximum(weights, 0, out=weights)
     return weights, float(values[-1])
