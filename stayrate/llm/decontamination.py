@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from stayrate.functions.columns import evaluated_once
 from stayrate.llm import simhash
 from stayrate.llm.corpus import DOCUMENT_KEY, keyed_texts, saved, whole_text
-from stayrate.llm.expressions import plain_words, shingles, total, window_starts
+from stayrate.llm.expressions import bind, plain_words, shingles, total, window_starts
 
 WINDOW_SIZES = (3, 7, 11, 15, 19, 23, 31, 39, 47, 55, 63)
 MAX_STRIDE = 4
 
+_SHORT_WORD_BYTES = 3
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -86,11 +88,11 @@ def item_matches(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity`` and ``first_word``, from 1, of each best match.
 
-    An item with fewer words than a shingle, or than the smallest window, matches nothing. Items
-    that share an id, null included, are all searched for and reported as one.
+    An item with fewer words than a shingle, or than four, matches nothing. Items that share an
+    id, null included, are all searched for and reported as one.
     """
     items = benchmark.select("item_id", evaluated_once(plain_words(whole_text())).alias("words"))
-    items = items.where(F.size("words") >= max(matching.shingle_words, WINDOW_SIZES[0]))
+    items = items.where(F.size("words") >= max(matching.shingle_words, WINDOW_SIZES[0] + 1))
     items = saved(items.distinct().withColumn("item", F.xxhash64("item_id", "words")), "items")
     texts = keyed_texts(docs)
 
@@ -120,10 +122,23 @@ def item_matches(
     )
 
 
+def _feature_hashes(words: Column) -> Column:
+    """A hash for each word. A short one is hashed with the next, so a window needs one word more.
+
+    Short words are common, and a few repeats of one would outvote the rest of a window.
+    """
+
+    def feature(word: Column, i: Column) -> Column:
+        is_short = F.octet_length(word) <= _SHORT_WORD_BYTES
+        return F.xxhash64(word, F.when(is_short, F.get(words, i + 1)))
+
+    return F.transform(words, feature)
+
+
 def _windows(frame: DataFrame, words: Column, sizes: list[int], stride: int) -> DataFrame:
     """Adds a row for each window: its ``start``, the ``rung`` of its size, and ``fingerprint``."""
     carried = [name for name in frame.columns if name not in ("text", "words")]
-    hashes = evaluated_once(F.transform(words, lambda word: F.xxhash64(word)))
+    hashes = evaluated_once(bind(words, _feature_hashes))
     starts = F.explode(window_starts(F.col("hashes"), sizes[0], stride))
     windows = (
         frame.select(*carried, hashes.alias("hashes"))
@@ -139,7 +154,7 @@ def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
     """The texts with a window near an item's, and the ``places`` where that item would begin."""
     shortest = items.agg(F.min(F.size("words"))).first()[0] or 0
     stride = max(1, min(MAX_STRIDE, shortest // 3))
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride - 1 <= F.col("length"))
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride <= F.col("length"))
     items = items.select("item", "words", F.size("words").alias("length"))
     items = items.withColumn("size", F.array_max(fitting))
     sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
@@ -149,7 +164,7 @@ def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
     own_size = F.get(F.lit(sizes), F.col("rung")) == F.col("size")
     index = (
         _windows(items, F.col("words"), sizes, stride=1)
-        .where(own_size & (F.col("start") + F.col("size") - 1 <= F.col("length")))
+        .where(own_size & (F.col("start") + F.col("size") <= F.col("length")))
         .withColumn("key", keys)
         .withColumn("error", F.explode(F.lit(simhash.block_errors(matching.radius))))
         .select(
