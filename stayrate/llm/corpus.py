@@ -9,7 +9,7 @@ from stayrate.sources.tables import stored, table_location
 TABLE_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
 }
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 DOCUMENT_KEY = ["doc_id", "version"]
