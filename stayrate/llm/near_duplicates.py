@@ -25,6 +25,7 @@ from stayrate.llm.tasks import map_groups, per_text
 BLOCK_MEMBERS = 1_024
 MEMBER_SHINGLES = 1_024
 
+_SETS_PER_TASK = 8_000
 _LINK = "node long, root long"
 
 
@@ -80,7 +81,10 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(
 def _neighbourhoods(sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """``leader`` and ``doc_id`` for each set that shares a key, the leaders themselves included."""
     chunk = F.explode(F.sequence(F.lit(0), F.lit(scheme.chunks - 1))).alias("chunk")
-    keys = sets.select("doc_id", "signature", chunk).select(
+    # A signature becomes about a hundred keys, so tasks are sized by the keys and not by the input.
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, sets.count() // _SETS_PER_TASK)
+    signatures = sets.select("doc_id", "signature").repartition(tasks, "doc_id")
+    keys = signatures.select("*", chunk).select(
         "doc_id", F.explode(scheme.chunk_keys(F.col("signature"), F.col("chunk"))).alias("key")
     )
     leaders = (
