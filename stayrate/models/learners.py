@@ -115,9 +115,12 @@ def boosted_grid() -> list[Boosted]:
     return [Boosted(trees, depth) for trees in (50, 100, 150) for depth in (1, 2, 3)]
 
 
-def forest_grid(features: int) -> list[Forest]:
-    """Forests that try two features, about half of them and all of them at each split."""
-    return [Forest(tried) for tried in (2, (features + 2) // 2, features)]
+def forest_grid(features: int, depth: int = 6) -> list[Forest]:
+    """Forests that try two features, about half of them and all of them at each split.
+
+    Trees that choose among many features find their splits sooner, and need less depth.
+    """
+    return [Forest(tried, depth) for tried in (2, (features + 2) // 2, features)]
 
 
 def full_search(features: int) -> list[Learner]:

@@ -132,7 +132,8 @@ def test_the_boosting_grid_needs_one_fit_per_depth():
     grid = learners.full_search(features=34)
     fits = {learners.fitted_through(learner, grid) for learner in grid}
     assert len(grid) == 13
-    assert fits == {Logistic(), *map(Forest, (2, 18, 34)), *(Boosted(150, d) for d in (1, 2, 3))}
+    forests = [Forest(tried, depth=6) for tried in (2, 18, 34)]
+    assert fits == {Logistic(), *forests, *(Boosted(150, depth) for depth in (1, 2, 3))}
 
 
 def test_each_saved_version_scores_as_before(spark, study, tmp_path):
