@@ -19,7 +19,7 @@ from stayrate.sources.tables import stored
 
 # Fitting makes many short passes, each of which costs something per task and something per row of
 # a task. So both grow with the root of the rows, until a task holds as many as fit in memory.
-_FIRST_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 1_000_000
+_FIRST_TASK_ROWS, _MAX_TASK_ROWS = 1_200, 1_000_000
 # Declaring two classes spares every fit a pass to count them.
 _BINARY_LABEL = {"ml_attr": {"type": "binary"}}
 
