@@ -21,7 +21,7 @@ from stayrate.llm.tasks import per_text
 from stayrate.llm.tokenizing import Tokenizer
 from stayrate.sources.tables import from_rows
 
-RANKED_TOGETHER = 100_000
+RANKING_PARTS = 4_096
 
 _PIECES = "pieces array<struct<piece int, start long, length long, ids_crc32 long>>"
 _SLOTS = "length long, first_rank long, first_sequence long, per_sequence long, first_offset long"
@@ -32,7 +32,7 @@ def pack(
     tokenizer: Tokenizer,
     capacity: int = 2_048,
     end_id: int = 0,
-    ranked_together: int = RANKED_TOGETHER,
+    ranking_parts: int = RANKING_PARTS,
 ) -> DataFrame:
     """Place every piece of every document in a sequence of at most ``capacity`` tokens.
 
@@ -41,7 +41,8 @@ def pack(
     of the ids as ``ids_crc32``, ``sequence_id`` and ``offset``; ``sequences`` fills in the ids.
 
     A null text is empty and takes one token, and long texts are packed whole. Every row is packed,
-    also one that is repeated or has no id. Ties in length are broken by a hash and then by id.
+    also one that is repeated or has no id. Ties in length are broken by a hash and then by id. No
+    task sorts much more than one in ``ranking_parts`` of the pieces.
     """
     cut = partial(_cut_pieces, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
     pieces_of = per_text(docs.sparkSession, cut, _PIECES)
@@ -54,7 +55,7 @@ def pack(
     slots = slots.withColumn("stop_rank", F.coalesce(following, F.lit(sum(counts.values()))))
 
     return (
-        _ranked(pieces, counts, ranked_together)
+        _ranked(pieces, counts, ranking_parts)
         .join(F.broadcast(slots), "length")
         .where("first_rank <= rank and rank < stop_rank")
         .select(
@@ -146,9 +147,10 @@ def _slots(counts: dict[int, int], capacity: int) -> Iterator[tuple]:
         sequence += copies
 
 
-def _ranked(pieces: DataFrame, counts: dict[int, int], ranked_together: int) -> DataFrame:
-    """Add ``rank``, from 0 within each length. A common length is numbered in many parts."""
-    parts = [(length, -(-count // ranked_together)) for length, count in counts.items()]
+def _ranked(pieces: DataFrame, counts: dict[int, int], ranking_parts: int) -> DataFrame:
+    """Add ``rank``, from 0 within each length, which is numbered in its share of all parts."""
+    total = sum(counts.values())
+    parts = [(length, 1 + count * ranking_parts // total) for length, count in counts.items()]
     parts = from_rows(pieces.sparkSession, StructType.fromDDL("length long, parts long"), parts)
     salted = pieces.join(F.broadcast(parts), "length").withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.col("parts"))
@@ -158,7 +160,7 @@ def _ranked(pieces: DataFrame, counts: dict[int, int], ranked_together: int) ->
     in_part = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
     return (
         salted.withColumn("number", F.row_number().over(in_part))
-        .join(offsets, ["length", "part"])
+        .join(F.broadcast(offsets), ["length", "part"])
         .withColumn("rank", F.col("base") + F.col("number") - 1)
     )
 

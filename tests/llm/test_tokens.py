@@ -38,6 +38,12 @@ def test_the_fast_path_gives_the_ids_of_the_files_own_library(tokenizer):
     assert found == list(map(plain_encoder(tokenizer), texts))
 
 
+def test_a_rank_file_gives_the_same_ids_even_after_a_million_spaces(tokenizer):
+    texts = pa.array([f"a \n\n b\x1c  \x1c{' ' * 1_200_000}c  ", prose(1, 100)])
+    ranked = Tokenizer.read("byte_bpe_50k.tiktoken")
+    assert all(map(np.array_equal, ranked.encode(texts), tokenizer.encode(texts)))
+
+
 def test_totals_of_odd_rows_under_two_tokenizers(spark, tokenizer, tmp_path):
     both = [tokenizer, Tokenizer.read("word_bpe_49k.json")]
     rollup = TokenRollup(spark, str(tmp_path), both)
@@ -121,7 +127,7 @@ def test_odd_rows_are_cut_and_packed(spark, tokenizer):
 def test_documents_come_back_whole_from_full_sequences(spark, tokenizer):
     texts = [prose(n, n % 40) for n in range(120)] + ["the same words"] * 80 + [" a" * 63]
     docs, encode = documents(spark, texts), plain_encoder(tokenizer)
-    placed = packing.pack(docs, tokenizer, capacity=64, ranked_together=7)
+    placed = packing.pack(docs, tokenizer, capacity=64, ranking_parts=30)
     pieces, sequences = placed.collect(), dict(packing.sequences(docs, placed, tokenizer).collect())
 
     restored = defaultdict(list)
