@@ -4,6 +4,8 @@ Each item takes the largest of ``WINDOW_SIZES`` that fits it wherever it falls b
 windows, and all its windows of that size are indexed. Documents are fingerprinted at each size in
 use, every few words. A multi-index join finds all pairs of fingerprints within a Hamming radius,
 so a quoted item is always found, at distance 0, and an edited one if any window stays that close.
+One edit can move every window beyond the radius, but leaves half of the item intact. So the
+half-sized windows that no other item has are indexed as well, to be found at distance 0.
 The stretch of the document that lines up with the whole item is then compared with it exactly.
 
 Everything runs as DataFrame expressions. Documents are fingerprinted where they lie, against a
@@ -23,6 +25,7 @@ from stayrate.llm.expressions import bind, plain_words, shingles, total, window_
 
 WINDOW_SIZES = (3, 7, 11, 15, 19, 23, 31, 39, 47, 55, 63)
 MAX_STRIDE = 4
+MIN_HALF_SIZE = 7
 
 _SHORT_WORD_BYTES = 3
 
@@ -150,32 +153,57 @@ def _windows(frame: DataFrame, words: Column, sizes: list[int], stride: int) ->
     )
 
 
+def _with_window_sizes(items: DataFrame, stride: int) -> DataFrame:
+    """Adds each item's ``length``, and the ``size`` and ``half_size`` of its windows."""
+
+    def fitting(words: Column) -> Column:
+        return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride <= words))
+
+    length = F.size("words")
+    half_size = F.least(F.greatest(fitting(length / 2), F.lit(MIN_HALF_SIZE)), fitting(length))
+    return items.withColumns({"length": length, "size": fitting(length), "half_size": half_size})
+
+
+def _item_index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
+    """Every ``key`` under which a document's window may meet one of an item's."""
+    items = items.withColumn("wording", F.xxhash64("words"))
+    windows = (
+        _windows(items, F.col("words"), sizes, stride=1)
+        .withColumn("width", F.get(F.lit(sizes), F.col("rung")))
+        .where("width in (size, half_size) and start + width <= length")
+    )
+    windows = saved(windows, "item-windows")
+    keys = simhash.block_keys(F.col("fingerprint"), F.col("rung"))
+    whole = (
+        windows.where("width = size")
+        .withColumn("block", F.explode(keys))
+        .withColumn("error", F.explode(F.lit(simhash.block_errors(radius))))
+        .select(*windows.columns, F.col("block").bitwiseXOR(F.col("error")).alias("key"))
+    )
+    halves = windows.where("width < size")
+    shared = halves.groupBy("rung", "fingerprint").agg(
+        (F.min("wording") < F.max("wording")).alias("is_shared")
+    )
+    own_halves = halves.join(shared.where("is_shared"), ["rung", "fingerprint"], "left_anti")
+    return whole.unionByName(own_halves.withColumn("key", keys[0])).select(
+        "key",
+        F.col("fingerprint").alias("item_fingerprint"),
+        F.col("start").alias("item_start"),
+        "item",
+        "length",
+    )
+
+
 def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The texts with a window near an item's, and the ``places`` where that item would begin."""
     shortest = items.agg(F.min(F.size("words"))).first()[0] or 0
     stride = max(1, min(MAX_STRIDE, shortest // 3))
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride <= F.col("length"))
-    items = items.select("item", "words", F.size("words").alias("length"))
-    items = items.withColumn("size", F.array_max(fitting))
-    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
-    sizes = sizes or [WINDOW_SIZES[0]]
+    items = _with_window_sizes(items.select("item", "words"), stride)
+    in_use = items.select(F.explode(F.array("size", "half_size"))).distinct().collect()
+    sizes = sorted(size for (size,) in in_use) or [WINDOW_SIZES[0]]
 
+    index = saved(_item_index(items, sizes, matching.radius), "item-index")
     keys = F.explode(simhash.block_keys(F.col("fingerprint"), F.col("rung")))
-    own_size = F.get(F.lit(sizes), F.col("rung")) == F.col("size")
-    index = (
-        _windows(items, F.col("words"), sizes, stride=1)
-        .where(own_size & (F.col("start") + F.col("size") <= F.col("length")))
-        .withColumn("key", keys)
-        .withColumn("error", F.explode(F.lit(simhash.block_errors(matching.radius))))
-        .select(
-            F.col("key").bitwiseXOR(F.col("error")).alias("key"),
-            F.col("fingerprint").alias("item_fingerprint"),
-            F.col("start").alias("item_start"),
-            "item",
-            "length",
-        )
-    )
-    index = saved(index, "item-index")
     passes = 1 + index.count() // matching.broadcast_keys
     probes = _windows(texts, plain_words(F.col("text")), sizes, stride).withColumn("key", keys)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))

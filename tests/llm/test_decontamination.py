@@ -80,3 +80,17 @@ def test_odd_rows_and_items(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = contamination(documents(spark, [prose(1, 50)]), benchmark(spark, []))
     assert_rows(found, [(0, False, 0, None, None)])
+
+
+def test_one_edit_anywhere_cannot_hide_a_quote(spark):
+    items = [prose(700 + n, length) for n, length in enumerate([30, 38, 47, 59])]
+    texts, expected = [], []
+    for item_id, item in enumerate(items):
+        words = item.split()
+        for at in range(len(words)):
+            for instead in ([], ["changed"], ["added", words[at]]):
+                before = prose(len(texts), 8 + len(texts) % 4)
+                expected.append((len(texts), item_id))
+                texts.append(" ".join([before, *words[:at], *instead, *words[at + 1 :]]))
+    found = contamination(documents(spark, texts), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "item_id"), expected)
