@@ -4,6 +4,8 @@ Every load goes to a folder of its own, and readers see only folders that Spark
 fully written. A table has one writer at a time.
 """
 
+import json
+import math
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -41,20 +43,29 @@ class BatchTable:
             write_parquet(rows.to(self.columns), self._folder(batch_id))
 
     def unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """One row for each value of ``key`` that no batch before this one has stored."""
+        """One row for each value of the numeric ``key`` that no earlier batch has stored.
+
+        The rows' least and greatest id are noted under ``batch_id``, and later batches open this
+        one only for ids between them. Append under that number no ids but those returned here.
+        """
         distinct = rows.dropDuplicates([key])
-        earlier = self._batches(before=batch_id)
-        if not earlier:
-            return distinct
-        # Ids rise with time, so the batch's ranges let Parquet skip most of the history. There are
-        # several, so that a few late rows do not draw in everything since their time.
         low, high = rows.agg(F.min(key), F.max(key)).first()
+        spans = self._id_spans(before=batch_id)
+        if not storage.is_committed(self.spark, self._folder(batch_id)):
+            own = [] if low is None else [[batch_id, low, high]]
+            storage.write_text(self.spark, self._spans_file(batch_id), json.dumps(spans + own))
+        if not spans or low is None:
+            return distinct
+        # Ids rise with time, so the batch's ranges rule out most of the history. There are several,
+        # so that a few late rows do not draw in everything since their time.
         cell = F.width_bucket(key, F.lit(low), F.lit(high), ID_RANGES)
-        ranges = rows.groupBy(cell).agg(F.min(key), F.max(key)).collect()
-        in_range = F.lit(False)
+        ranges = rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+        in_range, touched = F.lit(False), set()
         for _, first, last in ranges:
             in_range |= F.col(key).between(first, last)
-        return distinct.join(self._read(earlier).select(key).where(in_range), key, "left_anti")
+            touched.update(batch for batch, least, most in spans if least <= last and first <= most)
+        stored_ids = self._read(sorted(touched)).select(key).where(in_range)
+        return distinct.join(stored_ids, key, "left_anti")
 
     def next_id(self) -> int:
         """The number after that of the newest batch."""
@@ -70,7 +81,26 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The newest batch, or the newest numbered below ``before``."""
-        return self._read(self._batches(before)[-1:])
+        return self._read(self._last(before))
+
+    def _last(self, before: int | None) -> list[int]:
+        """The newest batch below a number, if any; consecutive numbers need no listing."""
+        if before is not None and storage.is_committed(self.spark, self._folder(before - 1)):
+            return [before - 1]
+        return self._batches(before)[-1:]
+
+    def _id_spans(self, before: int) -> list[list]:
+        """Number, least and greatest id of each earlier batch; unbounded where none were noted.
+
+        A batch's note is written before its rows, so that of a stored batch is always whole.
+        """
+        for last in self._last(before):
+            if storage.exists(self.spark, self._spans_file(last)):
+                return json.loads(storage.read_text(self.spark, self._spans_file(last)))
+        return [[batch, -math.inf, math.inf] for batch in self._batches(before)]
+
+    def _spans_file(self, batch_id: int) -> str:
+        return storage.child(self.location, "_id_spans", f"{batch_id}.json")
 
     def _batches(self, before: int | None) -> list[int]:
         numbers = storage.committed_numbers(self.spark, self.location, _BATCH)

@@ -108,6 +108,34 @@ def test_a_batch_is_taken_once_and_repeats_are_recognised(spark, tmp_path):
     assert_rows(log.read_last(), [(9,)])
 
 
+def take_ids(log: BatchTable, batch_id: int, ids: list[int]) -> set[str]:
+    """Append the unseen ids, and name the batches that were opened to tell them."""
+    fresh = log.unseen(from_rows(log.spark, log.columns, zip(ids)), "id", batch_id)
+    log.append(fresh, batch_id)
+    return {path.split("/")[-2] for path in fresh.inputFiles()}
+
+
+def test_only_batches_with_overlapping_ids_are_opened(spark, tmp_path):
+    log = BatchTable(spark, str(tmp_path), schema_of(id=LONG))
+    for batch_id in range(4):
+        assert take_ids(log, batch_id, [100 * batch_id, 100 * batch_id + 9]) == set()
+    assert take_ids(log, 4, [105, 109, 400]) == {"batch-1"}
+    assert_rows(log.read_batch(4), zip([105, 400]))
+
+
+def test_ids_are_recognised_after_a_stop_and_in_batches_without_a_note(spark, tmp_path):
+    log = BatchTable(spark, str(tmp_path), schema_of(id=LONG))
+    take_ids(log, 0, [1])
+    # A made-up note, as a writer that was stopped would leave it.
+    (tmp_path / "_id_spans" / "1.json").write_text("[[0, 1")
+    take_ids(log, 1, [1, 2])
+    take_ids(log, 1, [70])
+    take_ids(log, 2, [2, 3])
+    log.append(from_rows(spark, log.columns, [(50,)]), 3)
+    take_ids(log, 4, [1, 50, 60])
+    assert_rows(log.read(), zip([1, 2, 3, 50, 60]))
+
+
 def test_a_replayed_batch_moves_the_totals_once(spark, tmp_path):
     columns = schema_of(key=TEXT, amount=LONG)
     totals = TotalsTable(spark, str(tmp_path), columns, ["key"])
