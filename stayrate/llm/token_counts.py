@@ -5,6 +5,7 @@ revision takes back the old row and adds the new one. A batch costs what its own
 large the corpus has grown.
 """
 
+import json
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,12 +17,13 @@ from pyspark.sql.types import StructType
 from stayrate.llm.corpus import valid_text
 from stayrate.llm.tasks import per_text
 from stayrate.llm.tokenizing import Tokenizer
-from stayrate.sources.storage import child, committed_numbers
+from stayrate.sources import storage
 from stayrate.sources.tables import read_parquet, write_parquet
 
 GROUP = ["source", "lang", "tokenizer_version"]
 MEASURES = ["n_documents", "n_tokens", "n_bytes"]
 
+_BATCH, _SNAPSHOT, _FOLDED = "batch-", "snapshot-", "batches.json"
 _TOTALS = ", ".join([f"{name} string" for name in GROUP] + [f"{name} long" for name in MEASURES])
 
 
@@ -76,7 +78,8 @@ class TokenRollup:
 
     Each batch's net change is a small table of its own, which counts once it is fully written.
     Batches may therefore come in any order, a batch that failed midway leaves no trace, and one
-    that is sent again is skipped. ``commit`` fits Structured Streaming's ``foreachBatch``.
+    that is sent again is skipped. ``commit`` fits Structured Streaming's ``foreachBatch``. Every
+    ``max_pending`` batches are folded into a snapshot, so reading opens a bounded number of tables.
 
     A null text is empty and still a document, and long texts are counted whole. A null source or
     language is a group of its own. Ids are not read, so a repeated row counts each time.
@@ -85,27 +88,59 @@ class TokenRollup:
     spark: SparkSession
     location: str
     tokenizers: list[Tokenizer]
+    max_pending: int = 32
 
     def batches(self) -> list[int]:
         """The ids of the committed batches."""
-        return committed_numbers(self.spark, self.location, "batch-")
+        return storage.committed_numbers(self.spark, self.location, _BATCH)
 
     def commit(self, changes: DataFrame, batch_id: int) -> bool:
         """Apply a batch, unless one with this id is in already. Returns whether it was applied."""
-        if batch_id in self.batches():
+        return self.adjust(deltas(changes, self.tokenizers), batch_id)
+
+    def adjust(self, amounts: DataFrame, batch_id: int) -> bool:
+        """Like ``commit``, for revised counts of texts that are no longer at hand.
+
+        ``amounts`` holds ``GROUP`` and what to add to each of ``MEASURES``; null adds nothing.
+        """
+        if storage.is_committed(self.spark, self._folder(_BATCH, batch_id)):
             return False
-        write_parquet(deltas(changes, self.tokenizers), self._folder(batch_id))
+        write_parquet(_summed(amounts), self._folder(_BATCH, batch_id))
+        batches = self.batches()
+        if len(self._tables(batches)) > self.max_pending:
+            self._fold(batches)
         return True
 
     def totals(self, through: int | None = None) -> DataFrame:
         """The totals of all batches, or of those up to an id. Emptied groups are left out."""
-        wanted = [number for number in self.batches() if through is None or number <= through]
-        changes = read_parquet(self.spark, StructType.fromDDL(_TOTALS), *map(self._folder, wanted))
-        return (
-            changes.groupBy(*GROUP)
-            .agg(*[F.sum(name).alias(name) for name in MEASURES])
-            .where(F.greatest(*map(F.abs, MEASURES)) > 0)
-        )
-
-    def _folder(self, batch_id: int) -> str:
-        return child(self.location, f"batch-{batch_id}")
+        return self._sum_of([n for n in self.batches() if through is None or n <= through])
+
+    def _sum_of(self, batches: list[int]) -> DataFrame:
+        columns = StructType.fromDDL(_TOTALS)
+        return _summed(read_parquet(self.spark, columns, *self._tables(batches)))
+
+    def _tables(self, batches: list[int]) -> list[str]:
+        """Tables that add up to these batches: the newest snapshot, if it fits, and the rest."""
+        tables, pending = [], set(batches)
+        for newest in storage.committed_numbers(self.spark, self.location, _SNAPSHOT)[-1:]:
+            folder = self._folder(_SNAPSHOT, newest)
+            folded = json.loads(storage.read_text(self.spark, storage.child(folder, _FOLDED)))
+            if pending.issuperset(folded):
+                tables, pending = [storage.child(folder, "totals")], pending.difference(folded)
+        return tables + [self._folder(_BATCH, number) for number in sorted(pending)]
+
+    def _fold(self, batches: list[int]) -> None:
+        folder = self._folder(_SNAPSHOT, len(batches))
+        write_parquet(self._sum_of(batches), storage.child(folder, "totals"))
+        storage.write_text(self.spark, storage.child(folder, _FOLDED), json.dumps(batches))
+        storage.mark_committed(self.spark, folder)
+
+    def _folder(self, prefix: str, number: int) -> str:
+        return storage.child(self.location, f"{prefix}{number}")
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    """The net amounts of each group that has any."""
+    groups = [F.col(name).cast("string").alias(name) for name in GROUP]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in MEASURES]
+    return amounts.groupBy(*groups).agg(*sums).where(F.greatest(*map(F.abs, MEASURES)) > 0)
