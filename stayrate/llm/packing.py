@@ -23,7 +23,7 @@ from stayrate.sources.tables import from_rows
 
 RANKING_PARTS = 4_096
 
-_PIECES = "pieces array<struct<piece int, start long, length long, ids_crc32 long>>"
+_PIECE = "piece int, start long, length long, ids_crc32 long"
 _SLOTS = "length long, first_rank long, first_sequence long, per_sequence long, first_offset long"
 
 
@@ -45,7 +45,7 @@ def pack(
     task sorts much more than one in ``ranking_parts`` of the pieces.
     """
     cut = partial(_cut_pieces, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
-    pieces_of = per_text(docs.sparkSession, cut, _PIECES)
+    pieces_of = per_text(docs.sparkSession, cut, f"pieces array<struct<{_PIECE}>>")
     pieces = docs.select("doc_id", pieces_of(valid_text()).alias("cut"))
     pieces = saved(pieces.select("doc_id", F.inline("cut.pieces")), "pieces")
 
@@ -67,22 +67,27 @@ def pack(
 
 
 def sequences(
-    docs: DataFrame, placed: DataFrame, tokenizer: Tokenizer, end_id: int = 0
+    docs: DataFrame, placed: DataFrame, tokenizer: Tokenizer, capacity: int = 2_048, end_id: int = 0
 ) -> DataFrame:
     """``sequence_id`` and the token ``ids`` of each sequence that ``pack`` laid out.
 
-    The documents' ids must be filled and unique.
+    Give it the arguments that ``pack`` had; a placed piece that they do not yield is an error.
+    Pieces are told apart by their checksum too, so ids may be null or repeated.
     """
-    encode = partial(_encode, tokenizer=tokenizer, end_id=end_id)
-    ids_of = per_text(docs.sparkSession, lambda texts: [encode(texts)], "ids array<long>")
-    place = F.struct("sequence_id", "offset", "start", "length")
-    piece = F.slice("encoded.ids", F.col("start") + 1, F.col("length"))
-    in_order = F.sort_array(F.collect_list(F.struct("offset", piece.alias("ids"))))
+    cut = partial(_cut_ids, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
+    pieces_of = per_text(docs.sparkSession, cut, f"pieces array<struct<{_PIECE}, ids array<long>>>")
+    key = F.struct("doc_id", "start", "length", "ids_crc32").alias("key")
+    contents = (
+        docs.select("doc_id", pieces_of(valid_text()).alias("cut"))
+        .select("doc_id", F.inline("cut.pieces"))
+        .select(key, "ids")
+        .dropDuplicates(["key"])
+    )
+    ids = F.coalesce("ids", F.raise_error("a placed piece is not among the documents' pieces"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", ids.alias("ids"))))
     return (
-        docs.select("doc_id", valid_text().alias("text"))
-        .join(placed.groupBy("doc_id").agg(F.collect_list(place).alias("places")), "doc_id")
-        .select("places", ids_of("text").alias("encoded"))
-        .select("encoded", F.inline("places"))
+        placed.select(key, "sequence_id", "offset")
+        .join(saved(contents, "piece-ids"), "key", "left")
         .groupBy("sequence_id")
         .agg(F.flatten(in_order["ids"]).alias("ids"))
     )
@@ -165,14 +170,19 @@ def _ranked(pieces: DataFrame, counts: dict[int, int], ranking_parts: int) -> Da
     )
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> list[np.ndarray]:
-    return [np.append(ids, end_id).astype("<u4") for ids in tokenizer.encode(texts)]
+def _pieces(tokens: np.ndarray, capacity: int, end_id: int) -> Iterator[tuple]:
+    """The fields of ``_PIECE``, and then the ids, of each piece of one document."""
+    ids = np.append(tokens, end_id).astype("<u4")
+    for piece, stop in enumerate(reversed(range(len(ids), 0, -capacity))):
+        start = max(0, stop - capacity)
+        yield piece, start, stop - start, zlib.crc32(ids[start:stop]), ids[start:stop]
 
 
 def _cut_pieces(texts: pa.Array, tokenizer: Tokenizer, capacity: int, end_id: int) -> list[list]:
-    def cut(ids: np.ndarray) -> Iterator[tuple]:
-        for piece, stop in enumerate(reversed(range(len(ids), 0, -capacity))):
-            start = max(0, stop - capacity)
-            yield piece, start, stop - start, zlib.crc32(ids[start:stop])
+    cuts = (_pieces(tokens, capacity, end_id) for tokens in tokenizer.encode(texts))
+    return [[[piece[:-1] for piece in pieces] for pieces in cuts]]
+
 
-    return [[list(cut(ids)) for ids in _encode(texts, tokenizer, end_id)]]
+def _cut_ids(texts: pa.Array, tokenizer: Tokenizer, capacity: int, end_id: int) -> list[list]:
+    cuts = (_pieces(tokens, capacity, end_id) for tokens in tokenizer.encode(texts))
+    return [[[(*piece, ids.astype(np.int64)) for *piece, ids in pieces] for pieces in cuts]]

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from stayrate.llm import packing
-from stayrate.llm.token_counts import TokenRollup, deletes, inserts, revisions
+from stayrate.llm.token_counts import GROUP, MEASURES, TokenRollup, deletes, inserts, revisions
 from stayrate.llm.tokenizing import Tokenizer
 from tests.comparing import assert_rows
 from tests.llm.texts import ODD_ROWS, ODD_TEXTS, documents, odd_documents, prose
@@ -73,6 +74,37 @@ def test_changes_count_once_in_any_order(spark, tokenizer, tmp_path):
     assert_rows(rollup.totals(through=1).select("lang", "n_tokens"), [("de", 2), ("en", 2)])
 
 
+def test_snapshots_bound_the_reading_and_count_late_batches(spark, tokenizer, tmp_path):
+    rollup = TokenRollup(spark, str(tmp_path), [tokenizer], max_pending=2)
+    # A made-up snapshot, as a writer that was stopped would leave it.
+    (tmp_path / "snapshot-9").mkdir()
+    (tmp_path / "snapshot-9" / "batches.json").write_text("[1, 2")
+
+    def add(tokens: int, batch_id: int) -> bool:
+        values = ["web", None, "v1", 1, tokens, None]
+        columns = [F.lit(value).alias(name) for name, value in zip(GROUP + MEASURES, values)]
+        return rollup.adjust(spark.range(1).select(columns), batch_id)
+
+    assert all([add(1, 5), add(10, 6), add(-100, 7), add(1_000, 2)]) and not add(10, 6)
+    assert_rows(rollup.totals(), [("web", None, "v1", 4, 911, 0)])
+    assert {path.split("/")[-2] for path in rollup.totals().inputFiles()} == {"totals", "batch-2"}
+    assert_rows(rollup.totals(through=6).select("n_tokens"), [(1_011,)])
+    add(10_000, 3)
+    assert_rows(rollup.totals().select("n_tokens"), [(10_911,)])
+
+
+def test_a_restarted_stream_counts_each_document_once(spark, tokenizer, tmp_path):
+    rollup = TokenRollup(spark, str(tmp_path / "rollup"), [tokenizer])
+    landing = str(tmp_path / "landing")
+    for texts in (["one two", None], ["three"]):
+        docs = documents(spark, texts)
+        docs.write.parquet(landing, mode="append")
+        writer = inserts(spark.readStream.schema(docs.schema).parquet(landing)).writeStream
+        writer = writer.foreachBatch(rollup.commit).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_rows(rollup.totals().select(MEASURES), [(3, 3, 12)])
+
+
 def test_the_fullest_subset_is_the_best_of_all():
     rng = random.Random(1)
     for _ in range(300):
@@ -112,7 +144,9 @@ def assert_gapless(pieces: list, capacity: int) -> int:
 
 
 def test_odd_rows_are_cut_and_packed(spark, tokenizer):
-    pieces, expected = packing.pack(odd_documents(spark), tokenizer).collect(), []
+    docs = odd_documents(spark)
+    placed = packing.pack(docs, tokenizer)
+    pieces, expected = placed.collect(), []
     encode = plain_encoder(tokenizer)
     for doc_id, text, *_ in ODD_ROWS:
         ids = np.array([*encode(text), 0], "<u4")
@@ -122,13 +156,22 @@ def test_odd_rows_are_cut_and_packed(spark, tokenizer):
     assert_rows([piece[:5] for piece in pieces], expected)
     assert_gapless(pieces, 2_048)
 
+    sequences = dict(packing.sequences(docs, placed, tokenizer).collect())
+    assert sum(map(len, sequences.values())) == sum(piece.length for piece in pieces)
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][piece.offset :][: piece.length]
+        assert zlib.crc32(np.array(ids, "<u4")) == piece.ids_crc32
+    with pytest.raises(Exception, match="not among the documents"):
+        packing.sequences(docs.where("doc_id != 4"), placed, tokenizer).collect()
+
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_documents_come_back_whole_from_full_sequences(spark, tokenizer):
     texts = [prose(n, n % 40) for n in range(120)] + ["the same words"] * 80 + [" a" * 63]
     docs, encode = documents(spark, texts), plain_encoder(tokenizer)
     placed = packing.pack(docs, tokenizer, capacity=64, ranking_parts=30)
-    pieces, sequences = placed.collect(), dict(packing.sequences(docs, placed, tokenizer).collect())
+    pieces = placed.collect()
+    sequences = dict(packing.sequences(docs, placed, tokenizer, capacity=64).collect())
 
     restored = defaultdict(list)
     for piece in sorted(pieces):
