@@ -24,6 +24,7 @@ from stayrate.sources.tables import from_rows
 RANKING_PARTS = 4_096
 
 _PIECE = "piece int, start long, length long, ids_crc32 long"
+_BASES = "length long, part long, base long"
 _SLOTS = "length long, first_rank long, first_sequence long, per_sequence long, first_offset long"
 
 
@@ -160,8 +161,9 @@ def _ranked(pieces: DataFrame, counts: dict[int, int], ranking_parts: int) -> Da
     salted = pieces.join(F.broadcast(parts), "length").withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.col("parts"))
     )
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    offsets = salted.groupBy("length", "part").count().withColumn("base", before)
+    # At most ``ranking_parts`` rows, and one more for each length.
+    sizes = salted.groupBy("length", "part").count().collect()
+    offsets = from_rows(pieces.sparkSession, StructType.fromDDL(_BASES), _first_ranks(sizes))
     in_part = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
     return (
         salted.withColumn("number", F.row_number().over(in_part))
@@ -170,6 +172,14 @@ def _ranked(pieces: DataFrame, counts: dict[int, int], ranking_parts: int) -> Da
     )
 
 
+def _first_ranks(sizes: list[tuple]) -> Iterator[tuple]:
+    """The rank at which each part of a length begins, as rows of ``_BASES``."""
+    ranked = Counter()
+    for length, part, size in sorted(sizes):
+        yield length, part, ranked[length]
+        ranked[length] += size
+
+
 def _pieces(tokens: np.ndarray, capacity: int, end_id: int) -> Iterator[tuple]:
     """The fields of ``_PIECE``, and then the ids, of each piece of one document."""
     ids = np.append(tokens, end_id).astype("<u4")
