@@ -1,11 +1,8 @@
 """Running Python code inside Spark tasks, a few megabytes at a time."""
 
-import io
 import itertools
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,29 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import stayrate
-from stayrate.sources.storage import child, new_run_folder, write_bytes
+from stayrate.shipping import ship_library
 
 SLICE_BYTES = 2 << 20
 ROWS_AT_ONCE = 512
 
 Batches = Iterator[pa.RecordBatch]
 
-_ARCHIVE = "stayrate-library.zip"
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    package, content = Path(stayrate.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    location = child(new_run_folder(spark, "library"), _ARCHIVE)
-    context.addPyFile(write_bytes(spark, location, content.getvalue()))
-
 
 def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, of about ``size`` bytes each."""
