@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from stayrate.models import binning, learners
-from stayrate.models.learners import Forest
+from stayrate.models import binning, boosting, learners
+from stayrate.models.learners import Boosted, Forest
 from stayrate.sources.storage import materialize
 
 SEED = 42
@@ -89,3 +89,15 @@ def test_a_forest_over_rows_that_nothing_tells_apart_gives_their_churn_rate(spar
     rows = materialize(training.drop("features").crossJoin(F.broadcast(same)))
     [score] = set(scores_of(Forest(1, depth=2, trees=50).fit(rows, SEED), rows))
     assert score == pytest.approx(rows.agg(F.avg("label")).first()[0], abs=0.01)
+
+
+def test_boosting_over_blocks_gives_mllibs_model(spark, training, monkeypatch):
+    monkeypatch.setattr(boosting, "_PASSES_PER_CACHE", 5)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 10)
+    setting, held = Boosted(trees=7, depth=2), spark.sparkContext._jsc.getPersistentRDDs
+    before, own = set(held()), setting.fit(training, SEED)
+    assert set(held()) <= before
+    mllibs = setting.estimator(SEED).fit(training)
+    assert scores_of(own, training) == pytest.approx(scores_of(mllibs, training), abs=1e-10)
+    shares = mllibs.featureImportances.toArray()
+    assert own.featureImportances.toArray() == pytest.approx(shares, abs=1e-10)
