@@ -10,8 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from stayrate.models import binning, boosting, learners
+from stayrate.models import binning, boosting, learners, validation
 from stayrate.models.learners import Boosted, Forest
+from stayrate.operators.sampling import SplitRule
 from stayrate.sources.storage import materialize
 
 SEED = 42
@@ -101,3 +102,16 @@ def test_boosting_over_blocks_gives_mllibs_model(spark, training, monkeypatch):
     assert scores_of(own, training) == pytest.approx(scores_of(mllibs, training), abs=1e-10)
     shares = mllibs.featureImportances.toArray()
     assert own.featureImportances.toArray() == pytest.approx(shares, abs=1e-10)
+
+
+def search_jobs(training, candidates: list) -> int:
+    rule = SplitRule(folds=3)
+    return jobs_of(
+        training.sparkSession,
+        lambda: validation.held_out_predictions(training, rule, candidates, concurrent_fits=3),
+    )
+
+
+def test_all_forests_of_a_search_share_one_pass_per_level(training):
+    one = search_jobs(training, [Forest(2, depth=1, trees=3)])
+    assert search_jobs(training, [Forest(tried, depth=3, trees=3) for tried in (2, 7)]) == one + 2
