@@ -115,3 +115,9 @@ def search_jobs(training, candidates: list) -> int:
 def test_all_forests_of_a_search_share_one_pass_per_level(training):
     one = search_jobs(training, [Forest(2, depth=1, trees=3)])
     assert search_jobs(training, [Forest(tried, depth=3, trees=3) for tried in (2, 7)]) == one + 2
+
+
+def test_all_boosted_models_of_a_search_share_the_passes_of_the_longest(training):
+    one = search_jobs(training, [Boosted(trees=1, depth=1)])
+    grid = [Boosted(trees, depth) for trees in (1, 2) for depth in (1, 2)]
+    assert search_jobs(training, grid) == one + 3
