@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from stayrate.models import binning, boosting, learners, validation
-from stayrate.models.learners import Boosted, Forest
+from stayrate.models.learners import Boosted, Forest, Logistic
 from stayrate.operators.sampling import SplitRule
 from stayrate.sources.storage import materialize
 
@@ -121,3 +121,15 @@ def test_all_boosted_models_of_a_search_share_the_passes_of_the_longest(training
     one = search_jobs(training, [Boosted(trees=1, depth=1)])
     grid = [Boosted(trees, depth) for trees in (1, 2) for depth in (1, 2)]
     assert search_jobs(training, grid) == one + 3
+
+
+def test_a_search_fits_small_regressions_in_few_tasks_on_all_their_rows(training, monkeypatch):
+    model, seen = learners.LogisticRegression(maxIter=1).fit(training), []
+
+    def fit(_, rows, seed):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return model
+
+    monkeypatch.setattr(Logistic, "fit", fit)
+    search_jobs(materialize(training.repartition(12)), [Logistic()])
+    assert seen == [(3, 1_000)] * 3
