@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
-from stayrate.models import learners, validation
+from stayrate.models import encoder, learners, validation
 from stayrate.models.churn_model import ChurnModel
 from stayrate.models.learners import Boosted, Forest, Logistic
 from stayrate.models.study import Study
@@ -62,6 +63,16 @@ def test_the_feature_vector_holds_the_design_matrix(study, awkward_dir):
     assert_rows(cells, run_sql(DESIGN_MATRIX, awkward_dir)[1])
 
 
+def test_few_levels_give_the_same_vectors_without_a_look_up(study, monkeypatch):
+    odd = {"gender": F.lit("never seen"), "contract": F.lit(None), "tenure": F.lit(None)}
+    both = study.rows.union(study.rows.withColumns(odd))
+    compared = [row.features for row in study.encoder.encode(both).collect()]
+    monkeypatch.setattr(encoder, "MAX_DENSE_DUMMIES", 0)
+    looked_up = [row.features for row in study.encoder.encode(both).collect()]
+    assert all(isinstance(vector, DenseVector) for vector in compared)
+    assert sorted(map(list, compared)) == sorted(list(one.toArray()) for one in looked_up)
+
+
 def test_one_hot_coding_keeps_the_baselines(study):
     assert long_design_matrix(study.rows, drop_baseline=False).count() == 23 * study.rows.count()
 
