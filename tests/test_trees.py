@@ -5,12 +5,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from stayrate.models import binning, boosting, learners, validation
+from stayrate.models import binning, boosting, forests, learners, validation
 from stayrate.models.learners import Boosted, Forest, Logistic
 from stayrate.operators.sampling import SplitRule
 from stayrate.sources.storage import materialize
@@ -85,6 +85,20 @@ def test_a_forest_is_the_same_however_tasks_divide_its_trees(training, monkeypat
     assert scores_on(1) == scores_on(5)
 
 
+def test_subtracting_siblings_gives_the_forest_of_counting_every_node(training, monkeypatch):
+    setting = Forest(2, depth=7, trees=12)
+    subtracted = scores_of(setting.fit(training, SEED), training)
+    monkeypatch.setattr(forests, "_MAX_KEPT_COUNTS", 0)
+    assert scores_of(setting.fit(training, SEED), training) == subtracted
+
+
+def test_a_forest_is_the_same_when_the_counts_of_a_level_are_lost(training, monkeypatch):
+    setting = Forest(3, depth=3, trees=12)
+    kept = scores_of(setting.fit(training, SEED), training)
+    monkeypatch.setattr(StorageLevel, "MEMORY_AND_DISK", StorageLevel.NONE)
+    assert scores_of(setting.fit(training, SEED), training) == kept
+
+
 def test_a_forest_over_rows_that_nothing_tells_apart_gives_their_churn_rate(spark, training):
     same = spark.createDataFrame([(Vectors.dense(1, 0),)], ["features"])
     rows = materialize(training.drop("features").crossJoin(F.broadcast(same)))
@@ -123,6 +137,36 @@ def test_all_boosted_models_of_a_search_share_the_passes_of_the_longest(training
     assert search_jobs(training, grid) == one + 3
 
 
+def test_another_kind_of_tree_reads_each_row_twice_whatever_the_folds(spark, training):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    def reads_of(candidates: list) -> int:
+        before = reads.value
+        search_jobs(training.rdd.map(counted).toDF(training.schema), candidates)
+        return reads.value - before
+
+    forest, boosted = Forest(2, depth=1, trees=1), Boosted(trees=1, depth=1)
+    assert reads_of([forest, boosted]) - reads_of([forest]) < 3 * training.count()
+
+
+def test_a_search_scores_a_fold_as_a_model_fitted_to_the_others_alone(training, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    candidates = [Forest(2, 2, trees=3), Forest(7, 3, trees=12), Boosted(2, 3), Boosted(3, 3)]
+    found = validation.held_out_predictions(training, SplitRule(folds=3), candidates, 3).collect()
+    assert len(found) == len(candidates) * training.count()
+    for learner in candidates:
+        alone = learner.fit(training.where("fold != 2"), SEED)
+        expected = learners.predict(alone, training.where("fold = 2")).collect()
+        own = [row for row in found if (row.fold, row.setting) == (2, learner.setting)]
+        for churn in ("Yes", "No"):
+            scores = [sorted(r.score for r in rows if r.churn == churn) for rows in (own, expected)]
+            assert scores[0] == pytest.approx(scores[1], abs=1e-10)
+
+
 def test_a_search_fits_small_regressions_in_few_tasks_on_all_their_rows(training, monkeypatch):
     model, seen = learners.LogisticRegression(maxIter=1).fit(training), []
 
@@ -133,3 +177,12 @@ def test_a_search_fits_small_regressions_in_few_tasks_on_all_their_rows(training
     monkeypatch.setattr(Logistic, "fit", fit)
     search_jobs(materialize(training.repartition(12)), [Logistic()])
     assert seen == [(3, 1_000)] * 3
+
+
+def test_the_wide_bundles_of_a_large_block_keep_every_rows_side():
+    bins = np.random.default_rng(0).integers(0, 32, (4, 140_000), np.uint8)
+    splits = binning.Splits(np.arange(4).repeat(31), np.tile(np.arange(31.0), 4), 140_000, 4)
+    bundles, goes_right = binning._bundles(bins, splits), np.unpackbits(splits.sides(bins), axis=1)
+    assert len(bundles) == 2
+    for bundle in bundles:
+        assert np.array_equal(~bundle.goes_left[bundle.codes].T, goes_right[bundle.splits])
