@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrate.llm import quality
-from stayrate.llm.corpus import load
+from stayrate.llm.corpus import DOCUMENT_KEY, load, text_version
 from stayrate.llm.decontamination import contamination
 from stayrate.llm.language_id import LanguageIdentifier
 from stayrate.llm.language_model import score_documents
@@ -12,7 +12,7 @@ from stayrate.llm.licences import LicenceClassifier
 from stayrate.llm.minhash import MinHashScheme
 from stayrate.llm.near_duplicates import duplicate_groups
 from stayrate.llm.packing import pack
-from stayrate.llm.repeated_passages import remove_repeats
+from stayrate.llm.repeated_passages import remove_repeats, shared_passages
 from stayrate.llm.tokenizing import Tokenizer
 from stayrate.llm.toxicity import ToxicityModel
 
@@ -34,17 +34,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeats of 400 bytes go, and a digest of what is left."""
-    cut = remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=400)
+    """What each document loses when all repeats of 400 bytes go, and a digest of what is left.
+
+    A copied paragraph is often too short for that cut. ``n_shared_words`` therefore counts the
+    words, cut or not, in passages of over 50 words that another document holds too.
+    """
+    docs = load(spark, data_dir, "documents")
+    docs = docs.select("doc_id", text_version().alias("version"), "text")
     size = F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long")
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
-    return cut.select(
+    covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    cuts = remove_repeats(docs, min_bytes=400).select(
         "document.doc_id",
+        "document.version",
         size.alias("n_bytes"),
-        removed.alias("n_removed"),
+        covered.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    shared = shared_passages(docs, min_words=51)
+    shared = shared.select(*DOCUMENT_KEY, covered.alias("n_shared_words"))
+    return cuts.join(shared, DOCUMENT_KEY, "left").fillna({"n_shared_words": 0}).drop("version")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

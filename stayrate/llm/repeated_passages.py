@@ -10,8 +10,11 @@ A *window* is a string of ``min_bytes`` bytes. Spark first brings equal windows
    repeats exactly if its suffix shares ``min_bytes`` bytes with a neighbour.
 
 Anchors only decide where bytes go, so a collision among them costs time and changes no result.
+
+The same steps, on windows of whole words, find the passages that documents share with each other.
 """
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -35,7 +38,7 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_HASH_BASE, -1, 1 << 64)
 _HASHED_AT_ONCE = 1 << 15
 _POSITION_MASK = np.uint64((1 << 17) - 1)
-_SEPARATOR, _FIRST_BYTE = 1, 2
+_SEPARATOR, _FIRST_SYMBOL = 1, 2
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,55 @@ class Sharding:
     route_fragments: int = 4_096
 
 
+@dataclass(frozen=True)
+class _ByteWindow:
+    """A window whose symbols are bytes. It repeats if it starts in any other place."""
+
+    size: int
+    across_documents = False
+
+    def split(self, text: bytes) -> bytes:
+        return text
+
+    def join(self, symbols: bytes) -> bytes:
+        return symbols
+
+    def hashes(self, text: bytes) -> np.ndarray:
+        return np.frombuffer(text, np.uint8)
+
+    def length(self, content: str) -> Column:
+        return F.octet_length(content)
+
+    def shard(self, capacity: int, memory_bytes: int) -> "_Shard":
+        return _Shard(capacity, memory_bytes)
+
+
+@dataclass(frozen=True)
+class _WordWindow:
+    """A window whose symbols are words. It repeats only if it stands under another id."""
+
+    size: int
+    across_documents = True
+
+    def split(self, text: bytes) -> list[bytes]:
+        return text.split()
+
+    def join(self, symbols: list[bytes]) -> bytes:
+        return b" ".join(symbols)
+
+    def hashes(self, text: bytes) -> np.ndarray:
+        return np.fromiter(map(zlib.crc32, text.split()), np.uint32)
+
+    def length(self, content: str) -> Column:
+        return F.regexp_count(F.col(content).cast("string"), F.lit(" ")) + 1
+
+    def shard(self, capacity: int, memory_bytes: int) -> "_WordShard":
+        return _WordShard(capacity, memory_bytes)
+
+
+_Window = _ByteWindow | _WordWindow
+
+
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()
 ) -> DataFrame:
@@ -109,16 +161,38 @@ def repeated_spans(
     """``doc_id``, ``version`` and ``spans`` of the texts from which ``remove_repeats`` cuts."""
     if not 1 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_DEPTH}")
+    return _covered_spans(docs, _ByteWindow(min_bytes), sharding)
+
+
+def shared_passages(
+    docs: DataFrame, min_words: int = 51, sharding: Sharding = Sharding()
+) -> DataFrame:
+    """Find each word inside a run of ``min_words`` words that also stands under another id.
+
+    Words lie between ASCII white space and are compared exactly; the space between them is
+    ignored. Returns ``doc_id``, ``version`` and ``spans`` (the maximal shared ranges of words, from
+    0 and without their ``stop``), once for each id and text that has any.
+
+    Texts of any length are read whole. Rows without an id are left out, and rows under one id do
+    not count against each other.
+    """
+    if not 1 <= min_words <= MAX_DEPTH:
+        raise ValueError(f"min_words must lie between 1 and {MAX_DEPTH}")
+    return _covered_spans(docs, _WordWindow(min_words), sharding)
+
+
+def _covered_spans(docs: DataFrame, window: _Window, sharding: Sharding) -> DataFrame:
+    """The maximal ranges of symbols that repeating windows cover, for each text that has any."""
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    reach = min_bytes - min_bytes // 4
-    fragments = _routed_fragments(texts, min_bytes, reach, sharding.crowd)
+    reach = window.size - window.size // 4
+    fragments = _routed_fragments(texts, window, reach, sharding.crowd)
     to_sort, copied = _thin_out(
-        fragments.where("crowded").drop("crowded"), min_bytes, reach, sharding.route_fragments
+        fragments.where("crowded").drop("crowded"), window, reach, sharding.route_fragments
     )
     found = map_groups(
         reduce(DataFrame.unionByName, to_sort, fragments.where("not crowded").drop("crowded")),
         ["route"],
-        partial(_sort_shards, min_bytes=min_bytes, sharding=sharding),
+        partial(_sort_shards, window=window, sharding=sharding),
         "doc_id long, version long, start long, stop long",
     )
     gathered = (
@@ -138,11 +212,11 @@ def repeated_spans(
     return saved(gathered.select(*DOCUMENT_KEY, merged.alias("spans")), "repeated-spans")
 
 
-def _routed_fragments(texts: DataFrame, min_bytes: int, reach: int, crowd: int) -> DataFrame:
+def _routed_fragments(texts: DataFrame, window: _Window, reach: int, crowd: int) -> DataFrame:
     """The stretches of text whose anchors stand in several places, each with its route."""
     anchors_of = per_text(
         texts.sparkSession,
-        partial(_anchor_lists, min_bytes=min_bytes, reach=reach),
+        partial(_anchor_lists, window=window, reach=reach),
         "anchor array<long>, first array<int>, last array<int>, places array<int>",
     )
     listed = texts.select(*DOCUMENT_KEY, anchors_of("text").alias("runs"))
@@ -151,15 +225,16 @@ def _routed_fragments(texts: DataFrame, min_bytes: int, reach: int, crowd: int)
     anchors = saved(listed.select(*DOCUMENT_KEY, runs), "anchors")
 
     stretch = F.xxhash64(*DOCUMENT_KEY, F.floor(F.col("first") / FRAGMENT_WINDOWS))
+    recurs = F.min("doc_id") < F.max("doc_id") if window.across_documents else F.sum("places") > 1
     routes = (
         anchors.groupBy("anchor")
         .agg(
-            F.sum("places").alias("places"),
+            recurs.alias("recurs"),
             (F.count("*") > crowd).alias("crowded"),
             F.min(stretch).alias("route"),
         )
-        .where("places > 1")
-        .drop("places")
+        .where("recurs")
+        .drop("recurs")
     )
     route = F.when(F.col("crowded"), F.col("anchor")).otherwise(F.col("route")).alias("route")
     wanted = (
@@ -170,44 +245,65 @@ def _routed_fragments(texts: DataFrame, min_bytes: int, reach: int, crowd: int)
     )
     fragments = map_rows(
         texts.join(saved(wanted, "wanted-windows"), DOCUMENT_KEY),
-        partial(_cut_fragments, min_bytes=min_bytes),
+        partial(_cut_fragments, window=window),
         f"{_FRAGMENT}, crowded boolean",
     )
     return saved(fragments, "fragments")
 
 
 def _thin_out(
-    crowded: DataFrame, min_bytes: int, reach: int, limit: int
+    crowded: DataFrame, window: _Window, reach: int, limit: int
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """Bound the routes of very common anchors: the fragments to sort, and the spans of copies.
 
-    Equal fragments repeat each other whole, so one of them stands in for all. A route that is
-    still too large is split by longer anchors, down to anchors that are whole windows.
+    Equal fragments repeat each other whole, so one or two of them stand in for all. A route that
+    is still too large is split by longer anchors, down to anchors that are whole windows.
     """
     to_sort, copied = [], []
     while not crowded.isEmpty():
-        kinds = crowded.groupBy("route", "content").agg(
-            F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("place")
-        )
-        kinds = saved(kinds, "distinct-fragments")
-        copies = crowded.join(kinds.where("copies > 1"), ["route", "content"], "left_semi")
-        stop = F.col("start") + F.octet_length("content")
+        copies, kept = (_copies_across_documents if window.across_documents else _copies)(crowded)
+        stop = F.col("start") + window.length("content")
         copied.append(copies.select(*_PLACE, stop.alias("stop")))
 
-        distinct = kinds.select("place.*", "route", "content")
         if reach == 1:
-            return [*to_sort, distinct], copied
-        large = saved(kinds.groupBy("route").count().where(F.col("count") > limit), "large-routes")
-        to_sort.append(distinct.join(large, "route", "left_anti"))
+            return [*to_sort, kept], copied
+        large = saved(kept.groupBy("route").count().where(F.col("count") > limit), "large-routes")
+        to_sort.append(kept.join(large, "route", "left_anti"))
         if large.isEmpty():
             break
         reach = max(1, reach // 4)
-        split = partial(_split_fragments, min_bytes=min_bytes, reach=reach)
-        pieces = map_rows(distinct.join(large, "route", "left_semi"), split, _FRAGMENT)
+        split = partial(_split_fragments, window=window, reach=reach)
+        pieces = map_rows(kept.join(large, "route", "left_semi"), split, _FRAGMENT)
         crowded = saved(pieces, "split-fragments")
     return to_sort, copied
 
 
+def _copies(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fragments that equal another, and one fragment of each kind."""
+    kinds = fragments.groupBy("route", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("place")
+    )
+    kinds = saved(kinds, "distinct-fragments")
+    copies = fragments.join(kinds.where("copies > 1"), ["route", "content"], "left_semi")
+    return copies, kinds.select("place.*", "route", "content")
+
+
+def _copies_across_documents(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fragments that equal one under another id, and those that still have to be sorted.
+
+    Of the former, two with different ids stay, so that any third fragment differs in id from one.
+    Copies under a single id prove nothing yet, and all stay.
+    """
+    place = F.struct(*_PLACE)
+    kinds = fragments.groupBy("route", "content").agg(
+        F.min(place).alias("first"), F.max(place).alias("last")
+    )
+    shared = saved(kinds.where("first.doc_id < last.doc_id"), "shared-fragments")
+    stand_ins = shared.select(F.inline(F.array("first", "last")), "route", "content")
+    copies = fragments.join(shared, ["route", "content"], "left_semi")
+    return copies, stand_ins.unionByName(fragments.join(shared, ["route", "content"], "left_anti"))
+
+
 @cache
 def _powers(base: int) -> np.ndarray:
     return np.full(_HASHED_AT_ONCE + MAX_DEPTH, base, np.uint64).cumprod()
@@ -225,17 +321,18 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([True], values[1:] != values[:-1])).nonzero()[0]
 
 
-def _anchor_runs(text: bytes, min_bytes: int, reach: int) -> tuple[np.ndarray, ...]:
+def _anchor_runs(text: bytes, window: _Window, reach: int) -> tuple[np.ndarray, ...]:
     """Each run of windows with one anchor: the anchor, its first and last window, and its places.
 
     A window chooses among the ``reach`` substrings of equal length that it holds.
     """
-    windows, length = len(text) - min_bytes + 1, min_bytes - reach + 1
+    symbols = window.hashes(text)
+    windows, length = len(symbols) - window.size + 1, window.size - reach + 1
     if windows < 1:
         return (np.zeros(0, np.int64),) * 4
     anchors, firsts = [], []
     for offset in range(0, windows, _HASHED_AT_ONCE):
-        block = np.frombuffer(text, np.uint8)[offset : offset + _HASHED_AT_ONCE + min_bytes - 1]
+        block = symbols[offset : offset + _HASHED_AT_ONCE + window.size - 1]
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum(block * _powers(_INVERSE_BASE)[: len(block)], out=sums[1:])
         hashes = (sums[length:] - sums[:-length]) * _powers(_HASH_BASE)[length : len(sums)]
@@ -250,16 +347,16 @@ def _anchor_runs(text: bytes, min_bytes: int, reach: int) -> tuple[np.ndarray, .
     return anchors[opens].view(np.int64), firsts[opens], firsts[closes] - 1, closes - opens
 
 
-def _anchor_lists(texts: pa.Array, min_bytes: int, reach: int) -> list[pa.Array]:
-    columns = list(zip(*(_anchor_runs(text, min_bytes, reach) for text in texts.to_pylist())))
+def _anchor_lists(texts: pa.Array, window: _Window, reach: int) -> list[pa.Array]:
+    columns = list(zip(*(_anchor_runs(text, window, reach) for text in texts.to_pylist())))
     offsets = np.cumsum([0, *map(len, columns[0])], dtype=np.int32)
     return [pa.ListArray.from_arrays(offsets, np.concatenate(column)) for column in columns]
 
 
-def _cut_fragments(rows: Iterator[dict], min_bytes: int) -> Iterator[tuple]:
+def _cut_fragments(rows: Iterator[dict], window: _Window) -> Iterator[tuple]:
     """Join adjacent runs of windows on one route, and cut out their bytes in bounded pieces."""
     for row in rows:
-        stretches = []
+        symbols, stretches = window.split(row["text"]), []
         for first, last, *route in zip(row["first"], row["last"], row["route"], row["crowded"]):
             if stretches and stretches[-1][1:] == [first, route]:
                 stretches[-1][1] = last + 1
@@ -267,15 +364,16 @@ def _cut_fragments(rows: Iterator[dict], min_bytes: int) -> Iterator[tuple]:
                 stretches.append([first, last + 1, route])
         for first, stop, (route, crowded) in stretches:
             for start in range(first, stop, FRAGMENT_WINDOWS):
-                content = row["text"][start : min(start + FRAGMENT_WINDOWS, stop) + min_bytes - 1]
-                yield row["doc_id"], row["version"], start, route, content, crowded
+                piece = symbols[start : min(start + FRAGMENT_WINDOWS, stop) + window.size - 1]
+                yield row["doc_id"], row["version"], start, route, window.join(piece), crowded
 
 
-def _split_fragments(rows: Iterator[dict], min_bytes: int, reach: int) -> Iterator[tuple]:
+def _split_fragments(rows: Iterator[dict], window: _Window, reach: int) -> Iterator[tuple]:
     for row in rows:
-        runs = (column.tolist() for column in _anchor_runs(row["content"], min_bytes, reach))
+        symbols = window.split(row["content"])
+        runs = (column.tolist() for column in _anchor_runs(row["content"], window, reach))
         for anchor, first, last, _ in zip(*runs):
-            content = row["content"][first : last + min_bytes]
+            content = window.join(symbols[first : last + window.size])
             yield row["doc_id"], row["version"], row["start"] + first, anchor, content
 
 
@@ -293,14 +391,14 @@ class _Shard:
 
     def add(self, content: bytes, places: list[tuple]) -> None:
         stop = self.size + len(content)
-        self.text[self.size : stop] = np.frombuffer(content, np.uint8) + np.uint16(_FIRST_BYTE)
+        self.text[self.size : stop] = np.frombuffer(content, np.uint8) + np.uint16(_FIRST_SYMBOL)
         self.text[stop] = _SEPARATOR
         self.fragments.append((self.size, stop, places))
         self.size = stop + 1
 
     def spans(self, min_bytes: int) -> Iterator[tuple]:
         text = self.text[: self.size + 1]
-        suffixes, shared = sort_suffixes(text, _FIRST_BYTE + 256, min_bytes, self.space)
+        suffixes, shared = sort_suffixes(text, _FIRST_SYMBOL + 256, min_bytes, self.space)
         repeats = self.space.zeros(len(text), np.bool_)
         for low, high in self.space.blocks(1, len(text)):
             slots = low + np.flatnonzero(shared[low:high] == min_bytes)
@@ -308,24 +406,85 @@ class _Shard:
         for begin, end, places in self.fragments:
             # The suffixes of a fragment with several places each stand for several equal ones.
             windows = repeats[begin : end - min_bytes + 1] | (len(places) > 1)
-            padded = np.concatenate(([False], windows, [False]))
-            for first, stop in np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist():
-                for doc_id, version, start in places:
-                    yield doc_id, version, start + first, start + stop + min_bytes - 1
+            yield from _spans_at(places, windows, min_bytes)
+
+
+class _WordShard:
+    """The distinct fragments of some routes, as a single text of word numbers.
+
+    Each position has an *owner*: its document, or its fragment if several documents hold that.
+    """
+
+    def __init__(self, capacity: int, memory_bytes: int):
+        self.space = Workspace(memory_bytes)
+        self.text = self.space.zeros(capacity + 1, np.int32)
+        self.room, self.size = capacity, 0
+        self.numbers = {}
+        self.fragments = []
+
+    def has_room(self, size: int) -> bool:
+        return size <= self.room
+
+    def add(self, content: bytes, places: list[tuple]) -> None:
+        words = [self.numbers.setdefault(word, len(self.numbers)) for word in content.split()]
+        stop = self.size + len(words)
+        self.text[self.size : stop] = np.add(words, _FIRST_SYMBOL)
+        self.text[stop] = _SEPARATOR
+        self.fragments.append((self.size, stop, places, min(places)[0] < max(places)[0]))
+        self.room, self.size = self.room - len(content) - 1, stop + 1
+
+    def spans(self, min_words: int) -> Iterator[tuple]:
+        repeats = self._with_other_owners(min_words)
+        for begin, end, places, copied in self.fragments:
+            yield from _spans_at(places, repeats[begin : end - min_words + 1] | copied, min_words)
+
+    def _renumbered(self) -> np.ndarray:
+        """The text with shuffled numbers: new words would form rising runs, which sort slowly."""
+        shuffled = np.random.default_rng(0).permutation(len(self.numbers))
+        numbers = np.concatenate((np.arange(_FIRST_SYMBOL), _FIRST_SYMBOL + shuffled))
+        for low, high in self.space.blocks(0, self.size):
+            self.text[low:high] = numbers[self.text[low:high]]
+        return self.text[: self.size + 1]
+
+    def _with_other_owners(self, min_words: int) -> np.ndarray:
+        """Whether the window at each position lies in a run of equal ones with several owners."""
+        text, space = self._renumbered(), self.space
+        suffixes, shared = sort_suffixes(text, _FIRST_SYMBOL + len(self.numbers), min_words, space)
+        owners, first_seen = space.zeros(len(text), suffixes.dtype), {}
+        for begin, end, places, copied in self.fragments:
+            owners[begin:end] = begin if copied else first_seen.setdefault(places[0][0], begin)
+        runs, mixed = space.zeros(len(text), suffixes.dtype), space.zeros(len(text), np.bool_)
+        for low, high in space.blocks(1, len(text)):
+            equal = shared[low:high] == min_words
+            runs[low:high] = runs[low - 1] + np.cumsum(~equal)
+            slots = low + np.flatnonzero(equal)
+            mixed[runs[slots[owners[suffixes[slots]] != owners[suffixes[slots - 1]]]]] = True
+        repeats = space.zeros(len(text), np.bool_)
+        for low, high in space.blocks(0, len(text)):
+            repeats[suffixes[low:high]] = mixed[runs[low:high]]
+        return repeats
+
+
+def _spans_at(places: list[tuple], windows: np.ndarray, size: int) -> Iterator[tuple]:
+    """What the marked windows of a fragment cover, in each of its places."""
+    padded = np.concatenate(([False], windows, [False]))
+    for first, stop in np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist():
+        for doc_id, version, start in places:
+            yield doc_id, version, start + first, start + stop + size - 1
 
 
 def _sort_shards(
-    routes: Iterable[list[dict]], min_bytes: int, sharding: Sharding
+    routes: Iterable[list[dict]], window: _Window, sharding: Sharding
 ) -> Iterator[tuple]:
-    shard = _Shard(0, sharding.memory_bytes)
+    shard = window.shard(0, sharding.memory_bytes)
     for route in routes:
         places = defaultdict(list)
         for row in route:
             places[row["content"]].append((row["doc_id"], row["version"], row["start"]))
         size = sum(len(content) + 1 for content in places)
         if not shard.has_room(size):
-            yield from shard.spans(min_bytes)
-            shard = _Shard(max(size, sharding.shard_bytes), sharding.memory_bytes)
+            yield from shard.spans(window.size)
+            shard = window.shard(max(size, sharding.shard_bytes), sharding.memory_bytes)
         for content, found_at in places.items():
             shard.add(content, found_at)
-    yield from shard.spans(min_bytes)
+    yield from shard.spans(window.size)

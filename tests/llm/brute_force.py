@@ -56,6 +56,28 @@ def repeated_spans(texts: list[str | None], min_bytes: int) -> list[list[tuple[i
     return found
 
 
+def shared_spans(rows: list[tuple], min_words: int) -> list[list[tuple[int, int]]]:
+    """For each id and text, the maximal word ranges covered by windows found under another id."""
+
+    def windows(text: str | None) -> list[tuple[str, ...]]:
+        split = words(text)
+        return [tuple(split[at : at + min_words]) for at in range(len(split) - min_words + 1)]
+
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        for window in windows(text):
+            holders[window].add(doc_id)
+    found = []
+    for _, text in rows:
+        spans = []
+        for at, window in enumerate(windows(text)):
+            if len(holders[window]) > 1:
+                start = spans.pop()[0] if spans and spans[-1][1] >= at else at
+                spans.append((start, at + min_words))
+        found.append(spans)
+    return found
+
+
 def without(text: str | None, spans: list[tuple[int, int]]) -> list[bytes]:
     """The pieces of a text's bytes between the spans."""
     content = (text or "").encode()

@@ -80,16 +80,29 @@ def test_supplied_near_duplicates(spark, small_dir, supplied_texts):
 
 def test_supplied_repeats(spark, small_dir, supplied_texts):
     all_spans = brute_force.repeated_spans(list(supplied_texts.values()), 400)
+    all_shared = brute_force.shared_spans(list(supplied_texts.items()), 51)
     expected = [
         (
             *(doc_id, len(text.encode()), sum(stop - start for start, stop in spans), len(spans)),
             hashlib.sha256(b"".join(brute_force.without(text, spans))).hexdigest(),
+            sum(stop - start for start, stop in shared),
         )
-        for (doc_id, text), spans in zip(supplied_texts.items(), all_spans)
+        for (doc_id, text), spans, shared in zip(supplied_texts.items(), all_spans, all_shared)
     ]
     assert_rows(queries.repeated_passage_removal(spark, small_dir), expected)
 
 
+def test_a_shared_passage_too_short_to_be_cut_is_reported(spark, tmp_path):
+    # Made-up words, so short that 51 of them stay far below 400 bytes.
+    copied, shorter, own = ([f"{letter}{n}" for n in range(51)] for letter in "abc")
+    texts = [" ".join(["before", *copied]), "\n".join([*copied, "after"])]
+    texts += [" ".join(shorter), " ".join(shorter[:50]), " ".join(own * 2), None]
+    rows = [(number, text, "en", "web", None) for number, text in enumerate(texts)]
+    found = queries.repeated_passage_removal(spark, write_tables(spark, tmp_path, documents=rows))
+    expected = [(number, 0, shared) for number, shared in enumerate([51, 51, 0, 0, 0, 0])]
+    assert_rows(found.select("doc_id", "n_removed", "n_shared_words"), expected)
+
+
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, medium_dir):
     judged = queries.quality_verdicts(spark, medium_dir).where("not base_failed")
     rows = judged.join(load(spark, medium_dir, "labels"), "doc_id").collect()

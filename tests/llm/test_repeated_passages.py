@@ -5,10 +5,11 @@ import random
 import pytest
 
 from stayrate.llm import repeated_passages
-from stayrate.llm.repeated_passages import Sharding, remove_repeats
+from stayrate.llm.repeated_passages import Sharding, remove_repeats, shared_passages
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose
+from tests.tables import frame
 
 
 def assert_cut_like_brute_force(cut, rows: list[tuple], min_bytes: int) -> None:
@@ -26,6 +27,13 @@ def assert_cut_like_brute_force(cut, rows: list[tuple], min_bytes: int) -> None:
     assert_rows(found, expected)
 
 
+def assert_shared_like_brute_force(shared, rows: list[tuple], min_words: int) -> None:
+    spans_of = dict(zip(rows, brute_force.shared_spans(rows, min_words)))
+    expected = [(doc_id, spans) for (doc_id, _), spans in spans_of.items() if spans]
+    assert expected
+    assert_rows([(row.doc_id, list(map(tuple, row.spans))) for row in shared.collect()], expected)
+
+
 def test_the_limit_is_exact_and_matches_stay_inside_documents(spark):
     passage = prose(1, 200)
     texts = [f"<{passage[:400]}>", f"[{passage[:400]}]", f"<{passage[500:899]}>", passage[500:899]]
@@ -73,3 +81,49 @@ def test_odd_rows(spark):
 def test_an_impossible_length_is_refused(spark):
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeats(documents(spark, []), min_bytes=0)
+
+
+@pytest.mark.parametrize(
+    "min_words, sharding",
+    [
+        (7, Sharding()),
+        (8, Sharding(crowd=2)),
+        (9, Sharding(600, memory_bytes=0, crowd=2, route_fragments=2)),
+    ],
+)
+@pytest.mark.usefixtures("like_a_cluster")
+def test_any_sharding_gives_the_same_shared_passages(spark, min_words, sharding):
+    # Made-up words; two hold characters that are white space only outside the ASCII definition.
+    rng, words = random.Random(min_words), ["a", "A", "ab", "é€", "a\xa0a", "a\x1fa"]
+    parts = [rng.choices(words, k=rng.randrange(12)) for _ in range(40)]
+    split_texts = [sum(rng.choices(parts, k=rng.randrange(6)), []) for _ in range(60)]
+    split_texts += [split_texts[0]] * 5 + [part * 20 for part in parts[:10]]
+    texts = [rng.choice([" ", "\t", " \r\n", "\x0b\x0c"]).join(split) for split in split_texts]
+    shared = shared_passages(documents(spark, texts), min_words, sharding)
+    assert_shared_like_brute_force(shared, list(enumerate(texts)), min_words)
+
+
+def test_words_in_most_documents_are_not_gathered_on_one_route(spark, monkeypatch):
+    loads, map_groups = [], repeated_passages.map_groups
+
+    def measuring(fragments, keys, *arguments):
+        loads.extend(row["count"] for row in fragments.groupBy(keys).count().collect())
+        return map_groups(fragments, keys, *arguments)
+
+    monkeypatch.setattr(repeated_passages, "map_groups", measuring)
+    texts = [f"{prose(n, 6)} {prose(-1, 16)} {prose(n + 500, 6)}" for n in range(2, 300)]
+    shared = shared_passages(documents(spark, texts), 10, Sharding(crowd=8, route_fragments=20))
+    assert_shared_like_brute_force(shared, list(enumerate(texts)), 10)
+    assert max(loads) <= 40
+
+
+def test_shared_passages_of_odd_rows(spark):
+    rows = [row[:2] for row in ODD_ROWS]
+    rows += [(100 + number, text and f"quote {text}") for number, (_, text) in enumerate(rows)]
+    shared = shared_passages(frame(spark, "doc_id long, text string", rows))
+    assert_shared_like_brute_force(shared, [row for row in rows if row[0] is not None], 51)
+
+
+def test_an_impossible_number_of_words_is_refused(spark):
+    with pytest.raises(ValueError, match="min_words"):
+        shared_passages(documents(spark, []), min_words=0)
